@@ -19,6 +19,7 @@ keys, not the length of the history.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,16 @@ from candlewick.schemas import BAR_COLUMNS, HISTORY_COLUMNS, KEY, MEASURES, PRIC
 DEFAULT_AS_OF = _dt.datetime(2026, 12, 27, 12, 0, 0)
 
 
+def _lazy(df: DataFrame) -> DataFrame:
+    return df
+
+
+# A ``stage`` hook receives intermediate results that a plan reads more than once
+# (change rows, added versions).  Left lazy, Spark recomputes them per use; jobs
+# pass a function that materializes them once (``DataFrame.checkpoint``).
+Stage = Callable[[DataFrame], DataFrame]
+
+
 def counted_rows(raw: DataFrame) -> DataFrame:
     """Per key, the distinct rows carrying the key's greatest non-NULL load stamp.
     The distinct runs first, as a partial aggregate, so repeated copies collapse
@@ -79,9 +90,9 @@ def close_open_versions(history: DataFrame, closings: DataFrame) -> DataFrame:
     return closed.unionByName(reopened)
 
 
-def price_history_snapshot(history: DataFrame, raw: DataFrame) -> DataFrame:
+def price_history_snapshot(history: DataFrame, raw: DataFrame, stage: Stage = _lazy) -> DataFrame:
     """The whole new history after snapshotting ``raw`` onto ``history``."""
-    changes = snapshot_changes(history, raw)
+    changes = stage(snapshot_changes(history, raw))
     closings = (changes.where(F.col("change_type") == "update")
                 .select(*KEY, F.col("_t").alias("_close_at")).distinct())
     return close_open_versions(history.select(*HISTORY_COLUMNS), closings).unionByName(new_versions(changes))
@@ -179,7 +190,7 @@ def history_reconcile(raw: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def snapshot_sequence(history: DataFrame, raw: DataFrame, batches: DataFrame,
-                      order_col: str = "_order") -> DataFrame:
+                      order_col: str = "_order", stage: Stage = _lazy) -> DataFrame:
     """History after snapshotting ``raw`` onto ``history`` and then, for each batch
     in ``order_col`` order, upserting the batch into the raw table and
     snapshotting again -- computed in one pass instead of one job per batch.
@@ -189,27 +200,39 @@ def snapshot_sequence(history: DataFrame, raw: DataFrame, batches: DataFrame,
     batches form a sequence of stamps, and a batch row opens a version exactly
     when its stamp is later than every stamp that opened a version before it
     (and than the key's open versions).  Each new version ends where the next
-    one of its key starts.  ``batches`` needs one row per key and batch."""
-    first = price_history_snapshot(history, raw)
-    state = open_state(first).withColumn("_has_open", F.lit(True))
-    events = (batches.where(F.col("ingested_at").isNotNull())
-              .select(*BAR_COLUMNS, order_col).join(state, KEY, "left"))
+    one of its key starts.  ``batches`` needs one row per key and batch.
+
+    Plan: the first snapshot's change rows are computed once; the open state after
+    it is derived from them without building the intermediate history; every
+    version that gets closed is closed by one join with a per-key table of
+    closing stamps."""
+    changes = stage(snapshot_changes(history, raw))
+    first_close = (changes.where(F.col("change_type") == "update")
+                   .select(*KEY, F.col("_t").alias("_t0")).distinct())
+    changed = changes.groupBy(*KEY).agg(F.max("_t").alias("_u"))
+    untouched = open_state(history).join(changed.select(*KEY), KEY, "left_anti").select(*KEY, "_u")
+    state = untouched.unionByName(changed).withColumn("_has_open", F.lit(True))
     seq = Window.partitionBy(*KEY).orderBy(order_col)
-    prior = F.max("ingested_at").over(seq.rowsBetween(Window.unboundedPreceding, -1))
-    events = events.withColumn("_prior", prior)
+    events = (batches.where(F.col("ingested_at").isNotNull()).select(*BAR_COLUMNS, order_col)
+              .join(state, KEY, "left")
+              .withColumn("_prior", F.max("ingested_at").over(seq.rowsBetween(Window.unboundedPreceding, -1))))
     blocked = F.col("_has_open").isNotNull() & F.col("_u").isNull()
     threshold = F.greatest(F.col("_u"), F.col("_prior"))
-    opens = (~blocked) & (threshold.isNull() | (F.col("ingested_at") > threshold))
-    added = events.where(opens)
-    nxt = Window.partitionBy(*KEY).orderBy(order_col)
-    added = (added.withColumn("_t", F.col("ingested_at"))
-             .withColumn("_next", F.lead("_t").over(nxt))
-             .withColumn("_rank", F.row_number().over(nxt)))
-    versions = added.select(
+    added = stage(events.where(~blocked & (threshold.isNull() | (F.col("ingested_at") > threshold)))
+                  .withColumn("_t", F.col("ingested_at"))
+                  .withColumn("_next", F.lead("_t").over(seq))
+                  .withColumn("_rank", F.row_number().over(seq)))
+    later_close = added.where(F.col("_rank") == 1).select(*KEY, F.col("_t").alias("_t1"))
+    closing = first_close.join(later_close, KEY, "full_outer")
+    closed = history.where(F.col("valid_to").isNotNull()).select(*HISTORY_COLUMNS)
+    reopened = history.where(F.col("valid_to").isNull()).join(closing, KEY, "left").select(
+        *[F.coalesce("_t0", "_t1").alias(c) if c == "valid_to" else F.col(c) for c in HISTORY_COLUMNS])
+    first_versions = new_versions(changes).drop("valid_to").join(later_close, KEY, "left").select(
+        *[F.col("_t1").alias(c) if c == "valid_to" else F.col(c) for c in HISTORY_COLUMNS])
+    later_versions = added.select(
         *BAR_COLUMNS, F.col("_t").alias("updated_at"), F.col("_t").alias("valid_from"),
         F.col("_next").alias("valid_to"), scd_id("symbol", "price_date", "_t").alias("scd_id"))
-    closings = added.where(F.col("_rank") == 1).select(*KEY, F.col("_t").alias("_close_at"))
-    return close_open_versions(first, closings).unionByName(versions)
+    return closed.unionByName(reopened).unionByName(first_versions).unionByName(later_versions)
 
 
 def empty_history(spark) -> DataFrame:

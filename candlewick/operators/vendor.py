@@ -197,14 +197,11 @@ def scan_price_history(runs: DataFrame, files: DataFrame, rows: DataFrame) -> Da
     return joined.where(inside).select(*EXTRACT_COLUMNS)
 
 
-def skipped_symbol_report(runs: DataFrame, files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Requested symbols of counted runs that yield no cleaned row, with the reason:
-    'failed' (a file for it failed), 'empty' (files without usable rows) or
-    'no_file'."""
-    counted = counted_runs(runs).select("run_id", "ticker_list")
+def skipped_symbols(counted: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Requested symbols of the ``counted`` runs that yield no cleaned row, from the
+    per-file ``verdicts`` of those runs: 'failed' (a file for it failed), 'empty'
+    (files without usable rows) or 'no_file'."""
     wanted = requested_symbols(counted).select("run_id", "symbol").distinct()
-    layouts = file_layouts(files_of_counted_runs(runs, files))
-    verdicts = file_verdicts(layouts, rows)
     per_symbol = verdicts.groupBy("run_id", "symbol").agg(
         F.count_if(F.col("status") == "failed").alias("_failed"),
         F.count(F.lit(1)).alias("_files"),
@@ -217,6 +214,12 @@ def skipped_symbol_report(runs: DataFrame, files: DataFrame, rows: DataFrame) ->
             .select("run_id", "symbol", reason.alias("reason")))
 
 
+def skipped_symbol_report(runs: DataFrame, files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Requested symbols that a counted run could not deliver, with the reason."""
+    layouts = file_layouts(files_of_counted_runs(runs, files))
+    return skipped_symbols(counted_runs(runs), file_verdicts(layouts, rows))
+
+
 def run_attempt_audit(runs: DataFrame, files: DataFrame, rows: DataFrame) -> DataFrame:
     """Per desk and logical date: attempts, the counted run and what it requested,
     landed and delivered."""

@@ -26,12 +26,22 @@ from candlewick.sources.tables import TableStore
 
 log = logging.getLogger("candlewick.jobs")
 
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize an intermediate result once in the shared checkpoint folder
+    (``spark.checkpoint.dir``), cutting its lineage so later steps and retries
+    after a lost executor read it instead of recomputing it."""
+    return df.checkpoint(eager=True)
+
 RAW_TABLE = "raw_prices"
 HISTORY_TABLE = "price_history"
 FEATURES_TABLE = "price_features"
 MART_TABLE = "price_mart"
 STAGING_VIEW = "staged_prices"
 SUMMARY_TABLE = "session_summary"
+CONFLICTS_TABLE = "session_channel_conflicts"
+LOAD_REPORT_TABLE = "load_report"
+VENDOR_REPORT_TABLE = "vendor_file_report"
 LEDGER_TABLE = "applied_batch_files"
 RUN_LEDGER_TABLE = "applied_runs"
 
@@ -58,7 +68,7 @@ def refresh_analytics(spark: SparkSession, raw: DataFrame, history: DataFrame |
         log.info("[TEST] not_null %s.%s failures=%s", row.model, row.column_name, row.failures)
     if all(row.failures == 0 for row in rows):
         base = history if history is not None else store.read_or(HISTORY_TABLE, PRICE_HISTORY)
-        store.publish(hist.price_history_snapshot(base, raw), HISTORY_TABLE)
+        store.publish(hist.price_history_snapshot(base, raw, stage=checkpointed), HISTORY_TABLE)
     else:
         log.warning("[TEST] not-NULL tests failed; history snapshot skipped")
     return spark.createDataFrame(rows, CHECK_VERDICT)
@@ -68,7 +78,7 @@ def publish_snapshot(raw: DataFrame, store: TableStore, history: DataFrame | Non
     """Snapshot ``raw`` onto the stored history (created empty if absent) and publish."""
     store.ensure(HISTORY_TABLE, PRICE_HISTORY)
     base = history if history is not None else store.read(HISTORY_TABLE)
-    store.publish(hist.price_history_snapshot(base, raw), HISTORY_TABLE)
+    store.publish(hist.price_history_snapshot(base, raw, stage=checkpointed), HISTORY_TABLE)
     return store.read(HISTORY_TABLE)
 
 
@@ -105,13 +115,19 @@ def session_job(channels: DataFrame, stamps: DataFrame, store: TableStore) -> Da
     report sessions whose channel rows conflict, then fail if any sessionId
     repeats in what was written.  Returns the written summary."""
     store.publish(ses.session_summary(channels, stamps), SUMMARY_TABLE)
+    store.publish(ses.session_channel_conflicts(channels), CONFLICTS_TABLE)
     written = store.read(SUMMARY_TABLE)
-    q.log_counts(written.agg(F.count(F.lit(1)).alias("rows")), "session_summary rows")
-    conflicts = ses.session_channel_conflicts(channels)
-    store.publish(conflicts, "session_channel_conflicts")
-    q.log_counts(store.read("session_channel_conflicts").agg(F.count(F.lit(1)).alias("sessions")),
-                 "sessions with conflicting channel rows")
-    q.require_unique(written, "sessionId")
+    per_id = written.groupBy("sessionId").agg(F.count(F.lit(1)).alias("_n"))
+    figures = per_id.agg(F.lit("summary").alias("figure"), F.sum("_n").alias("rows"),
+                         F.count_if(F.col("_n") > 1).alias("repeated_ids")).unionByName(
+        store.read(CONFLICTS_TABLE).agg(F.lit("conflicts").alias("figure"), F.count(F.lit(1)).alias("rows"),
+                                        F.lit(0).cast("long").alias("repeated_ids")))
+    found = {row.figure: row for row in figures.collect()}
+    log.info("[SESSIONS] session_summary rows: %s", found["summary"].rows or 0)
+    log.info("[SESSIONS] sessions with conflicting channel rows: %s", found["conflicts"].rows)
+    repeated = found["summary"].repeated_ids
+    if repeated:
+        raise q.CheckFailed(f"Duplicate sessionId rows found: {repeated}")
     return written
 
 
@@ -121,20 +137,22 @@ def load_batch_files(spark: SparkSession, loads: DataFrame, store: TableStore,
                      raw: DataFrame | None = None) -> DataFrame:
     """Apply the accepted landed files in ``loads`` (oldest first) to the raw table,
     skipping files the ledger already lists, and publish the new raw table and the
-    ledger.  Rejected files are reported.  Re-running after a failure re-applies
-    the unlisted files in order, which gives the same table."""
-    store.ensure(RAW_TABLE, RAW_PRICES)
-    current = raw if raw is not None else store.read(RAW_TABLE)
+    ledger.  Every file's verdict is published as a report and rejected files are
+    logged.  Re-running after a failure re-applies the unlisted files in order,
+    which gives the same table."""
+    if raw is None:
+        store.ensure(RAW_TABLE, RAW_PRICES)
+        raw = store.read(RAW_TABLE)
     ledger = store.read_or(LEDGER_TABLE, _ledger_schema())
     typed = ld.type_load_rows(loads)
-    verdicts = ld.file_verdicts(typed)
-    rejected = verdicts.where(~F.col("accepted"))
-    for row in rejected.select("batch_file", "reason").collect():
+    store.publish(ld.file_verdicts(typed), LOAD_REPORT_TABLE)
+    verdicts = store.read(LOAD_REPORT_TABLE)
+    for row in verdicts.where(~F.col("accepted")).select("batch_file", "reason").collect():
         log.warning("[LOAD] rejected %s: %s", row.batch_file, row.reason)
     pending = verdicts.where("accepted").join(ledger.select("batch_file"), "batch_file", "left_anti")
-    rows = (typed.join(pending.select("batch_file"), "batch_file")
-            .withColumn("_order", F.struct(*[F.col(c) for c in ld.LOAD_ORDER])))
-    store.publish(merge.apply_batches(current, rows), RAW_TABLE)
+    batch_rows = (typed.join(pending.select("batch_file"), "batch_file")
+                  .withColumn("_order", F.struct(*[F.col(c) for c in ld.LOAD_ORDER])))
+    store.publish(merge.apply_batches(raw, batch_rows), RAW_TABLE)
     applied = pending.select("batch_file", "batch_date")
     store.publish(ledger.select("batch_file", "batch_date").unionByName(applied), LEDGER_TABLE)
     return store.read(RAW_TABLE)
@@ -148,11 +166,13 @@ def history_from_loads(spark: SparkSession, raw: DataFrame, history: DataFrame,
                        store: TableStore) -> DataFrame:
     """Backfill the history a daily schedule would have built: snapshot ``raw``,
     then for each accepted file in order upsert it and snapshot again.  Computed in
-    one pass; the final raw table, history and ledger of applied files are
-    published.  Returns the history."""
-    accepted = ld.accepted_load_rows(loads)
+    one pass over the typed rows of the accepted files (stored once); the final raw
+    table, history and ledger of applied files are published.  Returns the
+    history."""
+    store.publish(ld.accepted_load_rows(loads), "accepted_load_rows")
+    accepted = store.read("accepted_load_rows")
     store.publish(merge.apply_batches(raw, accepted), RAW_TABLE)
-    store.publish(hist.snapshot_sequence(history, raw, accepted), HISTORY_TABLE)
+    store.publish(hist.snapshot_sequence(history, raw, accepted, stage=checkpointed), HISTORY_TABLE)
     store.publish(accepted.select("batch_file", "batch_date").distinct(), LEDGER_TABLE)
     return store.read(HISTORY_TABLE)
 
@@ -167,21 +187,25 @@ def ingest_prices(spark: SparkSession, runs: DataFrame, files: DataFrame, rows:
     key, upsert the accepted batches in run order, publish and log the recent-row
     count.  Re-running replaces the CSVs and re-applies the same batches, which
     gives the same table."""
-    store.ensure(RAW_TABLE, RAW_PRICES)
-    current = raw if raw is not None else store.read(RAW_TABLE)
-    batches = vd.run_batches(runs, files, rows)
-    store.publish(batches, "run_batches", partition_by=["run_id"])
+    if raw is None:
+        store.ensure(RAW_TABLE, RAW_PRICES)
+        raw = store.read(RAW_TABLE)
+    counted = vd.counted_runs(runs)
+    layouts = vd.file_layouts(vd.files_of_counted_runs(runs, files))
+    store.publish(vd.file_verdicts(layouts, rows), VENDOR_REPORT_TABLE)
+    verdicts = store.read(VENDOR_REPORT_TABLE)
+    order = counted.select("run_id", F.struct("started_at", "run_id").alias("_order"))
+    cleaned = vd.clean_vendor_rows(layouts, rows, verdicts).join(order, "run_id")
+    store.publish(cleaned, "run_batches", partition_by=["run_id"])
     landed = store.read("run_batches")
-    skipped = vd.skipped_symbol_report(runs, files, rows)
-    store.publish(skipped, "skipped_symbols")
-    for row in store.read("skipped_symbols").collect():
+    for row in vd.skipped_symbols(counted, verdicts).collect():
         log.warning("[INGEST] run %s skipped %s (%s)", row.run_id, row.symbol, row.reason)
-    write_run_batches(spark, vd.counted_runs(runs), landed, csv_root)
+    write_run_batches(spark, counted, landed, csv_root)
     repeated = merge.repeated_key_batches(landed, "run_id")
     for row in repeated.collect():
         log.warning("[INGEST] run %s rejected: %s repeated keys", row.run_id, row.repeated_keys)
     accepted = landed.join(repeated.select("run_id"), "run_id", "left_anti")
-    store.publish(merge.apply_batches(current, accepted.select(*BAR_COLUMNS, "_order")), RAW_TABLE)
+    store.publish(merge.apply_batches(raw, accepted.select(*BAR_COLUMNS, "_order")), RAW_TABLE)
     result = store.read(RAW_TABLE)
     q.log_counts(q.recent_count(result, days=recent_days), "recent rows")
     return result

@@ -10,6 +10,7 @@ the previous state stays readable, and nothing is ever overwritten in place.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -22,6 +23,7 @@ _COMMIT = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("committed_at", T.StringType()),
     T.StructField("note", T.StringType()),
+    T.StructField("schema", T.StringType()),
 ])
 
 
@@ -36,11 +38,18 @@ def _is_missing_path(err: AnalysisException) -> bool:
 
 
 class TableStore:
-    """Named, versioned Parquet tables below one root folder (a schema)."""
+    """Named, versioned Parquet tables below one root folder (a schema).
+
+    One process is assumed to write a table at a time (as a scheduled job does).
+    The store remembers the commits it has read or written, so only the first
+    access to a table lists its commit records; each record carries the table's
+    schema, so reading a version needs no schema inference pass.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._heads: dict[str, dict | None] = {}
 
     def _commits(self, name: str) -> DataFrame | None:
         try:
@@ -53,26 +62,31 @@ class TableStore:
 
     def head(self, name: str) -> dict | None:
         """The newest commit record of a table, or None when it has none."""
-        commits = self._commits(name)
-        if commits is None:
-            return None
-        row = commits.orderBy(F.desc("seq")).limit(1).collect()
-        return row[0].asDict() if row else None
+        if name not in self._heads:
+            commits = self._commits(name)
+            rows = [] if commits is None else commits.orderBy(F.desc("seq")).limit(1).collect()
+            self._heads[name] = rows[0].asDict() if rows else None
+        return self._heads[name]
 
     def exists(self, name: str) -> bool:
         return self.head(name) is not None
 
+    def _load(self, head: dict) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(head["schema"])) if head.get("schema") else None
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(head["path"])
+
     def read(self, name: str) -> DataFrame:
         head = self.head(name)
         if head is None:
             raise LookupError(f"table {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(head["path"])
+        return self._load(head)
 
     def read_or(self, name: str, schema: T.StructType) -> DataFrame:
         head = self.head(name)
         if head is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(head["path"])
+        return self._load(head)
 
     def publish(self, df: DataFrame, name: str, note: str | None = None,
                 partition_by: list[str] | None = None) -> str:
@@ -85,10 +99,17 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        schema = df.schema
+        if partition_by:
+            data = [f for f in schema.fields if f.name not in partition_by]
+            parts = [schema[c] for c in partition_by]
+            schema = T.StructType(data + parts)
         stamp = _dt.datetime.now(_dt.timezone.utc).isoformat()
-        record = self.spark.createDataFrame([(seq, path, stamp, note)], _COMMIT)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{name}/_commits/{seq:08d}")
-        self.spark.read.parquet(path).createOrReplaceTempView(name)
+        record = (seq, path, stamp, note, schema.json())
+        self.spark.createDataFrame([record], _COMMIT).coalesce(1).write.mode("errorifexists") \
+            .json(f"{self.root}/{name}/_commits/{seq:08d}")
+        self._heads[name] = dict(zip(_COMMIT.fieldNames(), record))
+        self._load(self._heads[name]).createOrReplaceTempView(name)
         return path
 
     def ensure(self, name: str, schema: T.StructType) -> None:

@@ -95,7 +95,7 @@ def run_session_stream(spark: SparkSession, stamps: DataFrame, channels: DataFra
     def merge_batch(changed: DataFrame, batch_id: int) -> None:
         updated = changed.join(winners, "sessionId").select(*ses.SUMMARY_COLUMNS)
         current = store.read(table)
-        kept = current.join(changed.select("sessionId"), "sessionId", "left_anti")
+        kept = current.join(changed.select("sessionId"), "sessionId", "left_anti").select(*ses.SUMMARY_COLUMNS)
         store.publish(kept.unionByName(updated), table, note=f"batch {batch_id}")
 
     return (per_session.writeStream.outputMode("update")
