@@ -169,6 +169,26 @@ def price_restatements(history: DataFrame) -> DataFrame:
             .select(*KEY, "valid_from", F.col("p_close").alias("previous_close"), "close", "changed"))
 
 
+def history_version_churn(history: DataFrame) -> DataFrame:
+    """Per day on which versions were opened: how many opened, how many were a
+    key's first version, how many only re-stamped unchanged measures and how many
+    restated them.  Re-stamps are what makes a load-stamp history grow daily."""
+    versions = history.select(*HISTORY_COLUMNS).distinct()
+    w = Window.partitionBy(*KEY).orderBy(F.col("valid_from").asc_nulls_first(), F.col("scd_id").asc_nulls_first())
+    prev = versions.select("valid_from", *MEASURES, *[F.lag(c).over(w).alias(f"p_{c}") for c in MEASURES],
+                           F.row_number().over(w).alias("_rn"))
+    same = F.lit(True)
+    for c in MEASURES:
+        same = same & F.col(c).eqNullSafe(F.col(f"p_{c}"))
+    kind = F.when(F.col("_rn") == 1, F.lit("first")).when(same, F.lit("restamp")).otherwise(F.lit("restatement"))
+    return (prev.where(F.col("valid_from").isNotNull()).withColumn("_kind", kind)
+            .groupBy(F.to_date("valid_from").alias("version_date")).agg(
+                F.count(F.lit(1)).alias("opened"),
+                F.count_if(F.col("_kind") == "first").alias("first_versions"),
+                F.count_if(F.col("_kind") == "restamp").alias("restamps"),
+                F.count_if(F.col("_kind") == "restatement").alias("restatements")))
+
+
 def history_reconcile(raw: DataFrame, history: DataFrame) -> DataFrame:
     """Keys where the raw table and the open versions disagree: 'new' (no open
     version), 'pending' (raw stamp later than the open versions), 'drift' (a raw

@@ -4,8 +4,8 @@ scan and returns one small result to the driver."""
 
 from __future__ import annotations
 
-import logging
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,6 +99,24 @@ def recent_count(df: DataFrame, as_of: _dt.date | str | None = None, days: int =
         as_of_col.alias("as_of"), start.alias("window_start"), F.col("recent_rows").cast("long"))
 
 
+def ohlc_consistency_check(raw: DataFrame) -> DataFrame:
+    """Raw bars that break open/high/low/close invariants, one row per bar and
+    problem: the high below the low, the open or close outside [low, high], a
+    negative price or a negative volume.  NULL values are not judged."""
+    c = F.col
+    checks = {
+        "high_below_low": c("high") < c("low"),
+        "open_outside_range": (c("open") < c("low")) | (c("open") > c("high")),
+        "close_outside_range": (c("close") < c("low")) | (c("close") > c("high")),
+        "negative_price": (c("open") < 0) | (c("high") < 0) | (c("low") < 0) | (c("close") < 0) | (c("adj_close") < 0),
+        "negative_volume": c("volume") < 0,
+    }
+    flagged = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]))
+    return (raw.select("symbol", "price_date", "open", "high", "low", "close", "volume", flagged.alias("_p"))
+            .where(F.size("_p") > 0)
+            .select("symbol", "price_date", "open", "high", "low", "close", "volume", F.explode("_p").alias("problem")))
+
+
 def log_counts(counts: DataFrame, label: str) -> list:
     """Log a small result (a few rows) and return its rows; never raises on the
     values themselves."""

@@ -48,6 +48,10 @@ def price_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.price_restatements(read_table(spark, tables_dir, "price_versions"))
 
 
+def history_version_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hist.history_version_churn(read_table(spark, tables_dir, "price_versions"))
+
+
 def history_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw, versions = _tables(spark, tables_dir)
     return hist.history_reconcile(raw, versions)

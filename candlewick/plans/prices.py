@@ -122,3 +122,8 @@ def recent_price_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = q.log_counts(counts, "recent rows")
     return spark.createDataFrame(rows, counts.schema)
 
+
+
+def ohlc_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw bars that break open/high/low/close invariants."""
+    return q.ohlc_consistency_check(_raw(spark, tables_dir))
