@@ -75,9 +75,12 @@ def refresh_analytics(spark: SparkSession, raw: DataFrame, history: DataFrame |
 
 
 def publish_snapshot(raw: DataFrame, store: TableStore, history: DataFrame | None = None) -> DataFrame:
-    """Snapshot ``raw`` onto the stored history (created empty if absent) and publish."""
-    store.ensure(HISTORY_TABLE, PRICE_HISTORY)
-    base = history if history is not None else store.read(HISTORY_TABLE)
+    """Snapshot ``raw`` onto ``history`` -- by default the stored history, created
+    empty if absent -- and publish the result."""
+    if history is None:
+        store.ensure(HISTORY_TABLE, PRICE_HISTORY)
+        history = store.read(HISTORY_TABLE)
+    base = history
     store.publish(hist.price_history_snapshot(base, raw, stage=checkpointed), HISTORY_TABLE)
     return store.read(HISTORY_TABLE)
 

@@ -67,12 +67,3 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared checkpoint folder for one job run."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/candlewick/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can look at a local folder."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def path_exists_locally(path: str) -> bool:
-    return os.path.exists(local_path(path))

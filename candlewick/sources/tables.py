@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import os
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -51,7 +52,27 @@ class TableStore:
         self.root = root.rstrip("/")
         self._heads: dict[str, dict | None] = {}
 
+    def _local_dir(self) -> str | None:
+        """The store's folder when it is on the local file system, else None."""
+        if self.root.startswith("file:"):
+            return self.root[len("file:"):]
+        return None if "://" in self.root or self.root.startswith(("hdfs:", "s3a:", "abfss:", "gs:")) else self.root
+
     def _commits(self, name: str) -> DataFrame | None:
+        local = self._local_dir()
+        if local is not None:
+            folder = os.path.join(local, name, "_commits")
+            if not os.path.isdir(folder):
+                return None
+            records = []
+            for entry in sorted(os.listdir(folder)):
+                path = os.path.join(folder, entry)
+                if entry.endswith(".json") and os.path.isfile(path):
+                    with open(path) as handle:
+                        records.append(json.load(handle))
+            if not records:
+                return None
+            return self.spark.createDataFrame([tuple(r.get(f) for f in _COMMIT.fieldNames()) for r in records], _COMMIT)
         try:
             return (self.spark.read.schema(_COMMIT).option("recursiveFileLookup", "true")
                     .json(f"{self.root}/{name}/_commits"))
@@ -106,12 +127,30 @@ class TableStore:
             schema = T.StructType(data + parts)
         stamp = _dt.datetime.now(_dt.timezone.utc).isoformat()
         record = (seq, path, stamp, note, schema.json())
-        self.spark.createDataFrame([record], _COMMIT).coalesce(1).write.mode("errorifexists") \
-            .json(f"{self.root}/{name}/_commits/{seq:08d}")
+        self._write_commit(name, seq, record)
         self._heads[name] = dict(zip(_COMMIT.fieldNames(), record))
         self._load(self._heads[name]).createOrReplaceTempView(name)
         return path
 
+    def _write_commit(self, name: str, seq: int, record: tuple) -> None:
+        """Append the one-row commit record.  On a local file system it is written
+        as one small file (to a temporary name, then renamed, so readers never see
+        half a record); elsewhere Spark writes it as a one-row JSON folder."""
+        local = self._local_dir()
+        if local is not None:
+            folder = os.path.join(local, name, "_commits")
+            os.makedirs(folder, exist_ok=True)
+            target = os.path.join(folder, f"{seq:08d}.json")
+            if os.path.exists(target):
+                raise FileExistsError(target)
+            partial = os.path.join(folder, f".{seq:08d}.json.partial")
+            with open(partial, "w") as handle:
+                json.dump(dict(zip(_COMMIT.fieldNames(), record)), handle)
+            os.rename(partial, target)
+            return
+        self.spark.createDataFrame([record], _COMMIT).coalesce(1).write.mode("errorifexists") \
+            .json(f"{self.root}/{name}/_commits/{seq:08d}")
+
     def ensure(self, name: str, schema: T.StructType) -> None:
         """Create the table, empty and with ``schema``, if it has no version yet."""
         if not self.exists(name):
