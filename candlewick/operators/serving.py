@@ -27,18 +27,21 @@ def raw_vs_features(raw: DataFrame) -> DataFrame:
         .orderBy(F.desc("price_date"))
 
 
-def default_trend_symbol(mart: DataFrame) -> DataFrame:
-    """One-row frame: the symbol with the most mart rows, ties to the smallest."""
-    return (mart.groupBy("symbol").count()
+def default_trend_symbol(raw: DataFrame) -> DataFrame:
+    """One-row frame: the symbol with the most mart rows, ties to the smallest.  The
+    mart has one row per raw row under the upper-cased symbol, so this is counted
+    on the raw table without computing any window."""
+    return (raw.groupBy(F.upper("symbol").alias("symbol")).count()
             .orderBy(F.desc("count"), F.asc("symbol")).limit(1).select("symbol"))
 
 
 def symbol_trend(raw: DataFrame, symbol: str | None = None) -> DataFrame:
     """One symbol's mart rows, newest first.  The symbol is compared exactly with
-    the mart's upper-case symbol."""
+    the mart's upper-case symbol; as a filter on the window's partition key it
+    is applied before the window."""
     mart = price_mart_unsorted(raw)
     if symbol is None:
-        wanted = default_trend_symbol(mart).scalar()
+        wanted = default_trend_symbol(raw).scalar()
     else:
         wanted = F.lit(symbol)
     return mart.where(F.col("symbol") == wanted).orderBy(F.desc("price_date"))
@@ -51,7 +54,7 @@ def dashboard_series(raw: DataFrame, symbols: list[str] | None = None,
     symbol filter is on the window's partition key, which Catalyst may push below
     the window."""
     mart = price_mart_unsorted(raw)
-    hi_col = F.lit(hi).cast("date") if hi is not None else mart.select(F.max("price_date")).scalar()
+    hi_col = F.lit(hi).cast("date") if hi is not None else raw.select(F.max("price_date")).scalar()
     lo_col = F.lit(lo).cast("date") if lo is not None else F.date_sub(hi_col, DASHBOARD_DAYS - 1)
     out = mart
     if symbols is not None:

@@ -22,7 +22,7 @@ from candlewick.operators import sessions as ses
 from candlewick.operators import vendor as vd
 from candlewick.schemas import BAR_COLUMNS, CHECK_VERDICT, PRICE_HISTORY, RAW_PRICES
 from candlewick.sources.batch_csv import write_run_batches
-from candlewick.sources.tables import TableStore
+from candlewick.sources.tables import TableStore, stage_batch
 
 log = logging.getLogger("candlewick.jobs")
 
@@ -155,7 +155,8 @@ def load_batch_files(spark: SparkSession, loads: DataFrame, store: TableStore,
     pending = verdicts.where("accepted").join(ledger.select("batch_file"), "batch_file", "left_anti")
     batch_rows = (typed.join(pending.select("batch_file"), "batch_file")
                   .withColumn("_order", F.struct(*[F.col(c) for c in ld.LOAD_ORDER])))
-    store.publish(merge.apply_batches(raw, batch_rows), RAW_TABLE)
+    staged = stage_batch(batch_rows, RAW_PRICES, f"{RAW_TABLE}_stage")
+    store.publish(merge.apply_batches(raw, staged), RAW_TABLE)
     applied = pending.select("batch_file", "batch_date")
     store.publish(ledger.select("batch_file", "batch_date").unionByName(applied), LEDGER_TABLE)
     return store.read(RAW_TABLE)
@@ -208,7 +209,8 @@ def ingest_prices(spark: SparkSession, runs: DataFrame, files: DataFrame, rows:
     for row in repeated.collect():
         log.warning("[INGEST] run %s rejected: %s repeated keys", row.run_id, row.repeated_keys)
     accepted = landed.join(repeated.select("run_id"), "run_id", "left_anti")
-    store.publish(merge.apply_batches(raw, accepted.select(*BAR_COLUMNS, "_order")), RAW_TABLE)
+    staged = stage_batch(accepted, RAW_PRICES, f"{RAW_TABLE}_stage")
+    store.publish(merge.apply_batches(raw, staged), RAW_TABLE)
     result = store.read(RAW_TABLE)
     q.log_counts(q.recent_count(result, days=recent_days), "recent rows")
     return result

@@ -7,15 +7,17 @@ and typed afterwards; a missing file is an empty batch with all nine columns.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.functions.parsing import normalize_name, parse_decimal, parse_iso_date, parse_load_stamp
+from candlewick.functions.parsing import parse_decimal, parse_iso_date, parse_load_stamp
 from candlewick.schemas import BAR_COLUMNS, MEASURES, PRICE_LOADS
 
 STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-BATCH_FILE_RE = r"([^/]+/bars_[0-9]{8}\.csv)(/[^/]*)?$"
+CONCURRENT_WRITES = 8
 
 
 def batch_file_name(desk: Column | str, run_date: Column | str) -> Column:
@@ -40,12 +42,15 @@ def write_run_batches(spark: SparkSession, runs: DataFrame, batches: DataFrame,
     should be a stored table partitioned by run_id so each write reads only its
     run.  Returns the relative file names written."""
     targets = runs.select("run_id", batch_file_name("desk", "run_date").alias("batch_file")).collect()
-    written = []
-    for target in targets:
+
+    def write_one(target) -> str:
         part = _as_text(batches.where(F.col("run_id") == target.run_id))
         part.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{root.rstrip('/')}/{target.batch_file}")
-        written.append(target.batch_file)
-    return written
+        return target.batch_file
+
+    # Each file is a small independent job; a few run concurrently on the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, min(CONCURRENT_WRITES, len(targets)))) as pool:
+        return list(pool.map(write_one, targets))
 
 
 def read_batch_csv(spark: SparkSession, root: str, batch_files: list[str]) -> DataFrame:
@@ -87,5 +92,3 @@ def type_batch(text: DataFrame) -> DataFrame:
         *[parse_decimal(c).alias(c) for c in MEASURES],
         parse_load_stamp("ingested_at").alias("ingested_at"))
 
-
-__all__ = ["batch_file_name", "write_run_batches", "read_batch_csv", "type_batch", "normalize_name"]

@@ -159,3 +159,14 @@ class TableStore:
     def publish_view(self, df: DataFrame, name: str) -> None:
         """Publish a query as a replaceable view (no data is written)."""
         df.createOrReplaceTempView(name)
+
+
+def stage_batch(df: DataFrame, target: T.StructType, view_name: str) -> DataFrame:
+    """Stage a batch shaped like ``target``: the target's columns in its order, cast
+    to its types (missing columns as NULL), published as a temporary view."""
+    cols = [(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in target.fields]
+    extra = [c for c in df.columns if c.startswith("_")]
+    staged = df.select(*cols, *extra)
+    staged.createOrReplaceTempView(view_name)
+    return staged
