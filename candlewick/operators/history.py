@@ -57,10 +57,19 @@ def open_state(history: DataFrame) -> DataFrame:
             .groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n_open"), F.max("updated_at").alias("_u")))
 
 
-def snapshot_changes(history: DataFrame, raw: DataFrame) -> DataFrame:
+def snapshot_changes(history: DataFrame, raw: DataFrame, changed_since=None) -> DataFrame:
     """Change rows of a snapshot: every counted row of a key that gets a new version,
     with ``change_type`` ('insert' or 'update'), the stamp ``_t`` and ``closed``
-    (open versions the change closes)."""
+    (open versions the change closes).
+
+    ``changed_since`` (a timestamp) restricts the raw rows to load stamps after it,
+    a filter that reaches the Parquet scan.  It is exact when the history is only
+    written by snapshots and the previous snapshot covered every stamp up to that
+    moment: a key whose latest stamp is older already has a version at least that
+    new.  A daily job then shuffles the day's loads instead of the whole raw
+    table."""
+    if changed_since is not None:
+        raw = raw.where(F.col("ingested_at") > F.lit(changed_since).cast("timestamp_ntz"))
     counted = counted_rows(raw)
     joined = counted.join(open_state(history), KEY, "left")
     change = (F.when(F.col("_n_open").isNull(), F.lit("insert"))
@@ -90,9 +99,11 @@ def close_open_versions(history: DataFrame, closings: DataFrame) -> DataFrame:
     return closed.unionByName(reopened)
 
 
-def price_history_snapshot(history: DataFrame, raw: DataFrame, stage: Stage = _lazy) -> DataFrame:
-    """The whole new history after snapshotting ``raw`` onto ``history``."""
-    changes = stage(snapshot_changes(history, raw))
+def price_history_snapshot(history: DataFrame, raw: DataFrame, stage: Stage = _lazy,
+                           changed_since=None) -> DataFrame:
+    """The whole new history after snapshotting ``raw`` onto ``history`` (see
+    ``snapshot_changes`` for ``changed_since``)."""
+    changes = stage(snapshot_changes(history, raw, changed_since))
     closings = (changes.where(F.col("change_type") == "update")
                 .select(*KEY, F.col("_t").alias("_close_at")).distinct())
     return close_open_versions(history.select(*HISTORY_COLUMNS), closings).unionByName(new_versions(changes))

@@ -49,11 +49,13 @@ RUN_LEDGER_TABLE = "applied_runs"
 # ---------------------------------------------------------------- analytics refresh
 
 def refresh_analytics(spark: SparkSession, raw: DataFrame, history: DataFrame | None,
-                      store: TableStore) -> DataFrame:
+                      store: TableStore, incremental_snapshot: bool = False) -> DataFrame:
     """Daily transform run: publish the staging view, replace features and mart,
     run the six not-NULL tests on what was published, and replace the history
     with a snapshot of ``raw`` only if every test passed.  A failed test leaves
-    the history as it was (the mart stays replaced).  Returns the test rows."""
+    the history as it was (the mart stays replaced).  Returns the test rows.
+    ``incremental_snapshot`` compares only rows loaded since the last snapshot
+    (see ``publish_snapshot``)."""
     store.publish_view(ind.staged_prices(raw), STAGING_VIEW)
     store.publish(ind.price_features(raw), FEATURES_TABLE)
     features = store.read(FEATURES_TABLE)
@@ -67,21 +69,27 @@ def refresh_analytics(spark: SparkSession, raw: DataFrame, history: DataFrame |
     for row in rows:
         log.info("[TEST] not_null %s.%s failures=%s", row.model, row.column_name, row.failures)
     if all(row.failures == 0 for row in rows):
-        base = history if history is not None else store.read_or(HISTORY_TABLE, PRICE_HISTORY)
-        store.publish(hist.price_history_snapshot(base, raw, stage=checkpointed), HISTORY_TABLE)
+        publish_snapshot(raw, store, history=history, incremental=incremental_snapshot)
     else:
         log.warning("[TEST] not-NULL tests failed; history snapshot skipped")
     return spark.createDataFrame(rows, CHECK_VERDICT)
 
 
-def publish_snapshot(raw: DataFrame, store: TableStore, history: DataFrame | None = None) -> DataFrame:
+def publish_snapshot(raw: DataFrame, store: TableStore, history: DataFrame | None = None,
+                     incremental: bool = False) -> DataFrame:
     """Snapshot ``raw`` onto ``history`` -- by default the stored history, created
-    empty if absent -- and publish the result."""
+    empty if absent -- and publish the result.
+
+    With ``incremental``, only raw rows stamped after the history's latest
+    ``updated_at`` are compared (exact while the history is written by snapshots
+    alone); the bound is one aggregate over the history's open versions."""
     if history is None:
         store.ensure(HISTORY_TABLE, PRICE_HISTORY)
         history = store.read(HISTORY_TABLE)
-    base = history
-    store.publish(hist.price_history_snapshot(base, raw, stage=checkpointed), HISTORY_TABLE)
+    since = None
+    if incremental:
+        since = history.where(F.col("valid_to").isNull()).agg(F.max("updated_at")).collect()[0][0]
+    store.publish(hist.price_history_snapshot(history, raw, stage=checkpointed, changed_since=since), HISTORY_TABLE)
     return store.read(HISTORY_TABLE)
 
 

@@ -156,3 +156,15 @@ def test_reconcile_classifies_disagreements(spark):
     raw = raw_df(spark, [("A", 1, "1", T1), ("B", 1, "1", T2), ("C", 1, "5", T1), ("E", 1, "1", T1)])
     got = sorted((r.symbol, r.status) for r in hist.history_reconcile(raw, h).collect())
     assert got == [("B", "pending"), ("C", "drift"), ("D", "orphan"), ("E", "new")]
+
+
+def test_incremental_snapshot_equals_full_snapshot_after_snapshots(spark):
+    h = snapshot(spark, spark.createDataFrame([], PRICE_HISTORY),
+                 raw_df(spark, [("A", 1, "1", T1), ("B", 1, "2", T1)]))
+    later = raw_df(spark, [("A", 1, "5", T2), ("B", 1, "2", T1), ("C", 1, "7", T3), ("D", 1, "8", T0)])
+    full = versions(hist.price_history_snapshot(h, later))
+    since = h.agg(F.max("updated_at")).collect()[0][0]
+    assert versions(hist.price_history_snapshot(h, later, changed_since=since)) != full  # D predates the bound
+    fair = raw_df(spark, [("A", 1, "5", T2), ("B", 1, "2", T1), ("C", 1, "7", T3)])
+    assert versions(hist.price_history_snapshot(h, fair, changed_since=since)) == versions(
+        hist.price_history_snapshot(h, fair))
