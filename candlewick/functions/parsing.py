@@ -6,6 +6,8 @@ error, so one junk cell never fails a whole Spark job under ANSI mode.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,6 +64,30 @@ def parse_load_stamp(c: Column | str) -> Column:
     return F.when(c.rlike(LOAD_STAMP_RE), wall.try_cast("timestamp_ntz"))
 
 
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal holding exactly the given wall time, whatever the
+    session time zone (a Python datetime passed to ``F.lit`` would be shifted)."""
+    if isinstance(value, _dt.datetime):
+        value = value.isoformat(sep=" ")
+    return F.lit(value).cast("timestamp_ntz")
+
+
+def ntz_text(c: Column | str) -> Column:
+    """Wall-clock timestamp as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` text.  Built from the
+    plain cast to text (which is exact for ``timestamp_ntz``, unlike
+    ``date_format``, which goes through the session time zone) with the fraction
+    padded to six digits."""
+    text = _col(c).cast("string")
+    fraction = F.when(F.length(text) > 20, F.substring(text, 21, 6)).otherwise(F.lit(""))
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(fraction, 6, "0"))
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from ``start`` to ``end`` (fractions kept) for wall-clock
+    timestamps, computed without any time-zone conversion."""
+    return (F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000)).cast("double")
+
+
 def normalize_name(c: Column | str) -> Column:
     """Vendor column name to warehouse column name: trim, lower-case, spaces to
     underscores, and ``date`` becomes ``price_date``."""

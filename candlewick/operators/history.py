@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from candlewick.functions.indicators import changed_columns
 from candlewick.functions.keys import scd_id
+from candlewick.functions.parsing import ntz_literal
 from candlewick.schemas import BAR_COLUMNS, HISTORY_COLUMNS, KEY, MEASURES, PRICE_HISTORY
 
 DEFAULT_AS_OF = _dt.datetime(2026, 12, 27, 12, 0, 0)
@@ -69,7 +70,7 @@ def snapshot_changes(history: DataFrame, raw: DataFrame, changed_since=None) ->
     new.  A daily job then shuffles the day's loads instead of the whole raw
     table."""
     if changed_since is not None:
-        raw = raw.where(F.col("ingested_at") > F.lit(changed_since).cast("timestamp_ntz"))
+        raw = raw.where(F.col("ingested_at") > ntz_literal(changed_since))
     counted = counted_rows(raw)
     joined = counted.join(open_state(history), KEY, "left")
     change = (F.when(F.col("_n_open").isNull(), F.lit("insert"))
@@ -126,7 +127,7 @@ def history_changes(history: DataFrame, raw: DataFrame) -> DataFrame:
 def history_as_of(history: DataFrame, at: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """Versions current at ``at``: started at or before it and not yet ended.
     A plain filter, pushed down to the Parquet scan."""
-    moment = F.lit(at).cast(T.TimestampNTZType())
+    moment = ntz_literal(at)
     current = (F.col("valid_from").isNotNull() & (F.col("valid_from") <= moment)
                & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))
     return history.where(current).select(*KEY, *MEASURES, "valid_from", "valid_to", "scd_id")
@@ -138,7 +139,7 @@ def history_integrity_check(history: DataFrame) -> DataFrame:
     involved.  Overlaps are found with a sweep over each key's versions sorted by
     start (running maximum of earlier ends, next start), never by pairing rows."""
     h = history.select(*KEY, "valid_from", "valid_to")
-    far = F.lit(_dt.datetime(9999, 12, 31)).cast(T.TimestampNTZType())
+    far = ntz_literal("9999-12-31 00:00:00")
     started = h.where(F.col("valid_from").isNotNull())
     end = F.coalesce(F.col("valid_to"), far)
     nonempty = F.col("valid_from") < end

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.functions.parsing import seconds_between
+
 SUMMARY_COLUMNS = ["userId", "sessionId", "channel", "session_start", "session_end", "event_count"]
 
 
@@ -110,8 +112,7 @@ def unmatched_sessions(channels: DataFrame, stamps: DataFrame) -> DataFrame:
 
 
 def _duration_seconds() -> Column:
-    micros = F.unix_micros(F.col("session_end").cast("timestamp")) - F.unix_micros(F.col("session_start").cast("timestamp"))
-    return (micros / F.lit(1_000_000)).cast("double")
+    return seconds_between("session_start", "session_end")
 
 
 def channel_session_stats(summary: DataFrame) -> DataFrame:

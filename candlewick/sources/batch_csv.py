@@ -13,10 +13,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.functions.parsing import parse_decimal, parse_iso_date, parse_load_stamp
+from candlewick.functions.parsing import ntz_text, parse_decimal, parse_iso_date, parse_load_stamp
 from candlewick.schemas import BAR_COLUMNS, MEASURES, PRICE_LOADS
 
-STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 CONCURRENT_WRITES = 8
 
 
@@ -30,9 +29,9 @@ def batch_file_name(desk: Column | str, run_date: Column | str) -> Column:
 def _as_text(batch: DataFrame) -> DataFrame:
     return batch.select(
         F.col("symbol").alias("SYMBOL"),
-        F.date_format("price_date", "yyyy-MM-dd").alias("PRICE_DATE"),
+        F.col("price_date").cast("string").alias("PRICE_DATE"),
         *[F.col(c).cast("string").alias(c.upper()) for c in MEASURES],
-        F.date_format("ingested_at", STAMP_FORMAT).alias("INGESTED_AT"))
+        ntz_text("ingested_at").alias("INGESTED_AT"))
 
 
 def write_run_batches(spark: SparkSession, runs: DataFrame, batches: DataFrame, root: str) -> list[str]:

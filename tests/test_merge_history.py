@@ -168,3 +168,15 @@ def test_incremental_snapshot_equals_full_snapshot_after_snapshots(spark):
     fair = raw_df(spark, [("A", 1, "5", T2), ("B", 1, "2", T1), ("C", 1, "7", T3)])
     assert versions(hist.price_history_snapshot(h, fair, changed_since=since)) == versions(
         hist.price_history_snapshot(h, fair))
+
+
+def test_version_ids_and_texts_do_not_depend_on_the_session_time_zone(spark):
+    from candlewick.functions.parsing import ntz_text
+    wall = dt.datetime(2026, 3, 8, 2, 30, 0, 120000)  # inside a daylight-saving gap in some zones
+    df = spark.createDataFrame([(wall,)], "t timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert df.select(ntz_text("t")).collect()[0][0] == "2026-03-08 02:30:00.120000"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
