@@ -113,7 +113,3 @@ def price_mart(raw: DataFrame) -> DataFrame:
     """Daily summary per symbol: features plus the bullish level flag, ordered by
     date, then symbol."""
     return price_mart_unsorted(raw).orderBy("price_date", "symbol")
-
-
-def mart_from_features(features: DataFrame) -> DataFrame:
-    return with_trend_flag(features).select(*MART_COLUMNS).orderBy("price_date", "symbol")

@@ -43,7 +43,6 @@ CONFLICTS_TABLE = "session_channel_conflicts"
 LOAD_REPORT_TABLE = "load_report"
 VENDOR_REPORT_TABLE = "vendor_file_report"
 LEDGER_TABLE = "applied_batch_files"
-RUN_LEDGER_TABLE = "applied_runs"
 
 
 # ---------------------------------------------------------------- analytics refresh

@@ -76,3 +76,19 @@ def test_vendor_stream_in_any_order(spark, data_root, scratch):
     rejected = merge.repeated_key_batches(batches, "run_id").select("run_id")
     expected = merge.apply_batches(raw, batches.join(rejected, "run_id", "left_anti"))
     assert rows_of(store.read("raw_prices")) == rows_of(expected)
+
+
+def test_price_load_stream_restart_applies_nothing_twice(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    raw = read_table(spark, tables, "stored_prices")
+    files = split_table(f"{tables}/price_loads.parquet", f"{scratch}/all", 4, shuffle_seed=5)
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    store = TableStore(spark, f"{scratch}/raw")
+    for batch in (files[:3], files[3:]):
+        for f in batch:
+            os.link(f, f"{landing}/{os.path.basename(f)}")
+        loads = streams.table_stream(spark, landing, PRICE_LOADS, max_files_per_trigger=2)
+        streams.run_price_load_stream(spark, loads, raw, store, f"{scratch}/ck").awaitTermination()
+    expected = ld.replay_price_loads(raw, read_table(spark, tables, "price_loads"))
+    assert rows_of(TableStore(spark, f"{scratch}/raw").read("raw_prices")) == rows_of(expected)
