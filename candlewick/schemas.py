@@ -90,3 +90,16 @@ CHECK_VERDICT = T.StructType([
     T.StructField("should_warn", T.BooleanType()),
     T.StructField("should_error", T.BooleanType()),
 ])
+
+
+# The input tables by name, so scans need no schema-inference pass.
+TABLES = {
+    "stored_prices": RAW_PRICES,
+    "price_versions": PRICE_HISTORY,
+    "price_loads": PRICE_LOADS,
+    "ingest_runs": INGEST_RUNS,
+    "vendor_files": VENDOR_FILES,
+    "vendor_rows": VENDOR_ROWS,
+    "session_channels": SESSION_CHANNELS,
+    "session_stamps": SESSION_STAMPS,
+}

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candlewick.schemas import TABLES
+
 _COMMIT = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("path", T.StringType()),
@@ -29,8 +31,12 @@ _COMMIT = T.StructType([
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """One input table stored as ``<tables_dir>/<name>.parquet``.  Known tables are
+    read with their declared schema, which skips the schema-inference pass."""
+    reader = spark.read
+    if name in TABLES:
+        reader = reader.schema(TABLES[name])
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def _is_missing_path(err: AnalysisException) -> bool:
