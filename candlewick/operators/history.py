@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from candlewick.functions.indicators import changed_columns
 from candlewick.functions.keys import scd_id
 from candlewick.functions.parsing import ntz_literal
-from candlewick.schemas import BAR_COLUMNS, HISTORY_COLUMNS, KEY, MEASURES, PRICE_HISTORY
+from candlewick.schemas import BAR_COLUMNS, HISTORY_COLUMNS, KEY, MEASURES
 
 DEFAULT_AS_OF = _dt.datetime(2026, 12, 27, 12, 0, 0)
 
@@ -265,7 +265,3 @@ def snapshot_sequence(history: DataFrame, raw: DataFrame, batches: DataFrame,
         *BAR_COLUMNS, F.col("_t").alias("updated_at"), F.col("_t").alias("valid_from"),
         F.col("_next").alias("valid_to"), scd_id("symbol", "price_date", "_t").alias("scd_id"))
     return closed.unionByName(reopened).unionByName(first_versions).unionByName(later_versions)
-
-
-def empty_history(spark) -> DataFrame:
-    return spark.createDataFrame([], PRICE_HISTORY)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.parsing import parse_decimal, parse_iso_date, parse_load_stamp, strip_space
 from candlewick.operators.merge import apply_batches, key_effects
-from candlewick.schemas import BAR_COLUMNS, KEY, MEASURES
+from candlewick.schemas import BAR_COLUMNS, MEASURES
 
 LOAD_ORDER = ["batch_date", "batch_file"]
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from candlewick.operators import loads as ld
 from candlewick.operators import vendor as vd
 from candlewick.schemas import INGEST_RUNS, PRICE_LOADS, VENDOR_FILES, VENDOR_ROWS
