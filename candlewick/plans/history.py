@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import history as hist
 from candlewick.plans import jobs
-from candlewick.schemas import PRICE_HISTORY
 from candlewick.session import fresh_work_dir
 from candlewick.sources.tables import TableStore, read_table
 
@@ -26,9 +25,7 @@ def initial_history_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First snapshot: create the history table and open one version per key."""
     raw = read_table(spark, tables_dir, "stored_prices")
     store = TableStore(spark, fresh_work_dir(spark, "history"))
-    store.ensure(jobs.HISTORY_TABLE, PRICE_HISTORY)
-    store.publish(hist.price_history_snapshot(store.read(jobs.HISTORY_TABLE), raw), jobs.HISTORY_TABLE)
-    return store.read(jobs.HISTORY_TABLE)
+    return jobs.publish_snapshot(raw, store)
 
 
 def history_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

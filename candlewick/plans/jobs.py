@@ -8,6 +8,7 @@ tables readable and a restart simply runs again.
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import types as T
@@ -20,7 +21,7 @@ from candlewick.operators import merge
 from candlewick.operators import quality as q
 from candlewick.operators import sessions as ses
 from candlewick.operators import vendor as vd
-from candlewick.schemas import BAR_COLUMNS, CHECK_VERDICT, PRICE_HISTORY, RAW_PRICES
+from candlewick.schemas import BAR_COLUMNS, CHECK_VERDICT, HISTORY_COLUMNS, KEY, PRICE_HISTORY, RAW_PRICES
 from candlewick.sources.batch_csv import write_run_batches
 from candlewick.sources.tables import TableStore, stage_batch
 
@@ -79,16 +80,45 @@ def publish_snapshot(raw: DataFrame, store: TableStore, history: DataFrame | Non
     """Snapshot ``raw`` onto ``history`` -- by default the stored history, created
     empty if absent -- and publish the result.
 
-    With ``incremental``, only raw rows stamped after the history's latest
+    The stored history is kept as part folders: closed versions, which never
+    change again, and one part holding the open versions.  A snapshot reads only
+    the open part, writes the versions it closes as one new closed part and
+    rewrites the open part; one commit makes both visible.  Its cost follows the
+    number of keys and the day's changes, not the length of the history.
+
+    With ``incremental``, only raw rows stamped after the open versions' latest
     ``updated_at`` are compared (exact while the history is written by snapshots
-    alone); the bound is one aggregate over the history's open versions."""
-    if history is None:
-        store.ensure(HISTORY_TABLE, PRICE_HISTORY)
-        history = store.read(HISTORY_TABLE)
+    alone)."""
+    spark = raw.sparkSession
+    keep: list[str] = []
+    settled = None
+    if history is None and store.exists(HISTORY_TABLE):
+        parts = store.parts(HISTORY_TABLE)
+        labelled = {p: os.path.basename(p.rstrip("/")).split("-")[0] for p in parts}
+        if all(label in ("open", "closed") for label in labelled.values()):
+            keep = [p for p, label in labelled.items() if label == "closed"]
+            open_paths = [p for p, label in labelled.items() if label == "open"]
+            current_open = (spark.read.schema(PRICE_HISTORY).parquet(*open_paths) if open_paths
+                            else spark.createDataFrame([], PRICE_HISTORY))
+        else:
+            history = store.read(HISTORY_TABLE)
+    elif history is None:
+        history = spark.createDataFrame([], PRICE_HISTORY)
+    if history is not None:
+        settled = history.where(F.col("valid_to").isNotNull()).select(*HISTORY_COLUMNS)
+        current_open = history.where(F.col("valid_to").isNull()).select(*HISTORY_COLUMNS)
     since = None
     if incremental:
-        since = history.where(F.col("valid_to").isNull()).agg(F.max("updated_at")).collect()[0][0]
-    store.publish(hist.price_history_snapshot(history, raw, stage=checkpointed, changed_since=since), HISTORY_TABLE)
+        since = current_open.agg(F.max("updated_at")).collect()[0][0]
+    changes = checkpointed(hist.snapshot_changes(current_open, raw, since))
+    closings = (changes.where(F.col("change_type") == "update")
+                .select(*KEY, F.col("_t").alias("_close_at")).distinct())
+    newly_closed = current_open.join(closings, KEY).select(
+        *[F.col("_close_at").alias(c) if c == "valid_to" else F.col(c) for c in HISTORY_COLUMNS])
+    still_open = current_open.join(closings, KEY, "left_anti").select(*HISTORY_COLUMNS)
+    closed_part = newly_closed if settled is None else settled.unionByName(newly_closed)
+    store.publish_parts(HISTORY_TABLE, keep=keep, new=[
+        ("closed", closed_part), ("open", still_open.unionByName(hist.new_versions(changes)))])
     return store.read(HISTORY_TABLE)
 
 

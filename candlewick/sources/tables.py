@@ -5,6 +5,10 @@ deletes its input.  ``TableStore`` therefore writes every new state of a table t
 a fresh version folder and only then appends a one-row commit record; readers
 take the newest committed version.  A failed write leaves no commit record, so
 the previous state stays readable, and nothing is ever overwritten in place.
+
+A commit may also list several immutable part folders that together form the
+table (``publish_parts``): a new state can keep earlier parts and add new ones,
+so a table whose old rows never change is not rewritten in full.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ _COMMIT = T.StructType([
     T.StructField("committed_at", T.StringType()),
     T.StructField("note", T.StringType()),
     T.StructField("schema", T.StringType()),
+    T.StructField("parts", T.StringType()),
 ])
 
 
@@ -98,10 +103,18 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.head(name) is not None
 
+    def parts(self, name: str) -> list[str]:
+        """Folders that make up the current version of a table."""
+        head = self.head(name)
+        if head is None:
+            return []
+        return json.loads(head["parts"]) if head.get("parts") else [head["path"]]
+
     def _load(self, head: dict) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(head["schema"])) if head.get("schema") else None
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(head["path"])
+        paths = json.loads(head["parts"]) if head.get("parts") else [head["path"]]
+        return reader.parquet(*paths)
 
     def read(self, name: str) -> DataFrame:
         head = self.head(name)
@@ -131,12 +144,33 @@ class TableStore:
             data = [f for f in schema.fields if f.name not in partition_by]
             parts = [schema[c] for c in partition_by]
             schema = T.StructType(data + parts)
+        self._commit(name, seq, [path], schema, note)
+        return path
+
+    def publish_parts(self, name: str, keep: list[str], new: list[tuple[str, DataFrame]],
+                      note: str | None = None) -> list[str]:
+        """Commit a new version made of the existing part folders ``keep`` plus one
+        new folder per ``(label, DataFrame)`` in ``new``; all new folders are written
+        before the single commit record that makes them visible together.  All
+        parts must share one schema.  Returns the new version's part folders."""
+        head = self.head(name)
+        seq = 0 if head is None else head["seq"] + 1
+        written = []
+        for label, df in new:
+            path = f"{self.root}/{name}/{label}-{seq:08d}-{uuid.uuid4().hex[:8]}"
+            df.write.mode("errorifexists").parquet(path)
+            written.append(path)
+        schema = new[0][1].schema if new else self._load(head).schema
+        self._commit(name, seq, list(keep) + written, schema, note)
+        return list(keep) + written
+
+    def _commit(self, name: str, seq: int, paths: list[str], schema: T.StructType, note: str | None) -> None:
         stamp = _dt.datetime.now(_dt.timezone.utc).isoformat()
-        record = (seq, path, stamp, note, schema.json())
+        record = (seq, paths[0] if paths else "", stamp, note, schema.json(), json.dumps(paths))
         self._write_commit(name, seq, record)
         self._heads[name] = dict(zip(_COMMIT.fieldNames(), record))
-        self._load(self._heads[name]).createOrReplaceTempView(name)
-        return path
+        if paths:
+            self._load(self._heads[name]).createOrReplaceTempView(name)
 
     def _write_commit(self, name: str, seq: int, record: tuple) -> None:
         """Append the one-row commit record.  On a local file system it is written

@@ -76,3 +76,24 @@ def test_ingest_rerun_gives_the_same_table(spark, data_root, scratch):
     first = sorted(tuple(r) for r in jobs.ingest_prices(spark, runs, files, rows, store, f"{scratch}/csv").collect())
     second = sorted(tuple(r) for r in jobs.ingest_prices(spark, runs, files, rows, store, f"{scratch}/csv").collect())
     assert first == second
+
+
+def test_snapshots_keep_closed_versions_in_parts(spark, scratch):
+    t = [dt.datetime(2025, 1, 2, h) for h in range(4)]
+    store = TableStore(spark, scratch)
+
+    def raw(close, stamp):
+        return spark.createDataFrame([("A", dt.date(2025, 1, 1), None, None, None, D(close), None, None, stamp),
+                                      ("B", dt.date(2025, 1, 1), None, None, None, D("9"), None, None, t[0])],
+                                     RAW_PRICES)
+
+    for i, close in enumerate(["1", "2", "3"]):
+        jobs.publish_snapshot(raw(close, t[i + 1]), store)
+    parts = store.parts(jobs.HISTORY_TABLE)
+    assert sum("/open-" in p for p in parts) == 1 and sum("/closed-" in p for p in parts) == 3
+    got = sorted((r.symbol, r.close, r.valid_from, r.valid_to) for r in store.read(jobs.HISTORY_TABLE).collect())
+    assert got == [("A", D("1"), t[1], t[2]), ("A", D("2"), t[2], t[3]), ("A", D("3"), t[3], None),
+                   ("B", D("9"), t[0], None)]
+    again = jobs.publish_snapshot(raw("3", t[3]), store, incremental=True)
+    assert sorted((r.symbol, r.close, r.valid_to) for r in again.collect()) == [
+        ("A", D("1"), t[2]), ("A", D("2"), t[3]), ("A", D("3"), None), ("B", D("9"), None)]
