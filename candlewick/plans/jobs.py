@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
@@ -46,6 +46,55 @@ VENDOR_REPORT_TABLE = "vendor_file_report"
 LEDGER_TABLE = "applied_batch_files"
 
 
+# ---------------------------------------------------------------- raw table by period
+
+PERIOD = "_period"
+
+
+def _period() -> Column:
+    """Calendar year of the bar as text (``none`` for a missing date).  A daily load
+    with a one-year lookback touches at most two years, so the stored raw table is
+    kept as one part per year; finer parts only add folders and listing work."""
+    return F.coalesce(F.substring(F.col("price_date").cast("string"), 1, 4), F.lit("none"))
+
+
+def _period_parts(store: TableStore) -> dict[str, str] | None:
+    """Stored raw table parts by period, or None when it is not kept by period."""
+    parts = {}
+    for path in store.parts(RAW_TABLE):
+        leaf = path.rstrip("/").rsplit("/", 1)[-1]
+        if not leaf.startswith(f"{PERIOD}="):
+            return None
+        parts[leaf.split("=", 1)[1]] = path
+    return parts
+
+
+def publish_raw(store: TableStore, raw: DataFrame) -> DataFrame:
+    """Publish a whole raw table, stored as one part per year of price_date."""
+    store.publish_partitioned(raw.select(*BAR_COLUMNS).withColumn(PERIOD, _period()), RAW_TABLE, PERIOD)
+    return store.read(RAW_TABLE)
+
+
+def upsert_stored_raw(store: TableStore, batches: DataFrame) -> DataFrame:
+    """Apply ordered batches (``_order``) to the stored raw table.  Only the years
+    that hold a batch key are read, upserted and written again; every other year's
+    part is kept as it is, so a daily load costs its lookback window, not the whole
+    table.  A table not yet kept by year is rewritten once in that layout."""
+    latest = checkpointed(merge.latest_per_key(batches))
+    periods = [r[0] for r in latest.select(_period().alias("p")).distinct().collect()]
+    parts = _period_parts(store)
+    if parts is None:
+        return publish_raw(store, merge.upsert(store.read(RAW_TABLE), latest))
+    spark = batches.sparkSession
+    touched = [parts[p] for p in periods if p in parts]
+    target = (spark.read.schema(RAW_PRICES).parquet(*touched) if touched
+              else spark.createDataFrame([], RAW_PRICES))
+    keep = [path for p, path in parts.items() if p not in periods]
+    updated = merge.upsert(target, latest).withColumn(PERIOD, _period())
+    store.publish_partitioned(updated, RAW_TABLE, PERIOD, keep=keep)
+    return store.read(RAW_TABLE)
+
+
 # ---------------------------------------------------------------- analytics refresh
 
 def refresh_analytics(spark: SparkSession, raw: DataFrame, history: DataFrame | None,
@@ -180,9 +229,6 @@ def load_batch_files(spark: SparkSession, loads: DataFrame, store: TableStore,
     ledger.  Every file's verdict is published as a report and rejected files are
     logged.  Re-running after a failure re-applies the unlisted files in order,
     which gives the same table."""
-    if raw is None:
-        store.ensure(RAW_TABLE, RAW_PRICES)
-        raw = store.read(RAW_TABLE)
     ledger = store.read_or(LEDGER_TABLE, _ledger_schema())
     typed = ld.type_load_rows(loads)
     store.publish(ld.file_verdicts(typed), LOAD_REPORT_TABLE)
@@ -193,12 +239,23 @@ def load_batch_files(spark: SparkSession, loads: DataFrame, store: TableStore,
     batch_rows = (typed.join(pending.select("batch_file"), "batch_file")
                   .withColumn("_order", F.struct(*[F.col(c) for c in ld.LOAD_ORDER])))
     staged = stage_batch(batch_rows, RAW_PRICES, f"{RAW_TABLE}_stage")
-    store.publish(merge.apply_batches(raw, staged), RAW_TABLE)
+    _apply_to_raw(store, staged, raw)
     applied = pending.select("batch_file", "batch_date")
     store.publish(ledger.select("batch_file", "batch_date").unionByName(applied), LEDGER_TABLE)
     return store.read(RAW_TABLE)
 
 
+def _apply_to_raw(store: TableStore, batches: DataFrame, raw: DataFrame | None) -> None:
+    """Upsert ordered batches into ``raw`` when given (and store the whole result by
+    month), else into the stored raw table, rewriting only the touched months."""
+    if raw is not None:
+        publish_raw(store, merge.apply_batches(raw, batches))
+        return
+    if not store.exists(RAW_TABLE):
+        publish_raw(store, batches.sparkSession.createDataFrame([], RAW_PRICES))
+    upsert_stored_raw(store, batches)
+
+
 def _ledger_schema() -> T.StructType:
     return T.StructType([T.StructField("batch_file", T.StringType()), T.StructField("batch_date", T.DateType())])
 
@@ -212,7 +269,7 @@ def history_from_loads(spark: SparkSession, raw: DataFrame, history: DataFrame,
     history."""
     store.publish(ld.accepted_load_rows(loads), "accepted_load_rows")
     accepted = store.read("accepted_load_rows")
-    store.publish(merge.apply_batches(raw, accepted), RAW_TABLE)
+    publish_raw(store, merge.apply_batches(raw, accepted))
     store.publish(hist.snapshot_sequence(history, raw, accepted, stage=checkpointed), HISTORY_TABLE)
     store.publish(accepted.select("batch_file", "batch_date").distinct(), LEDGER_TABLE)
     return store.read(HISTORY_TABLE)
@@ -228,9 +285,6 @@ def ingest_prices(spark: SparkSession, runs: DataFrame, files: DataFrame, rows:
     key, upsert the accepted batches in run order, publish and log the recent-row
     count.  Re-running replaces the CSVs and re-applies the same batches, which
     gives the same table."""
-    if raw is None:
-        store.ensure(RAW_TABLE, RAW_PRICES)
-        raw = store.read(RAW_TABLE)
     counted = vd.counted_runs(runs)
     layouts = vd.file_layouts(vd.files_of_counted_runs(runs, files))
     store.publish(vd.file_verdicts(layouts, rows), VENDOR_REPORT_TABLE)
@@ -247,7 +301,7 @@ def ingest_prices(spark: SparkSession, runs: DataFrame, files: DataFrame, rows:
         log.warning("[INGEST] run %s rejected: %s repeated keys", row.run_id, row.repeated_keys)
     accepted = landed.join(repeated.select("run_id"), "run_id", "left_anti")
     staged = stage_batch(accepted, RAW_PRICES, f"{RAW_TABLE}_stage")
-    store.publish(merge.apply_batches(raw, staged), RAW_TABLE)
+    _apply_to_raw(store, staged, raw)
     result = store.read(RAW_TABLE)
     q.log_counts(q.recent_count(result, days=recent_days), "recent rows")
     return result

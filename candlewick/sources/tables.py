@@ -114,6 +114,8 @@ class TableStore:
         schema = T.StructType.fromJson(json.loads(head["schema"])) if head.get("schema") else None
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         paths = json.loads(head["parts"]) if head.get("parts") else [head["path"]]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
         return reader.parquet(*paths)
 
     def read(self, name: str) -> DataFrame:
@@ -164,13 +166,34 @@ class TableStore:
         self._commit(name, seq, list(keep) + written, schema, note)
         return list(keep) + written
 
+    def publish_partitioned(self, df: DataFrame, name: str, partition_col: str,
+                            keep: list[str] | None = None, note: str | None = None) -> list[str]:
+        """Write ``df`` partitioned by ``partition_col`` into a new folder and commit a
+        version made of ``keep`` plus one part per partition folder written (found
+        from the written files, so ``df`` is computed once).  The partition column
+        is not stored in the data files, so it must be derivable from the others."""
+        head = self.head(name)
+        seq = 0 if head is None else head["seq"] + 1
+        path = f"{self.root}/{name}/p{seq:08d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+        marker = f"/{partition_col}="
+        schema = T.StructType([f for f in df.schema.fields if f.name != partition_col])
+        folders = set()
+        for file in self.spark.read.schema(schema).parquet(path).inputFiles():
+            if marker in file:
+                start = file.index(marker) + 1
+                folders.add(file[start:file.index("/", start)])
+        written = [f"{path}/{folder}" for folder in sorted(folders)]
+        parts = list(keep or []) + written
+        self._commit(name, seq, parts, schema, note)
+        return parts
+
     def _commit(self, name: str, seq: int, paths: list[str], schema: T.StructType, note: str | None) -> None:
         stamp = _dt.datetime.now(_dt.timezone.utc).isoformat()
         record = (seq, paths[0] if paths else "", stamp, note, schema.json(), json.dumps(paths))
         self._write_commit(name, seq, record)
         self._heads[name] = dict(zip(_COMMIT.fieldNames(), record))
-        if paths:
-            self._load(self._heads[name]).createOrReplaceTempView(name)
+        self._load(self._heads[name]).createOrReplaceTempView(name)
 
     def _write_commit(self, name: str, seq: int, record: tuple) -> None:
         """Append the one-row commit record.  On a local file system it is written
