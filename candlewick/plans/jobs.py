@@ -171,6 +171,19 @@ def publish_snapshot(raw: DataFrame, store: TableStore, history: DataFrame | Non
     return store.read(HISTORY_TABLE)
 
 
+def compact_history(store: TableStore) -> DataFrame:
+    """Merge the stored history's closed parts (one is added per snapshot) into a
+    single part; the open part is kept as it is.  Readers see the same rows before
+    and after, and one commit swaps the parts."""
+    parts = store.parts(HISTORY_TABLE)
+    closed = [p for p in parts if os.path.basename(p.rstrip("/")).startswith("closed-")]
+    others = [p for p in parts if p not in closed]
+    if len(closed) > 1:
+        merged = store.spark.read.schema(PRICE_HISTORY).parquet(*closed).select(*HISTORY_COLUMNS)
+        store.publish_parts(HISTORY_TABLE, keep=others, new=[("closed", merged)], note="compacted")
+    return store.read(HISTORY_TABLE)
+
+
 def incremental_mart_refresh(prior_mart: DataFrame, prior_raw: DataFrame, new_rows: DataFrame,
                              store: TableStore, context_rows: int = 50) -> DataFrame:
     """Bring a mart built on ``prior_raw`` up to date with ``new_rows`` (all dated on
