@@ -1,5 +1,5 @@
 -- Keys whose versions break the type-2 rules.  Overlaps are found by pairing the
--- versions of a key, which is fine for a test oracle.
+-- versions of a key, which suits the small tables it is checked on.
 WITH v AS (
     SELECT row_number() OVER () AS rid, symbol, price_date, valid_from, valid_to,
            coalesce(valid_to, TIMESTAMP '9999-12-31') AS end_at
