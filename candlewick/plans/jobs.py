@@ -22,6 +22,7 @@ from candlewick.operators import quality as q
 from candlewick.operators import sessions as ses
 from candlewick.operators import vendor as vd
 from candlewick.schemas import BAR_COLUMNS, CHECK_VERDICT, HISTORY_COLUMNS, KEY, PRICE_HISTORY, RAW_PRICES
+from candlewick.session import ensure_checkpoint_dir
 from candlewick.sources.batch_csv import write_run_batches
 from candlewick.sources.tables import TableStore, stage_batch
 
@@ -32,6 +33,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Materialize an intermediate result once in the shared checkpoint folder
     (``spark.checkpoint.dir``), cutting its lineage so later steps and retries
     after a lost executor read it instead of recomputing it."""
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 RAW_TABLE = "raw_prices"
