@@ -97,6 +97,29 @@ def upsert_stored_raw(store: TableStore, batches: DataFrame) -> DataFrame:
     return store.read(RAW_TABLE)
 
 
+def rebuild_stored_keys(store: TableStore, base: DataFrame, contributions: DataFrame,
+                        affected: DataFrame) -> DataFrame:
+    """Replace the stored raw rows of the ``affected`` keys by ``base``'s rows for
+    them upserted with the latest ``contributions`` (ordered by ``_order``).  Only
+    the years holding affected keys are read and rewritten."""
+    spark = base.sparkSession
+    periods = [r[0] for r in affected.select(_period().alias("p")).distinct().collect()]
+    parts = _period_parts(store)
+    if parts is None:
+        current, keep = store.read(RAW_TABLE), []
+        periods = None
+    else:
+        touched = [parts[p] for p in periods if p in parts]
+        current = (spark.read.schema(RAW_PRICES).parquet(*touched) if touched
+                   else spark.createDataFrame([], RAW_PRICES))
+        keep = [path for p, path in parts.items() if p not in periods]
+    rebuilt = merge.apply_batches(base.join(affected, KEY, "left_semi"),
+                                  contributions.join(affected, KEY, "left_semi"))
+    result = current.join(affected, KEY, "left_anti").select(*BAR_COLUMNS).unionByName(rebuilt)
+    store.publish_partitioned(result.withColumn(PERIOD, _period()), RAW_TABLE, PERIOD, keep=keep)
+    return store.read(RAW_TABLE)
+
+
 # ---------------------------------------------------------------- analytics refresh
 
 def refresh_analytics(spark: SparkSession, raw: DataFrame, history: DataFrame | None,

@@ -14,7 +14,8 @@ gives the same tables.
 * ``run_price_load_stream``: landed batch-file rows stream in.  Rows are logged to
   a landing table; files touched by the micro-batch are re-judged over all their
   landed rows; the keys of those files are rebuilt from the starting table and
-  every accepted file's rows for them.  The result equals the ordered replay of
+  every accepted file's rows for them; only the years holding those keys are
+  rewritten.  The result equals the ordered replay of
   all files whatever the arrival order or the micro-batch split, and a file
   that turns out to be rejected once all its rows are in is undone.
 * ``run_vendor_stream``: vendor rows stream in; the counted runs owning the
@@ -34,6 +35,7 @@ from candlewick.operators import loads as ld
 from candlewick.operators import merge
 from candlewick.operators import sessions as ses
 from candlewick.operators import vendor as vd
+from candlewick.plans import jobs
 from candlewick.schemas import (
     BAR_COLUMNS,
     KEY,
@@ -70,14 +72,6 @@ def _landed(spark: SparkSession, root: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def rebuild_keys(current: DataFrame, base: DataFrame, contributions: DataFrame, affected: DataFrame) -> DataFrame:
-    """Replace the rows of ``affected`` keys in ``current`` by the starting rows of
-    ``base`` upserted with the latest of ``contributions`` (ordered by ``_order``)."""
-    rebuilt = merge.apply_batches(base.join(affected, KEY, "left_semi"),
-                                  contributions.join(affected, KEY, "left_semi"))
-    return current.join(affected, KEY, "left_anti").select(*BAR_COLUMNS).unionByName(rebuilt)
-
-
 # ---------------------------------------------------------------- sessions
 
 def run_session_stream(spark: SparkSession, stamps: DataFrame, channels: DataFrame, store: TableStore,
@@ -116,12 +110,12 @@ def stream_session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- batch-file loads
 
 def run_price_load_stream(spark: SparkSession, loads: DataFrame, base: DataFrame, store: TableStore,
-                          checkpoint: str, table: str = "raw_prices"):
+                          checkpoint: str):
     """Start the batch-file upsert stream over ``loads`` rows; ``base`` is the
     starting raw table.  Returns the running query."""
     landing = f"{checkpoint}/landing"
-    if not store.exists(table):
-        store.publish(base.select(*BAR_COLUMNS), table, note="start")
+    if not store.exists(jobs.RAW_TABLE):
+        jobs.publish_raw(store, base)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         _landing_append(batch, landing, batch_id)
@@ -135,8 +129,7 @@ def run_price_load_stream(spark: SparkSession, loads: DataFrame, base: DataFrame
             .select(*KEY).distinct()
         accepted = (ld.type_load_rows(landed).join(verdicts.where("accepted").select("batch_file"), "batch_file")
                     .withColumn("_order", F.struct(*[F.col(c) for c in ld.LOAD_ORDER])))
-        rebuilt = rebuild_keys(store.read(table), base, accepted, affected)
-        store.publish(rebuilt, table, note=f"batch {batch_id}")
+        jobs.rebuild_stored_keys(store, base, accepted, affected)
 
     return (loads.writeStream.option("checkpointLocation", f"{checkpoint}/loads")
             .foreachBatch(apply_batch).trigger(availableNow=True).start())
@@ -155,12 +148,12 @@ def stream_price_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- vendor rows
 
 def run_vendor_stream(spark: SparkSession, rows: DataFrame, runs: DataFrame, files: DataFrame, base: DataFrame,
-                      store: TableStore, checkpoint: str, table: str = "raw_prices"):
+                      store: TableStore, checkpoint: str):
     """Start the vendor-row ingest stream; ``runs`` and ``files`` are static,
     ``base`` is the starting raw table.  Returns the running query."""
     landing = f"{checkpoint}/landing"
-    if not store.exists(table):
-        store.publish(base.select(*BAR_COLUMNS), table, note="start")
+    if not store.exists(jobs.RAW_TABLE):
+        jobs.publish_raw(store, base)
     counted = vd.counted_runs(runs)
     order = counted.select("run_id", F.struct("started_at", "run_id").alias("_order"))
     counted_files = vd.files_of_counted_runs(runs, files)
@@ -185,8 +178,7 @@ def run_vendor_stream(spark: SparkSession, rows: DataFrame, runs: DataFrame, fil
         repeated = merge.repeated_key_batches(batches, "run_id")
         accepted = batches.join(repeated.select("run_id"), "run_id", "left_anti").join(order, "run_id")
         affected = old_touched.select(*KEY).unionByName(cleaned.select(*KEY)).distinct()
-        rebuilt = rebuild_keys(store.read(table), base, accepted.select(*BAR_COLUMNS, "_order"), affected)
-        store.publish(rebuilt, table, note=f"batch {batch_id}")
+        jobs.rebuild_stored_keys(store, base, accepted.select(*BAR_COLUMNS, "_order"), affected)
 
     return (rows.writeStream.option("checkpointLocation", f"{checkpoint}/vendor")
             .foreachBatch(apply_batch).trigger(availableNow=True).start())
