@@ -101,3 +101,21 @@ def test_snapshots_keep_closed_versions_in_parts(spark, scratch):
     again = jobs.publish_snapshot(raw("3", t[3]), store, incremental=True)
     assert sorted((r.symbol, r.close, r.valid_to) for r in again.collect()) == [
         ("A", D("1"), t[2]), ("A", D("2"), t[3]), ("A", D("3"), None), ("B", D("9"), None)]
+
+
+def test_a_load_rewrites_only_the_years_it_touches(spark, scratch):
+    store = TableStore(spark, scratch)
+    old, new = dt.date(2024, 5, 1), dt.date(2025, 5, 1)
+    stamp = dt.datetime(2025, 5, 2)
+    raw = spark.createDataFrame([("A", old, None, None, None, D("1"), None, None, stamp),
+                                 ("A", new, None, None, None, D("2"), None, None, stamp)], RAW_PRICES)
+    jobs.publish_raw(store, raw)
+    before = {p.rsplit("=", 1)[1]: p for p in store.parts(jobs.RAW_TABLE)}
+    batch = spark.createDataFrame([("A", new, None, None, None, D("3"), None, None, stamp),
+                                   ("B", new, None, None, None, D("4"), None, None, stamp)], RAW_PRICES) \
+        .withColumn("_order", F.lit(0))
+    result = jobs.upsert_stored_raw(store, batch)
+    after = {p.rsplit("=", 1)[1]: p for p in store.parts(jobs.RAW_TABLE)}
+    assert after["2024"] == before["2024"] and after["2025"] != before["2025"]
+    assert sorted((r.symbol, r.price_date, r.close) for r in result.collect()) == [
+        ("A", old, D("1")), ("A", new, D("3")), ("B", new, D("4"))]
