@@ -82,12 +82,13 @@ def bull_cross_events(raw: DataFrame) -> DataFrame:
 
 
 def latest_signal_per_symbol(raw: DataFrame) -> DataFrame:
-    """Each symbol's last mart row in feature order."""
+    """Each symbol's last mart row in feature order: the row with no row after it.
+    The ``lead`` runs over the features' own partitioning and order, so it needs
+    no further exchange or sort."""
     mart = price_mart_unsorted(raw, keep_order_columns=True)
-    w = Window.partitionBy("symbol").orderBy(
-        F.col("price_date").desc(), F.col("_raw_symbol").desc(),
-        F.col("close").desc_nulls_last(), F.col("_ingested_at").desc_nulls_last())
-    return mart.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*MART_COLUMNS)
+    w = Window.partitionBy("symbol").orderBy(*feature_order())
+    last = mart.withColumn("_next", F.lead(F.lit(1)).over(w))
+    return last.where(F.col("_next").isNull()).select(*MART_COLUMNS)
 
 
 def daily_market_breadth(raw: DataFrame) -> DataFrame:
