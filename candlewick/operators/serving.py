@@ -146,3 +146,13 @@ def price_date_gaps(raw: DataFrame) -> DataFrame:
         F.date_add("price_date", 1).alias("gap_start"),
         F.date_sub("_next", 1).alias("gap_end"),
         (F.datediff("_next", "price_date") - 1).cast("int").alias("gap_days"))
+
+
+def stale_symbols(raw: DataFrame, max_days: int = 7) -> DataFrame:
+    """Raw symbols (case kept) whose latest bar is more than ``max_days`` days older
+    than the latest bar of the whole table: delisted coins or broken vendor feeds.
+    One aggregate per symbol; the table's latest date is a scalar subquery."""
+    latest = raw.select(F.max("price_date")).scalar()
+    per_symbol = raw.groupBy("symbol").agg(F.max("price_date").alias("last_date"))
+    behind = F.datediff(latest, F.col("last_date")).cast("int")
+    return per_symbol.select("symbol", "last_date", behind.alias("days_behind")).where(F.col("days_behind") > max_days)

@@ -127,3 +127,8 @@ def recent_price_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ohlc_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw bars that break open/high/low/close invariants."""
     return q.ohlc_consistency_check(_raw(spark, tables_dir))
+
+
+def stale_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw symbols whose latest bar lags the table's latest bar by more than a week."""
+    return sv.stale_symbols(_raw(spark, tables_dir))
