@@ -100,3 +100,18 @@ def load_audit(raw: DataFrame, loads: DataFrame) -> DataFrame:
         "batch_file", "batch_date", "rows", "accepted", "reason",
         F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"),
         F.coalesce("updated", F.lit(0)).cast("long").alias("updated"))
+
+
+def load_lag_report(loads: DataFrame) -> DataFrame:
+    """Per landed batch file: its logical date, rows, the earliest and latest parsed
+    load stamp, and how many days the latest stamp's date trails the logical date.
+    A re-delivered file with old stamps shows a large lag; applied by the
+    unconditional upsert it would set those older stamps on newer rows."""
+    typed = type_load_rows(loads)
+    per_file = typed.groupBy("batch_file").agg(
+        F.min("batch_date").alias("batch_date"),
+        F.count(F.lit(1)).alias("rows"),
+        F.min("ingested_at").alias("first_stamp"),
+        F.max("ingested_at").alias("last_stamp"))
+    return per_file.select("batch_file", "batch_date", "rows", "first_stamp", "last_stamp",
+                           F.datediff("batch_date", F.to_date("last_stamp")).cast("int").alias("stamp_lag_days"))

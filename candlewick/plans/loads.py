@@ -37,3 +37,8 @@ def replay_price_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw, loads = _inputs(spark, tables_dir)
     return ld.load_audit(raw, loads)
+
+
+def load_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed batch file, how far its load stamps trail its logical date."""
+    return ld.load_lag_report(read_table(spark, tables_dir, "price_loads"))
