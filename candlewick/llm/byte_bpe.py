@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -34,10 +35,10 @@ from candlewick.llm.common import pack, read_table, text_batches, unpack
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 SEND_BYTES = 4 << 20
 # A space that another white-space character follows: there, matches can reach across it.
-_RUN = regex.compile(r" (?=\s|$)")
+_RUN = re.compile(r" (?!\S)")
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -52,16 +53,26 @@ def splitter(pattern: str = SPLIT_PATTERN) -> Callable[[str], list[str]]:
 
 
 def pieces(text: str) -> list[str] | None:
-    """Cut a text before every space, or return None where matches could span a cut.
+    """Cut a text at its spaces, or return None where matches could span a cut.
 
     A match of the pattern starts with at most one space and holds no other unless it is
-    white space only.  So a text whose spaces are all followed by something visible can
-    be split piece by piece, and repeated pieces need splitting only once.
+    white space only.  So if every space is followed by something visible, the first piece,
+    and each later one with a space before it, can be split by themselves, and repeated
+    pieces need splitting only once.
     """
-    if _RUN.search(text):
-        return None
-    first, *rest = text.split(" ")
-    return ([first] if first else []) + [" " + piece for piece in rest]
+    return None if _RUN.search(text) else text.split(" ")
+
+
+class _PieceIds(dict):
+    """Token ids of a space and a piece, worked out when a piece is met for the first time."""
+
+    def __init__(self, to_ids: Callable[[str], bytes]):
+        super().__init__()
+        self.to_ids = to_ids
+
+    def __missing__(self, piece: str) -> bytes:
+        self[piece] = ids = self.to_ids(" " + piece)
+        return ids
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -85,15 +96,16 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = splitter(pattern)
         for block, table in blocks(batches):
-            whole, cut = set(), set()
+            whole, later = set(), set()
             for text in table["text"].to_pylist():
                 parts = pieces(text)
                 if parts is None:
                     whole.update(split(text))
                 else:
-                    cut.update(parts)
-            for piece in cut:
-                whole.update(split(piece))
+                    whole.update(split(parts[0]))
+                    later.update(parts[1:])
+            for piece in later:
+                whole.update(split(" " + piece))
             by_share: list[list[str]] = [[] for _ in range(shares)]
             for word in sorted(whole):
                 by_share[zlib.crc32(word.encode()) % shares].append(word)
@@ -131,7 +143,6 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     def reassemble(parts: pa.Table) -> pa.Table:
         split, to_ids = splitter(pattern), _word_encoder(held.value, pattern)
         ids_of: dict[str, bytes] = {}
-        of_piece: dict[str, bytes] = {}
         kinds, packed = parts["kind"].to_pylist(), parts["data"]
         for kind, data in zip(kinds, packed):
             if kind == 0:
@@ -142,7 +153,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
             # A block that was cut differently when a lost task ran again lacks words.
             return b"".join([ids_of[w] if w in ids_of else ids_of.setdefault(w, to_ids(w)) for w in split(text)])
 
-        doc_ids, out = [], []
+        of_piece, doc_ids, out = _PieceIds(joined), [], []
         for kind, data in zip(kinds, packed):
             if kind == 1:
                 table = unpack(data.as_py())
@@ -151,11 +162,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
                     cut = pieces(text)
                     if cut is None:
                         out.append(joined(text))
-                        continue
-                    for piece in cut:
-                        if piece not in of_piece:
-                            of_piece[piece] = joined(piece)
-                    out.append(b"".join(map(of_piece.__getitem__, cut)))
+                    else:
+                        out.append(joined(cut[0]) + b"".join(map(of_piece.__getitem__, cut[1:])))
         ids = pa.chunked_array([c for column in doc_ids for c in column.chunks], id_arrow)
         return pa.table({"doc_id": ids, "n_tokens": pa.array([len(x) // 4 for x in out], pa.int64()),
                          "ids": pa.array(out, pa.binary())})
