@@ -35,8 +35,8 @@ from candlewick.llm.common import pack, read_table, text_batches, unpack
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-BLOCK_BYTES = 12 << 20
-SEND_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
+SEND_BYTES = 2 << 20
 # A space that another white-space character follows: there, matches can reach across it.
 _RUN = re.compile(r" (?!\S)")
 

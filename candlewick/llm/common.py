@@ -13,10 +13,20 @@ from candlewick.session import fresh_work_dir
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table stored as ``<tables_dir>/<name>.parquet``."""
+    """The table stored as ``<tables_dir>/<name>.parquet``, to be read in small batches."""
+    small_batches(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand Python workers at most 500 rows at a time, for this session.
+
+    Spark's default of 10,000 suits narrow rows; as many documents take tens of megabytes
+    in every worker, and more when some are very long.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a fresh folder in the shared checkpoint folder and read it back.
 

@@ -26,7 +26,7 @@ from candlewick.llm.common import read_table, text_batches
 from candlewick.llm.fm_index import FMIndex
 
 WINDOW = 10
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 PORTION_CHARS = 16 << 20
 
 # Lower-cases A-Z and blanks every byte that is not part of a word: what is left between

@@ -31,7 +31,7 @@ PARTS = 64
 PER_CLASS = 5000
 HIDDEN = 32
 KEEP_AT = 0.7
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 # Blank everything but letters, digits and bytes beyond ASCII; or everything but punctuation.
 _SOLID = [48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122 or b >= 128 for b in range(256)]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm import byte_bpe, decontaminate, exact_dedup, quality, simhash
-from candlewick.llm.common import read_table, stored
+from candlewick.llm.common import read_table, small_batches, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -27,12 +27,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of every group of equal texts."""
+    small_batches(spark)
     copies = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
+    small_batches(spark)
     copies = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
@@ -49,6 +51,7 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, with digests that prove the way back."""
+    small_batches(spark)
     return byte_bpe.with_digests(docs, byte_bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)))
 
 
