@@ -6,18 +6,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Closes are narrowed to decimal(20,8) before dividing so that Spark's decimal
-# division keeps 13 fractional digits: (c - p) * 100 / p is decimal(38,13),
-# rounded half up.  Closes of 10^12 or more do not fit and raise under ANSI mode.
+# Closes below 10^12 fit decimal(20,8), for which Spark's decimal division keeps 13
+# fractional digits: (c - p) * 100 / p is decimal(38,13), rounded half up.
 _NARROW = T.DecimalType(20, 8)
+# Larger ones, below 10^20, are divided in steps that keep every remainder exact.
+_WIDE = T.DecimalType(29, 8)
+_RESULT = T.DecimalType(38, 13)
 
 
 def momentum_pct(close: Column, previous: Column) -> Column:
     """Percent change of ``close`` against ``previous``; NULL when either is NULL or
-    ``previous`` is zero."""
-    c = close.cast(_NARROW)
-    p = previous.cast(_NARROW)
-    return ((c - p) * F.lit(100) / F.nullif(p, F.lit(0).cast(_NARROW))).cast(T.DecimalType(38, 13))
+    ``previous`` is zero.  Exact for closes below 10^20; beyond that it has the precision
+    of a double, and is NULL if it does not fit ``decimal(38,13)``."""
+    c, p = close.try_cast(_NARROW), previous.try_cast(_NARROW)
+    narrow = ((c - p) * F.lit(100) / F.nullif(p, F.lit(0).cast(_NARROW))).cast(_RESULT)
+    rough = (close.cast("double") / F.nullif(previous.cast("double"), F.lit(0.0)) - 1) * 100
+    return F.coalesce(narrow, _long_division(close.try_cast(_WIDE), previous.try_cast(_WIDE)), rough.try_cast(_RESULT))
+
+
+def _long_division(c: Column, p: Column) -> Column:
+    """(c - p) * 100 / p to 13 decimals, half up: whole percents, then 7 and 6 decimals."""
+    p = F.when(p != 0, p)
+    # Sums stay below 38 digits, where Spark would start to drop decimals.
+    wide, part = T.DecimalType(38, 8), T.DecimalType(36, 13)
+    rest, out = (c - p).try_cast(_WIDE), F.lit(0).cast(part)
+    for factor, place, digits in ((100, "1", 22), (10**7, "0.0000001", 8), (10**6, "0.0000000000001", 8)):
+        scaled = (rest * F.lit(factor).cast(T.DecimalType(8, 0))).try_cast(wide)
+        rest = F.try_mod(scaled, p.cast(wide)).try_cast(_WIDE)
+        whole = F.try_divide((scaled - rest).try_cast(wide), p.cast(wide)).try_cast(T.DecimalType(digits, 0))
+        out = (out + whole * F.lit(place).cast(T.DecimalType(14, 13))).try_cast(part)
+    up = F.when(F.abs(rest) * 2 >= F.abs(p), F.signum(rest.cast("double")) * F.signum(p.cast("double"))).otherwise(F.lit(0.0))
+    return (out + up.cast(T.DecimalType(1, 0)) * F.lit("0.0000000000001").cast(T.DecimalType(14, 13))).try_cast(_RESULT)
 
 
 def trend_flag(fast: Column, slow: Column) -> Column:

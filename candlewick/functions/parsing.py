@@ -15,10 +15,10 @@ from candlewick.schemas import PRICE
 
 # Dates in vendor files and batch files: ISO text, optionally followed by a midnight
 # UTC time (the vendor's index format).
-ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-VENDOR_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00\+00:00)?$"
+ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+VENDOR_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00\+00:00)?\z"
 # Load stamps: date, time, an optional fraction of up to six digits, optional UTC offset.
-LOAD_STAMP_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(\+00:00)?$"
+LOAD_STAMP_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(\+00:00)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -58,19 +58,10 @@ def open_state(history: DataFrame) -> DataFrame:
             .groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n_open"), F.max("updated_at").alias("_u")))
 
 
-def snapshot_changes(history: DataFrame, raw: DataFrame, changed_since=None) -> DataFrame:
+def snapshot_changes(history: DataFrame, raw: DataFrame) -> DataFrame:
     """Change rows of a snapshot: every counted row of a key that gets a new version,
     with ``change_type`` ('insert' or 'update'), the stamp ``_t`` and ``closed``
-    (open versions the change closes).
-
-    ``changed_since`` (a timestamp) restricts the raw rows to load stamps after it,
-    a filter that reaches the Parquet scan.  It is exact when the history is only
-    written by snapshots and the previous snapshot covered every stamp up to that
-    moment: a key whose latest stamp is older already has a version at least that
-    new.  A daily job then shuffles the day's loads instead of the whole raw
-    table."""
-    if changed_since is not None:
-        raw = raw.where(F.col("ingested_at") > ntz_literal(changed_since))
+    (open versions the change closes)."""
     counted = counted_rows(raw)
     joined = counted.join(open_state(history), KEY, "left")
     change = (F.when(F.col("_n_open").isNull(), F.lit("insert"))
@@ -100,11 +91,9 @@ def close_open_versions(history: DataFrame, closings: DataFrame) -> DataFrame:
     return closed.unionByName(reopened)
 
 
-def price_history_snapshot(history: DataFrame, raw: DataFrame, stage: Stage = _lazy,
-                           changed_since=None) -> DataFrame:
-    """The whole new history after snapshotting ``raw`` onto ``history`` (see
-    ``snapshot_changes`` for ``changed_since``)."""
-    changes = stage(snapshot_changes(history, raw, changed_since))
+def price_history_snapshot(history: DataFrame, raw: DataFrame, stage: Stage = _lazy) -> DataFrame:
+    """The whole new history after snapshotting ``raw`` onto ``history``."""
+    changes = stage(snapshot_changes(history, raw))
     closings = (changes.where(F.col("change_type") == "update")
                 .select(*KEY, F.col("_t").alias("_close_at")).distinct())
     return close_open_versions(history.select(*HISTORY_COLUMNS), closings).unionByName(new_versions(changes))
@@ -137,19 +126,22 @@ def history_integrity_check(history: DataFrame) -> DataFrame:
     """Keys whose versions break the type-2 rules, one row per key and problem:
     'many_open', 'overlap', 'bad_interval', 'null_from', with the number of rows
     involved.  Overlaps are found with a sweep over each key's versions sorted by
-    start (running maximum of earlier ends, next start), never by pairing rows."""
-    h = history.select(*KEY, "valid_from", "valid_to")
+    start (running maximum of earlier ends, next start), never by pairing rows.
+    Versions with an empty interval overlap only their exact copies."""
+    h = history.select(*HISTORY_COLUMNS)
     far = ntz_literal("9999-12-31 00:00:00")
     started = h.where(F.col("valid_from").isNotNull())
     end = F.coalesce(F.col("valid_to"), far)
     nonempty = F.col("valid_from") < end
     sweep = Window.partitionBy(*KEY).orderBy("valid_from", "_end", "_empty")
     earlier = sweep.rowsBetween(Window.unboundedPreceding, -1)
-    later = sweep.rowsBetween(1, Window.unboundedFollowing)
+    # The same order backwards: frames that reach back are kept up row by row.
+    later = Window.partitionBy(*KEY).orderBy(F.desc("valid_from"), F.desc("_end"), F.desc("_empty")).rowsBetween(
+        Window.unboundedPreceding, -1)
     swept = (started.withColumn("_end", end).withColumn("_empty", ~nonempty)
              .withColumn("_max_end_before", F.max(F.when(~F.col("_empty"), F.col("_end"))).over(earlier))
              .withColumn("_next_start", F.min(F.when(~F.col("_empty"), F.col("valid_from"))).over(later))
-             .withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*KEY, "valid_from", "valid_to"))))
+             .withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*HISTORY_COLUMNS))))
     overlapping = ((~F.col("_empty") & ((F.col("_max_end_before") > F.col("valid_from"))
                                         | (F.col("_next_start") < F.col("_end"))))
                    | (F.col("_copies") > 1))

@@ -134,5 +134,5 @@ def require_unique(df: DataFrame, key: str) -> DataFrame:
         F.col("dup_keys").alias("dup_sessions"), (F.col("dup_keys") == 0).alias("passed"))
     row = result.collect()[0]
     if not row["passed"]:
-        raise CheckFailed(f"Duplicate {key} rows found: {row['dup_sessions']}")
-    return result
+        raise CheckFailed(f"{row['dup_sessions']} values of {key} occur more than once")
+    return df.sparkSession.createDataFrame([row], result.schema)

@@ -63,8 +63,10 @@ def dashboard_series(raw: DataFrame, symbols: list[str] | None = None,
 
 
 def mart_preview(raw: DataFrame, n: int = 20) -> DataFrame:
-    """Any ``n`` mart rows for a quick look; no order is promised."""
-    return price_mart_unsorted(raw).limit(n)
+    """Any ``n`` mart rows for a quick look; no order is promised.  The mart is built for
+    the symbols of some ``n`` bars only, which have that many rows between them."""
+    some = F.broadcast(raw.limit(n).select(F.upper("symbol").alias("_some")).distinct())
+    return price_mart_unsorted(raw.join(some, F.upper("symbol").eqNullSafe(F.col("_some")), "left_semi")).limit(n)
 
 
 def bull_cross_events(raw: DataFrame) -> DataFrame:

@@ -124,13 +124,11 @@ def rebuild_stored_keys(store: TableStore, base: DataFrame, contributions: DataF
 # ---------------------------------------------------------------- analytics refresh
 
 def refresh_analytics(spark: SparkSession, raw: DataFrame, history: DataFrame | None,
-                      store: TableStore, incremental_snapshot: bool = False) -> DataFrame:
+                      store: TableStore) -> DataFrame:
     """Daily transform run: publish the staging view, replace features and mart,
     run the six not-NULL tests on what was published, and replace the history
     with a snapshot of ``raw`` only if every test passed.  A failed test leaves
-    the history as it was (the mart stays replaced).  Returns the test rows.
-    ``incremental_snapshot`` compares only rows loaded since the last snapshot
-    (see ``publish_snapshot``)."""
+    the history as it was (the mart stays replaced).  Returns the test rows."""
     store.publish_view(ind.staged_prices(raw), STAGING_VIEW)
     store.publish(ind.price_features(raw), FEATURES_TABLE)
     features = store.read(FEATURES_TABLE)
@@ -144,14 +142,13 @@ def refresh_analytics(spark: SparkSession, raw: DataFrame, history: DataFrame |
     for row in rows:
         log.info("[TEST] not_null %s.%s failures=%s", row.model, row.column_name, row.failures)
     if all(row.failures == 0 for row in rows):
-        publish_snapshot(raw, store, history=history, incremental=incremental_snapshot)
+        publish_snapshot(raw, store, history=history)
     else:
         log.warning("[TEST] not-NULL tests failed; history snapshot skipped")
     return spark.createDataFrame(rows, CHECK_VERDICT)
 
 
-def publish_snapshot(raw: DataFrame, store: TableStore, history: DataFrame | None = None,
-                     incremental: bool = False) -> DataFrame:
+def publish_snapshot(raw: DataFrame, store: TableStore, history: DataFrame | None = None) -> DataFrame:
     """Snapshot ``raw`` onto ``history`` -- by default the stored history, created
     empty if absent -- and publish the result.
 
@@ -159,11 +156,7 @@ def publish_snapshot(raw: DataFrame, store: TableStore, history: DataFrame | Non
     change again, and one part holding the open versions.  A snapshot reads only
     the open part, writes the versions it closes as one new closed part and
     rewrites the open part; one commit makes both visible.  Its cost follows the
-    number of keys and the day's changes, not the length of the history.
-
-    With ``incremental``, only raw rows stamped after the open versions' latest
-    ``updated_at`` are compared (exact while the history is written by snapshots
-    alone)."""
+    number of keys and the day's changes, not the length of the history."""
     spark = raw.sparkSession
     keep: list[str] = []
     settled = None
@@ -182,10 +175,7 @@ def publish_snapshot(raw: DataFrame, store: TableStore, history: DataFrame | Non
     if history is not None:
         settled = history.where(F.col("valid_to").isNotNull()).select(*HISTORY_COLUMNS)
         current_open = history.where(F.col("valid_to").isNull()).select(*HISTORY_COLUMNS)
-    since = None
-    if incremental:
-        since = current_open.agg(F.max("updated_at")).collect()[0][0]
-    changes = checkpointed(hist.snapshot_changes(current_open, raw, since))
+    changes = checkpointed(hist.snapshot_changes(current_open, raw))
     closings = (changes.where(F.col("change_type") == "update")
                 .select(*KEY, F.col("_t").alias("_close_at")).distinct())
     newly_closed = current_open.join(closings, KEY).select(
@@ -255,7 +245,7 @@ def session_job(channels: DataFrame, stamps: DataFrame, store: TableStore) -> Da
     log.info("[SESSIONS] sessions with conflicting channel rows: %s", found["conflicts"].rows)
     repeated = found["summary"].repeated_ids
     if repeated:
-        raise q.CheckFailed(f"Duplicate sessionId rows found: {repeated}")
+        raise q.CheckFailed(f"{repeated} session ids occur more than once in the summary")
     return written
 
 
@@ -285,9 +275,9 @@ def load_batch_files(spark: SparkSession, loads: DataFrame, store: TableStore,
 
 
 def _apply_to_raw(store: TableStore, batches: DataFrame, raw: DataFrame | None) -> None:
-    """Upsert ordered batches into ``raw`` when given (and store the whole result by
-    month), else into the stored raw table, rewriting only the touched months."""
-    if raw is not None:
+    """Upsert ordered batches into the stored raw table, rewriting only the touched years.
+    ``raw`` is where an empty store starts from; a rerun goes on from what is stored."""
+    if raw is not None and not store.exists(RAW_TABLE):
         publish_raw(store, merge.apply_batches(raw, batches))
         return
     if not store.exists(RAW_TABLE):

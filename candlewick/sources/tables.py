@@ -60,14 +60,14 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root.rstrip("/"))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.root = files.makeQualified(path).toString()  # names the file system that data goes to
         self._heads: dict[str, dict | None] = {}
 
     def _local_dir(self) -> str | None:
         """The store's folder when it is on the local file system, else None."""
-        if self.root.startswith("file:"):
-            return self.root[len("file:"):]
-        return None if "://" in self.root or self.root.startswith(("hdfs:", "s3a:", "abfss:", "gs:")) else self.root
+        return self.root[len("file:"):] if self.root.startswith("file:") else None
 
     def _commits(self, name: str) -> DataFrame | None:
         local = self._local_dir()

@@ -152,3 +152,10 @@ def test_batch_csv_is_read_by_header_name(spark, scratch):
         .coalesce(1).write.option("header", True).csv(path)
     row = type_batch(read_batch_csv(spark, scratch, ["d/bars_20250310.csv"])).collect()[0]
     assert (row.symbol, row.price_date, row.close, row.open) == ("AAA", dt.date(2025, 3, 7), D("9"), None)
+
+
+def test_a_date_followed_by_a_line_break_is_no_date(spark):
+    from candlewick.functions.parsing import parse_iso_date
+
+    df = spark.createDataFrame([("2025-01-02",), ("2025-01-02\n",)], "t string")
+    assert [r[0] is None for r in df.select(parse_iso_date("t")).collect()] == [False, True]

@@ -158,3 +158,15 @@ def test_price_date_gaps_lists_missing_runs(spark):
     rows = [("AAA", n, "1", None) for n in (1, 2, 5, 6, 9)]
     gaps = sorted((r.gap_start, r.gap_end, r.gap_days) for r in sv.price_date_gaps(bars(spark, rows)).collect())
     assert gaps == [(day(3), day(4), 2), (day(7), day(8), 2)]
+
+
+def test_momentum_of_very_large_closes(spark):
+    from candlewick.functions.indicators import momentum_pct
+
+    pairs = [("1000000000000", "3"), ("1000000000001", "3000000000000"), ("2000000000000", "3000000000000"),
+             ("99999999999999999999.12345678", "77777777777777777777.00000001"), ("1000000000000", "0"), ("3", "7")]
+    df = spark.createDataFrame([(D(c), D(p)) for c, p in pairs], "c decimal(38,8), p decimal(38,8)")
+    got = [r[0] for r in df.select(momentum_pct(df.c, df.p)).collect()]
+    with decimal.localcontext(prec=80, rounding=decimal.ROUND_HALF_UP):
+        exact = [None if D(p) == 0 else ((D(c) - D(p)) * 100 / D(p)).quantize(D("1e-13")) for c, p in pairs]
+    assert got == exact

@@ -158,16 +158,19 @@ def test_reconcile_classifies_disagreements(spark):
     assert got == [("B", "pending"), ("C", "drift"), ("D", "orphan"), ("E", "new")]
 
 
-def test_incremental_snapshot_equals_full_snapshot_after_snapshots(spark):
-    h = snapshot(spark, spark.createDataFrame([], PRICE_HISTORY),
-                 raw_df(spark, [("A", 1, "1", T1), ("B", 1, "2", T1)]))
-    later = raw_df(spark, [("A", 1, "5", T2), ("B", 1, "2", T1), ("C", 1, "7", T3), ("D", 1, "8", T0)])
-    full = versions(hist.price_history_snapshot(h, later))
-    since = h.agg(F.max("updated_at")).collect()[0][0]
-    assert versions(hist.price_history_snapshot(h, later, changed_since=since)) != full  # D predates the bound
-    fair = raw_df(spark, [("A", 1, "5", T2), ("B", 1, "2", T1), ("C", 1, "7", T3)])
-    assert versions(hist.price_history_snapshot(h, fair, changed_since=since)) == versions(
-        hist.price_history_snapshot(h, fair))
+def test_new_keys_with_old_stamps_get_their_version(spark):
+    h = snapshot(spark, spark.createDataFrame([], PRICE_HISTORY), raw_df(spark, [("A", 1, "1", T2)]))
+    later = hist.price_history_snapshot(h, raw_df(spark, [("A", 1, "1", T2), ("D", 1, "8", T0)]))
+    assert sorted((r.symbol, r.valid_from) for r in later.collect()) == [("A", T2), ("D", T0)]
+
+
+def test_empty_intervals_overlap_only_their_copies(spark):
+    row = lambda close, end: ("A", dt.date(2025, 3, 1), None, None, None, D(close), None, None, T1, T1, T1, end, "x")
+    check = lambda rows: {(r.problem, r.versions) for r in hist.history_integrity_check(
+        spark.createDataFrame(rows, PRICE_HISTORY)).collect()}
+    assert check([row("1", T1), row("2", T1)]) == {("bad_interval", 2)}
+    assert check([row("1", T1), row("1", T1)]) == {("bad_interval", 2), ("overlap", 2)}
+    assert check([row("1", T3), row("2", T2)]) == {("overlap", 2)}
 
 
 def test_version_ids_and_texts_do_not_depend_on_the_session_time_zone(spark):

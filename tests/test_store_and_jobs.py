@@ -98,7 +98,7 @@ def test_snapshots_keep_closed_versions_in_parts(spark, scratch):
     compacted = jobs.compact_history(store)
     assert sorted(tuple(r) for r in compacted.collect()) == before
     assert sum("/closed-" in p for p in store.parts(jobs.HISTORY_TABLE)) == 1
-    again = jobs.publish_snapshot(raw("3", t[3]), store, incremental=True)
+    again = jobs.publish_snapshot(raw("3", t[3]), store)
     assert sorted((r.symbol, r.close, r.valid_to) for r in again.collect()) == [
         ("A", D("1"), t[2]), ("A", D("2"), t[3]), ("A", D("3"), None), ("B", D("9"), None)]
 
