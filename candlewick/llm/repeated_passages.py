@@ -26,7 +26,6 @@ from candlewick.llm.common import read_table, stored
 MIN_WORDS = 50
 RUN = MIN_WORDS // 2  # words that a minimiser looks at
 REACH = MIN_WORDS - RUN  # words kept on either side of it
-BATCH_ROWS = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _ORDER = ["key", "right", "left", "doc_id", "place"]
