@@ -189,8 +189,9 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text"))
     kept = stored(suffixes(docs), "suffixes")
-    repeated = kept.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    # Dealing the rows out by document after the join lets Spark split a key that is very common.
+    repeated = stored(kept.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-keys")
+    # Stored keys before the join, and rows dealt out by document after it, let Spark split
+    # a key that is very common.
     shared = kept.join(repeated, "key", "left_semi").repartition("doc_id")
     around = stored(with_surroundings(docs, shared), "suffix-surroundings")
     schema = f"edge boolean, start int, end int, other_id {_id_type(docs)}, " + ", ".join(
