@@ -19,12 +19,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Hand Python workers at most 500 rows at a time, for this session.
+    """Hand Python workers at most 500 rows or 4 MB at a time, for this session.
 
-    Spark's default of 10,000 suits narrow rows; as many documents take tens of megabytes
-    in every worker, and more when some are very long.
+    Spark's defaults of 10,000 rows and 64 MB suit narrow rows; as many documents take tens
+    of megabytes in every worker, and more when some are very long.
     """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20)
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
