@@ -113,13 +113,17 @@ def history_changes(history: DataFrame, raw: DataFrame) -> DataFrame:
                           F.when(F.col("change_type") == "update", F.col("closed")).otherwise(F.lit(0)).cast("long").alias("closed"))
 
 
-def history_as_of(history: DataFrame, at: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
-    """Versions current at ``at``: started at or before it and not yet ended.
+def versions_at(history: DataFrame, at: _dt.datetime | str) -> DataFrame:
+    """Whole versions current at ``at``: started at or before it and not yet ended.
     A plain filter, pushed down to the Parquet scan."""
     moment = ntz_literal(at)
-    current = (F.col("valid_from").isNotNull() & (F.col("valid_from") <= moment)
-               & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))
-    return history.where(current).select(*KEY, *MEASURES, "valid_from", "valid_to", "scd_id")
+    return history.where(F.col("valid_from").isNotNull() & (F.col("valid_from") <= moment)
+                         & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))
+
+
+def history_as_of(history: DataFrame, at: _dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """Bars as the history showed them at ``at``, with their validity."""
+    return versions_at(history, at).select(*KEY, *MEASURES, "valid_from", "valid_to", "scd_id")
 
 
 def history_integrity_check(history: DataFrame) -> DataFrame:
@@ -173,6 +177,24 @@ def price_restatements(history: DataFrame) -> DataFrame:
             .select(*KEY, "valid_from", F.col("p_close").alias("previous_close"), "close", "changed"))
 
 
+def history_key_timeline(history: DataFrame, symbol: str | None = None,
+                         price_date: _dt.date | str | None = None) -> DataFrame:
+    """Distinct versions of every bar, or of the chosen ones, numbered in validity order,
+    with the names of the measures that differ from the version before.  The list is
+    empty for a mere re-stamp and NULL for the first version."""
+    chosen = history.select(*HISTORY_COLUMNS)
+    if symbol is not None:
+        chosen = chosen.where(F.col("symbol") == symbol)
+    if price_date is not None:
+        chosen = chosen.where(F.col("price_date") == F.lit(price_date).cast("date"))
+    order = ["valid_from", "scd_id", "valid_to", "updated_at", "ingested_at", *MEASURES]
+    w = Window.partitionBy(*KEY).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    numbered = chosen.distinct().select("*", F.row_number().over(w).alias("version"),
+                                        *[F.lag(c).over(w).alias(f"p_{c}") for c in MEASURES])
+    changed = F.when(F.col("version") > 1, changed_columns(MEASURES, "p_", ""))
+    return numbered.select(*KEY, "version", "valid_from", "valid_to", *MEASURES, "scd_id", changed.alias("changed"))
+
+
 def history_version_churn(history: DataFrame) -> DataFrame:
     """Per day on which versions were opened: how many opened, how many were a
     key's first version, how many only re-stamped unchanged measures and how many

@@ -158,3 +158,23 @@ def stale_symbols(raw: DataFrame, max_days: int = 7) -> DataFrame:
     per_symbol = raw.groupBy("symbol").agg(F.max("price_date").alias("last_date"))
     behind = F.datediff(latest, F.col("last_date")).cast("int")
     return per_symbol.select("symbol", "last_date", behind.alias("days_behind")).where(F.col("days_behind") > max_days)
+
+
+def price_candles(raw: DataFrame, period: str = "week") -> DataFrame:
+    """Open, high, low, close and volume per upper-cased symbol and ``'week'`` (from
+    Monday) or ``'month'``.
+
+    Per symbol and day the row loaded last counts, so repeated rows change nothing.  NULL
+    cells are passed over.  Both steps are plain aggregates that combine before the shuffle.
+    """
+    if period not in ("week", "month"):
+        raise ValueError(f"period must be 'week' or 'month', not {period!r}")
+    latest = F.max(F.struct("ingested_at", F.col("symbol").alias("raw_symbol"), "close", "open", "high", "low", "volume"))
+    days = raw.groupBy(F.upper("symbol").alias("staged"), "price_date").agg(latest.alias("bar")).select(
+        F.col("staged").alias("symbol"), "price_date", "bar.open", "bar.high", "bar.low", "bar.close", "bar.volume")
+    return days.groupBy("symbol", F.trunc("price_date", period).alias("period_start")).agg(
+        F.count(F.lit(1)).cast("int").alias("days"),
+        F.min_by("open", F.when(F.col("open").isNotNull(), F.col("price_date"))).alias("open"),
+        F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", F.when(F.col("close").isNotNull(), F.col("price_date"))).alias("close"),
+        F.sum("volume").alias("volume"))

@@ -179,3 +179,23 @@ def raw_session_counts(channels: DataFrame, stamps: DataFrame) -> DataFrame:
     c = channels.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("session_channels").alias("table_name"), "row_count")
     s = stamps.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("session_stamps").alias("table_name"), "row_count")
     return c.unionByName(s)
+
+
+def user_retention_cohorts(summary: DataFrame) -> DataFrame:
+    """Of the users who first came in a week, how many started a session in it and in each
+    later week.  Weeks start on Monday.
+
+    A user's weeks are gathered in one set, which the calendar keeps small, so a user with
+    very many sessions is combined before the shuffle.
+    """
+    week = F.trunc(F.col("session_start").cast("date"), "week")
+    users = summary.where("userId is not null and session_start is not null").groupBy("userId").agg(
+        F.collect_set(week).alias("weeks"))
+    visits = users.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    active = visits.groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")).agg(
+        F.count(F.lit(1)).alias("active_users"))
+    # Every user of a cohort is active in its first week.
+    everyone = F.max(F.when(F.col("weeks_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return active.withColumn("cohort_users", everyone).select(
+        "cohort_week", "weeks_later", "cohort_users", "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"))

@@ -33,8 +33,13 @@ def history_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.history_changes(versions, raw)
 
 
-def history_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hist.history_as_of(read_table(spark, tables_dir, "price_versions"))
+def history_as_of(spark: SparkSession, tables_dir: str, at: str = "2026-12-27 12:00:00") -> DataFrame:
+    return hist.history_as_of(read_table(spark, tables_dir, "price_versions"), at)
+
+
+def history_key_timeline(spark: SparkSession, tables_dir: str, symbol: str | None = None,
+                         price_date: str | None = None) -> DataFrame:
+    return hist.history_key_timeline(read_table(spark, tables_dir, "price_versions"), symbol, price_date)
 
 
 def history_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -334,3 +334,15 @@ def ingest_prices(spark: SparkSession, runs: DataFrame, files: DataFrame, rows:
     result = store.read(RAW_TABLE)
     q.log_counts(q.recent_count(result, days=recent_days), "recent rows")
     return result
+
+
+def nightly_price_run(spark: SparkSession, runs: DataFrame, files: DataFrame, rows: DataFrame, store: TableStore,
+                      csv_root: str, raw: DataFrame | None = None, history: DataFrame | None = None) -> DataFrame:
+    """The whole night: ingest the vendor downloads, then rebuild and test the models on the
+    new raw table and snapshot it if every test passes.  Returns the new mart.
+
+    ``raw`` and ``history`` are where an empty store starts from; later nights go on from
+    what is stored."""
+    updated = ingest_prices(spark, runs, files, rows, store, csv_root, raw=raw)
+    refresh_analytics(spark, updated, None if store.exists(HISTORY_TABLE) else history, store)
+    return store.read(MART_TABLE).orderBy("price_date", "symbol")

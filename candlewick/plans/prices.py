@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewick.operators import indicators as ind
 from candlewick.operators import quality as q
 from candlewick.operators import serving as sv
+from candlewick.operators import signals as sig
 from candlewick.plans import jobs
 from candlewick.session import fresh_work_dir
 from candlewick.sources.tables import TableStore, read_table
@@ -67,12 +68,13 @@ def raw_vs_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sv.raw_vs_features(_raw(spark, tables_dir))
 
 
-def symbol_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sv.symbol_trend(_raw(spark, tables_dir))
+def symbol_trend(spark: SparkSession, tables_dir: str, symbol: str | None = None) -> DataFrame:
+    return sv.symbol_trend(_raw(spark, tables_dir), symbol)
 
 
-def dashboard_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sv.dashboard_series(_raw(spark, tables_dir))
+def dashboard_series(spark: SparkSession, tables_dir: str, symbols: list[str] | None = None,
+                     lo: str | None = None, hi: str | None = None) -> DataFrame:
+    return sv.dashboard_series(_raw(spark, tables_dir), symbols, lo, hi)
 
 
 def mart_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,8 +93,8 @@ def daily_market_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sv.daily_market_breadth(_raw(spark, tables_dir))
 
 
-def momentum_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sv.momentum_leaders(_raw(spark, tables_dir))
+def momentum_leaders(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return sv.momentum_leaders(_raw(spark, tables_dir), k)
 
 
 def symbol_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +125,6 @@ def recent_price_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, counts.schema)
 
 
-
 def ohlc_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw bars that break open/high/low/close invariants."""
     return q.ohlc_consistency_check(_raw(spark, tables_dir))
@@ -132,3 +133,23 @@ def ohlc_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stale_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw symbols whose latest bar lags the table's latest bar by more than a week."""
     return sv.stale_symbols(_raw(spark, tables_dir))
+
+
+def price_candles(spark: SparkSession, tables_dir: str, period: str = "week") -> DataFrame:
+    """Weekly or monthly candles per symbol."""
+    return sv.price_candles(_raw(spark, tables_dir), period)
+
+
+def symbol_return_stats(spark: SparkSession, tables_dir: str, last_rows: int | None = None) -> DataFrame:
+    """Mean and standard deviation of the close returns per symbol."""
+    return sig.symbol_return_stats(_raw(spark, tables_dir), last_rows)
+
+
+def signal_forward_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closes moved over the five rows after a bullish flag, and without one."""
+    return sig.signal_forward_returns(_raw(spark, tables_dir))
+
+
+def signal_revisions(spark: SparkSession, tables_dir: str, at: str = "2026-12-27 12:00:00") -> DataFrame:
+    """Bars whose bullish flag differs from what the mart showed at an earlier moment."""
+    return sig.signal_revisions(_raw(spark, tables_dir), read_table(spark, tables_dir, "price_versions"), at)

@@ -75,3 +75,7 @@ def approx_distinct_users_per_channel(spark: SparkSession, tables_dir: str) -> D
 
 def approx_session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ses.approx_session_duration_quantiles(_summary(spark, tables_dir))
+
+
+def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ses.user_retention_cohorts(_summary(spark, tables_dir))

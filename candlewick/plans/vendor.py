@@ -72,3 +72,11 @@ def ingest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.ingest_prices(spark, runs, files, rows, store, fresh_work_dir(spark, "csv"),
                               raw=read_table(spark, tables_dir, "stored_prices"))
 
+
+def nightly_price_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the vendor downloads, rebuild and test the models, snapshot; returns the mart."""
+    runs, files, rows = _vendor(spark, tables_dir)
+    store = TableStore(spark, fresh_work_dir(spark, "night"))
+    return jobs.nightly_price_run(spark, runs, files, rows, store, fresh_work_dir(spark, "csv"),
+                                  raw=read_table(spark, tables_dir, "stored_prices"),
+                                  history=read_table(spark, tables_dir, "price_versions"))
