@@ -24,6 +24,7 @@ from candlewick.operators import vendor as vd
 from candlewick.schemas import BAR_COLUMNS, CHECK_VERDICT, HISTORY_COLUMNS, KEY, PRICE_HISTORY, RAW_PRICES
 from candlewick.session import ensure_checkpoint_dir
 from candlewick.sources.batch_csv import write_run_batches
+from candlewick.sources.csv_files import read_csv_folder
 from candlewick.sources.tables import TableStore, stage_batch
 
 log = logging.getLogger("candlewick.jobs")
@@ -254,8 +255,8 @@ def session_job(channels: DataFrame, stamps: DataFrame, store: TableStore) -> Da
 def load_batch_files(spark: SparkSession, loads: DataFrame, store: TableStore,
                      raw: DataFrame | None = None) -> DataFrame:
     """Apply the accepted landed files in ``loads`` (oldest first) to the raw table,
-    skipping files the ledger already lists, and publish the new raw table and the
-    ledger.  Every file's verdict is published as a report and rejected files are
+    skipping files that the ledger lists with the same content, and publish the new raw
+    table and the ledger.  Every file's verdict is published as a report and rejected files are
     logged.  Re-running after a failure re-applies the unlisted files in order,
     which gives the same table."""
     ledger = store.read_or(LEDGER_TABLE, _ledger_schema())
@@ -264,13 +265,13 @@ def load_batch_files(spark: SparkSession, loads: DataFrame, store: TableStore,
     verdicts = store.read(LOAD_REPORT_TABLE)
     for row in verdicts.where(~F.col("accepted")).select("batch_file", "reason").collect():
         log.warning("[LOAD] rejected %s: %s", row.batch_file, row.reason)
-    pending = verdicts.where("accepted").join(ledger.select("batch_file"), "batch_file", "left_anti")
+    accepted = verdicts.where("accepted").select("batch_file").join(_contents(typed), "batch_file")
+    pending = checkpointed(accepted.join(ledger, ["batch_file", "content"], "left_anti"))
     batch_rows = (typed.join(pending.select("batch_file"), "batch_file")
                   .withColumn("_order", F.struct(*[F.col(c) for c in ld.LOAD_ORDER])))
     staged = stage_batch(batch_rows, RAW_PRICES, f"{RAW_TABLE}_stage")
     _apply_to_raw(store, staged, raw)
-    applied = pending.select("batch_file", "batch_date")
-    store.publish(ledger.select("batch_file", "batch_date").unionByName(applied), LEDGER_TABLE)
+    store.publish(ledger.join(pending, "batch_file", "left_anti").unionByName(pending), LEDGER_TABLE)
     return store.read(RAW_TABLE)
 
 
@@ -285,8 +286,22 @@ def _apply_to_raw(store: TableStore, batches: DataFrame, raw: DataFrame | None)
     upsert_stored_raw(store, batches)
 
 
+def load_csv_folder(spark: SparkSession, folder: str, store: TableStore, raw: DataFrame | None = None) -> DataFrame:
+    """Load whatever batch CSV files have landed below ``folder`` into the raw table.
+    Files loaded before are skipped unless their content was replaced."""
+    store.publish(read_csv_folder(spark, folder), "landed_csv_rows")
+    return load_batch_files(spark, store.read("landed_csv_rows"), store, raw=raw)
+
+
+def _contents(typed: DataFrame) -> DataFrame:
+    """Batch files with a digest of their rows, by which a replaced file is recognised."""
+    digest = F.sum(F.xxhash64(*BAR_COLUMNS).cast("decimal(20,0)")).cast("string")
+    return typed.groupBy("batch_file", "batch_date").agg(digest.alias("content"))
+
+
 def _ledger_schema() -> T.StructType:
-    return T.StructType([T.StructField("batch_file", T.StringType()), T.StructField("batch_date", T.DateType())])
+    return T.StructType([T.StructField("batch_file", T.StringType()), T.StructField("batch_date", T.DateType()),
+                         T.StructField("content", T.StringType())])
 
 
 def history_from_loads(spark: SparkSession, raw: DataFrame, history: DataFrame, loads: DataFrame,
@@ -300,7 +315,7 @@ def history_from_loads(spark: SparkSession, raw: DataFrame, history: DataFrame,
     accepted = store.read("accepted_load_rows")
     publish_raw(store, merge.apply_batches(raw, accepted))
     store.publish(hist.snapshot_sequence(history, raw, accepted, stage=checkpointed), HISTORY_TABLE)
-    store.publish(accepted.select("batch_file", "batch_date").distinct(), LEDGER_TABLE)
+    store.publish(_contents(accepted), LEDGER_TABLE)
     return store.read(HISTORY_TABLE)
 
 
