@@ -40,19 +40,17 @@ def type_load_rows(loads: DataFrame) -> DataFrame:
 def file_verdicts(typed: DataFrame) -> DataFrame:
     """Per batch file: rows, acceptance and the first rejection reason that applies
     ('null_key', 'bad_date', 'repeated_key')."""
-    per_key = (typed.where(~F.col("_null_key"))
-               .groupBy("batch_file", "symbol", "price_date").agg(F.count(F.lit(1)).alias("_n")))
-    repeated = (per_key.where(F.col("_n") > 1).groupBy("batch_file")
-                .agg(F.count(F.lit(1)).alias("_repeated")))
-    files = typed.groupBy("batch_file").agg(
+    per_key = typed.groupBy("batch_file", "symbol", "price_date", "_null_key", "_bad_date").agg(
+        F.min("batch_date").alias("batch_date"), F.count(F.lit(1)).alias("_n"))
+    out = per_key.groupBy("batch_file").agg(
         F.min("batch_date").alias("batch_date"),
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("_n").alias("rows"),
         F.count_if("_null_key").alias("_null_keys"),
-        F.count_if("_bad_date").alias("_bad_dates"))
-    out = files.join(repeated, "batch_file", "left")
+        F.count_if("_bad_date").alias("_bad_dates"),
+        F.count_if(~F.col("_null_key") & (F.col("_n") > 1)).alias("_repeated"))
     reason = (F.when(F.col("_null_keys") > 0, F.lit("null_key"))
               .when(F.col("_bad_dates") > 0, F.lit("bad_date"))
-              .when(F.col("_repeated").isNotNull(), F.lit("repeated_key")))
+              .when(F.col("_repeated") > 0, F.lit("repeated_key")))
     return out.select("batch_file", "batch_date", F.col("rows").cast("long"),
                       reason.isNull().alias("accepted"), reason.alias("reason"))
 

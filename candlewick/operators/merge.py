@@ -20,7 +20,7 @@ falls back to sort-merge joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.schemas import BAR_COLUMNS, KEY, MEASURES
@@ -63,10 +63,9 @@ def repeated_key_batches(batches: DataFrame, batch_col: str) -> DataFrame:
 def key_effects(target: DataFrame, batches: DataFrame, batch_col: str, order_col: str = "_order") -> DataFrame:
     """Per batch: keys it inserts (absent from the table just before it is applied)
     and keys it updates, when all batches are applied in ``order_col`` order."""
-    first = batches.groupBy(*KEY).agg(F.min(F.col(order_col)).alias("_first"))
     stored = target.select(*KEY).distinct().withColumn("_stored", F.lit(True))
-    tagged = (batches.select(batch_col, *KEY, order_col).join(first, KEY)
-              .join(stored, KEY, "left"))
+    tagged = (batches.select(batch_col, *KEY, order_col)
+              .withColumn("_first", F.min(order_col).over(Window.partitionBy(*KEY))).join(stored, KEY, "left"))
     inserted = F.col("_stored").isNull() & (F.col(order_col) == F.col("_first"))
     return tagged.groupBy(batch_col).agg(
         F.count_if(inserted).alias("inserted"),

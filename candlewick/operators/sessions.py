@@ -91,24 +91,17 @@ def session_channel_conflicts(channels: DataFrame) -> DataFrame:
 def unmatched_sessions(channels: DataFrame, stamps: DataFrame) -> DataFrame:
     """Session ids that the inner join drops: non-NULL ids present in only one table
     with their row count there, plus one row per table holding NULL ids."""
-    c = channels.groupBy("sessionId").agg(F.count(F.lit(1)).alias("c_rows"))
-    s = stamps.groupBy("sessionId").agg(F.count(F.lit(1)).alias("s_rows"))
-    both = c.join(s, c.sessionId.eqNullSafe(s.sessionId), "full_outer").select(
-        F.coalesce(c.sessionId, s.sessionId).alias("sessionId"), "c_rows", "s_rows",
-        (c.sessionId.isNull() & s.sessionId.isNull()).alias("_null_key"))
-    null_rows = both.where(F.col("sessionId").isNull())
-    keyed = both.where(F.col("sessionId").isNotNull() & (F.col("c_rows").isNull() | F.col("s_rows").isNull()))
-    keyed_out = keyed.select(
-        F.when(F.col("s_rows").isNull(), F.lit("no_stamps")).otherwise(F.lit("no_channel")).alias("side"),
-        "sessionId", F.coalesce("c_rows", "s_rows").cast("long").alias("rows"))
-    null_out = null_rows.select(
-        F.explode(F.array(
-            F.when(F.col("c_rows").isNotNull(), F.struct(F.lit("null_in_channels").alias("side"), F.col("c_rows").alias("rows"))),
-            F.when(F.col("s_rows").isNotNull(), F.struct(F.lit("null_in_stamps").alias("side"), F.col("s_rows").alias("rows"))),
-        )).alias("_x")).where(F.col("_x").isNotNull()).select(
-        F.col("_x.side").alias("side"), F.lit(None).cast("string").alias("sessionId"),
-        F.col("_x.rows").cast("long").alias("rows"))
-    return keyed_out.unionByName(null_out)
+    ids = channels.select("sessionId", F.lit(True).alias("_channel")).unionByName(
+        stamps.select("sessionId", F.lit(False).alias("_channel")))
+    counts = ids.groupBy("sessionId").agg(F.count_if("_channel").alias("_channels"), F.count_if(~F.col("_channel")).alias("_stamps"))
+    null = F.col("sessionId").isNull()
+
+    def side(of_null: str, of_id: str, rows: str) -> Column:
+        return F.struct(F.when(null, of_null).otherwise(of_id).alias("side"), F.col(rows).alias("rows"))
+
+    sides = F.array(side("null_in_channels", "no_stamps", "_channels"), side("null_in_stamps", "no_channel", "_stamps"))
+    return (counts.where(null | (F.col("_channels") == 0) | (F.col("_stamps") == 0))
+            .select("sessionId", F.inline(F.filter(sides, lambda s: s["rows"] > 0))).select("side", "sessionId", "rows"))
 
 
 def _duration_seconds() -> Column:

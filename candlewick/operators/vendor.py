@@ -223,21 +223,16 @@ def skipped_symbol_report(runs: DataFrame, files: DataFrame, rows: DataFrame) ->
 def run_attempt_audit(runs: DataFrame, files: DataFrame, rows: DataFrame) -> DataFrame:
     """Per desk and logical date: attempts, the counted run and what it requested,
     landed and delivered."""
-    attempts = runs.groupBy("desk", "run_date").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.max_by("run_id", "attempt").alias("counted_run_id"))
-    counted = counted_runs(runs)
-    requested = requested_symbols(counted).groupBy("run_id").agg(F.count(F.lit(1)).alias("requested"))
-    landed = files.join(counted.select("run_id"), "run_id", "left_semi").groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("files"))
-    delivered = (extract_vendor_bars(runs, files, rows).groupBy("run_id")
-                 .agg(F.countDistinct("symbol").alias("delivered")))
-    out = (attempts.join(requested, attempts.counted_run_id == requested.run_id, "left").drop("run_id")
-           .join(landed, attempts.counted_run_id == landed.run_id, "left").drop("run_id")
-           .join(delivered, attempts.counted_run_id == delivered.run_id, "left").drop("run_id"))
-    return out.select(
-        "desk", "run_date", F.col("attempts").cast("long"), "counted_run_id",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["requested", "files", "delivered"]])
+    latest = F.max_by(F.struct("run_id", "ticker_list"), F.col("attempt"))
+    counted = runs.groupBy("desk", "run_date").agg(F.count(F.lit(1)).alias("attempts"), latest.alias("_r")).select(
+        "desk", "run_date", "attempts", F.col("_r.run_id").alias("run_id"),
+        F.size(split_ticker_list("_r.ticker_list")).alias("requested"))
+    per_run = file_verdicts(file_layouts(files), rows).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.countDistinct(F.when(F.col("rows_kept") > 0, F.col("symbol"))).alias("delivered"))
+    return counted.join(per_run, "run_id", "left").select(
+        "desk", "run_date", "attempts", F.col("run_id").alias("counted_run_id"),
+        *[F.greatest(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["requested", "files", "delivered"]])
 
 
 def vendor_price_diffs(runs: DataFrame, files: DataFrame, rows: DataFrame, raw: DataFrame) -> DataFrame:

@@ -307,15 +307,30 @@ def _ledger_schema() -> T.StructType:
 def history_from_loads(spark: SparkSession, raw: DataFrame, history: DataFrame, loads: DataFrame,
                        store: TableStore) -> DataFrame:
     """Backfill the history a daily schedule would have built: snapshot ``raw``,
-    then for each accepted file in order upsert it and snapshot again.  Computed in
-    one pass over the typed rows of the accepted files (stored once); the final raw
-    table, history and ledger of applied files are published.  Returns the
-    history."""
+    then for each accepted file in order upsert it and snapshot again.
+
+    The raw table, the history and the ledger are written after every file, and a
+    restart goes on after the last file in the ledger.  A file costs the years and the
+    open versions that it touches: after an upsert all raw rows of a key carry the
+    file's values, so the file's own rows are all that the snapshot has to see.
+    ``hist.snapshot_sequence`` gives the same history in one pass, without the tables
+    in between.  Returns the history."""
     store.publish(ld.accepted_load_rows(loads), "accepted_load_rows")
     accepted = store.read("accepted_load_rows")
-    publish_raw(store, merge.apply_batches(raw, accepted))
-    store.publish(hist.snapshot_sequence(history, raw, accepted, stage=checkpointed), HISTORY_TABLE)
-    store.publish(_contents(accepted), LEDGER_TABLE)
+    ledger = store.read_or(LEDGER_TABLE, _ledger_schema())
+    pending = _contents(accepted).join(ledger, ["batch_file", "content"], "left_anti")
+    if not store.exists(RAW_TABLE):
+        publish_raw(store, raw)
+    # Also catches up with a file that was applied right before a run broke off.
+    publish_snapshot(store.read(RAW_TABLE), store, history=None if store.exists(HISTORY_TABLE) else history)
+    for file in pending.orderBy(*ld.LOAD_ORDER).collect():  # one row per file
+        rows = accepted.where(F.col("batch_file") == file.batch_file)
+        upsert_stored_raw(store, rows)
+        publish_snapshot(rows, store)
+        done = spark.createDataFrame([file], pending.schema).select(*ledger.columns)
+        earlier = store.read_or(LEDGER_TABLE, _ledger_schema()).where(F.col("batch_file") != file.batch_file)
+        store.publish(earlier.unionByName(done), LEDGER_TABLE)
+        log.info("[BACKFILL] applied %s", file.batch_file)
     return store.read(HISTORY_TABLE)
 
 
@@ -335,11 +350,11 @@ def ingest_prices(spark: SparkSession, runs: DataFrame, files: DataFrame, rows:
     verdicts = store.read(VENDOR_REPORT_TABLE)
     order = counted.select("run_id", F.struct("started_at", "run_id").alias("_order"))
     cleaned = vd.clean_vendor_rows(layouts, rows, verdicts).join(order, "run_id")
-    store.publish(cleaned, "run_batches", partition_by=["run_id"])
+    store.publish(cleaned, "run_batches")
     landed = store.read("run_batches")
     for row in vd.skipped_symbols(counted, verdicts).collect():
         log.warning("[INGEST] run %s skipped %s (%s)", row.run_id, row.symbol, row.reason)
-    write_run_batches(spark, counted, landed, csv_root)
+    write_run_batches(counted, landed, csv_root)
     repeated = merge.repeated_key_batches(landed, "run_id")
     for row in repeated.collect():
         log.warning("[INGEST] run %s rejected: %s repeated keys", row.run_id, row.repeated_keys)

@@ -19,12 +19,12 @@ def parse_price_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ld.parse_price_loads(read_table(spark, tables_dir, "price_loads"))
 
 
-def load_price_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the latest logical date's accepted files into the raw table."""
+def load_price_batch(spark: SparkSession, tables_dir: str, batch_date: str | None = None) -> DataFrame:
+    """Load one logical date's accepted files into the raw table, by default the latest's."""
     raw, loads = _inputs(spark, tables_dir)
-    latest = loads.select(F.max("batch_date")).scalar()
+    day = F.lit(batch_date).cast("date") if batch_date else loads.select(F.max("batch_date")).scalar()
     store = TableStore(spark, fresh_work_dir(spark, "load"))
-    return jobs.load_batch_files(spark, loads.where(F.col("batch_date") == latest), store, raw=raw)
+    return jobs.load_batch_files(spark, loads.where(F.col("batch_date") == day), store, raw=raw)
 
 
 def replay_price_loads(spark: SparkSession, tables_dir: str) -> DataFrame:

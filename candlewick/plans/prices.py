@@ -117,10 +117,10 @@ def raw_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.null_profile(_raw(spark, tables_dir))
 
 
-def recent_price_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw bars in the 365-day window ending the day after the latest bar; the
-    figure is logged and never fails the run."""
-    counts = q.recent_count(_raw(spark, tables_dir))
+def recent_price_count(spark: SparkSession, tables_dir: str, as_of: str | None = None, days: int = 365) -> DataFrame:
+    """Raw bars of the last ``days`` days before ``as_of``, by default the day after the
+    latest bar; the figure is logged and never fails the run."""
+    counts = q.recent_count(_raw(spark, tables_dir), as_of, days)
     rows = q.log_counts(counts, "recent rows")
     return spark.createDataFrame(rows, counts.schema)
 

@@ -65,8 +65,8 @@ def daily_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ses.daily_session_counts(_summary(spark, tables_dir))
 
 
-def busiest_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ses.busiest_sessions(_summary(spark, tables_dir))
+def busiest_sessions(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    return ses.busiest_sessions(_summary(spark, tables_dir), k)
 
 
 def approx_distinct_users_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:

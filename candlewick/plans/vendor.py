@@ -57,11 +57,8 @@ def vendor_price_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_batch_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each counted run's cleaned batch as a header CSV and read them back."""
     runs, files, rows = _vendor(spark, tables_dir)
-    store = TableStore(spark, fresh_work_dir(spark, "batches"))
-    store.publish(vd.extract_vendor_bars(runs, files, rows), "run_batches", partition_by=["run_id"])
-    counted = vd.counted_runs(runs)
     csv_root = fresh_work_dir(spark, "csv")
-    names = write_run_batches(spark, counted, store.read("run_batches"), csv_root)
+    names = write_run_batches(vd.counted_runs(runs), vd.extract_vendor_bars(runs, files, rows), csv_root)
     return type_batch(read_batch_csv(spark, csv_root, names))
 
 

@@ -7,17 +7,12 @@ and typed afterwards; a missing file is an empty batch with all nine columns.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.functions.parsing import ntz_text, parse_decimal, parse_iso_date, parse_load_stamp
-from candlewick.schemas import BAR_COLUMNS, MEASURES, PRICE_LOADS
-
-CONCURRENT_WRITES = 8
-
+from candlewick.functions.parsing import normalize_name, ntz_text, parse_decimal, parse_iso_date, parse_load_stamp
+from candlewick.schemas import BAR_COLUMNS, MEASURES
+from candlewick.sources.csv_files import quoted, read_csv_folder, write_csv_files
 
 def batch_file_name(desk: Column | str, run_date: Column | str) -> Column:
     """Relative path of a run's batch file: ``<desk>/bars_<yyyymmdd>.csv``."""
@@ -26,62 +21,23 @@ def batch_file_name(desk: Column | str, run_date: Column | str) -> Column:
     return F.concat(d, F.lit("/bars_"), F.date_format(r, "yyyyMMdd"), F.lit(".csv"))
 
 
-def _as_text(batch: DataFrame) -> DataFrame:
-    return batch.select(
-        F.col("symbol").alias("SYMBOL"),
-        F.col("price_date").cast("string").alias("PRICE_DATE"),
-        *[F.col(c).cast("string").alias(c.upper()) for c in MEASURES],
-        ntz_text("ingested_at").alias("INGESTED_AT"))
-
-
-def write_run_batches(spark: SparkSession, runs: DataFrame, batches: DataFrame, root: str) -> list[str]:
+def write_run_batches(runs: DataFrame, batches: DataFrame, root: str) -> list[str]:
     """Write each run's rows of ``batches`` (keyed by run_id) as one header CSV at
     ``<root>/<desk>/bars_<yyyymmdd>.csv``, replacing an earlier file of the same
-    desk and date; a run without rows still gets a header-only file.  ``batches``
-    should be a stored table partitioned by run_id so each write reads only its
-    run.  Returns the relative file names written."""
-    targets = runs.select("run_id", batch_file_name("desk", "run_date").alias("batch_file")).collect()
-
-    def write_one(target) -> str:
-        part = _as_text(batches.where(F.col("run_id") == target.run_id))
-        part.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{root.rstrip('/')}/{target.batch_file}")
-        return target.batch_file
-
-    # Each file is a small independent job; a few run concurrently on the cluster.
-    with ThreadPoolExecutor(max_workers=max(1, min(CONCURRENT_WRITES, len(targets)))) as pool:
-        return list(pool.map(write_one, targets))
+    desk and date; a run without rows still gets a header-only file.  All files are
+    written by one Spark job.  Returns the relative file names written."""
+    files = runs.select("run_id", batch_file_name("desk", "run_date").alias("file"))
+    cells = [ntz_text(c) if c == "ingested_at" else F.col(c) for c in BAR_COLUMNS]
+    lines = batches.join(files, "run_id").select("file", F.concat_ws(",", *[quoted(c) for c in cells]).alias("line"))
+    header = F.lit(",".join(c.upper() for c in BAR_COLUMNS))
+    return write_csv_files(files.select("file", header.alias("line")), lines, root)
 
 
 def read_batch_csv(spark: SparkSession, root: str, batch_files: list[str]) -> DataFrame:
-    """Read batch CSV files by header name into the text layout of landed loads
-    (batch_file, batch_date and the nine cells).  Names are matched after trimming
-    and case-folding, extras are dropped, missing columns are NULL, and a missing
-    file contributes no rows."""
-    parts = []
-    for name in batch_files:
-        path = f"{root.rstrip('/')}/{name}"
-        try:
-            df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                continue
-            raise
-        renamed = df.toDF(*[_folded(c) for c in df.columns])
-        cells = [F.col(c).cast("string").alias(c) if c in renamed.columns else F.lit(None).cast("string").alias(c)
-                 for c in BAR_COLUMNS]
-        day = F.to_date(F.regexp_extract(F.lit(name), r"bars_([0-9]{8})\.csv", 1), "yyyyMMdd")
-        parts.append(renamed.select(F.lit(name).alias("batch_file"), day.alias("batch_date"), *cells))
-    if not parts:
-        return spark.createDataFrame([], PRICE_LOADS)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _folded(name: str) -> str:
-    folded = name.strip().lower().replace(" ", "_")
-    return "price_date" if folded == "date" else folded
+    """Read the named batch CSV files below ``root`` in one scan, as text by header name.
+    Names are folded as those of vendor files; a missing file contributes no rows."""
+    names = spark.createDataFrame([(name,) for name in batch_files], "batch_file string")
+    return read_csv_folder(spark, root, normalize_name).join(names, "batch_file", "left_semi")
 
 
 def type_batch(text: DataFrame) -> DataFrame:

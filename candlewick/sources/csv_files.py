@@ -8,6 +8,7 @@ at once, one part per file, and each part is then moved to its name.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,11 +54,15 @@ def write_csv_files(headers: DataFrame, rows: DataFrame, root: str) -> list[str]
     return files
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+def folded_name(name: Column) -> Column:
+    return F.lower(F.regexp_replace(name, r"^\s+|\s+$", ""))
+
+
+def read_csv_folder(spark: SparkSession, folder: str, column_name: Callable[[Column], Column] = folded_name) -> DataFrame:
     """All CSV files below a folder as text: ``batch_file``, ``batch_date`` and the nine cells.
 
     Cells are found by header name, whatever its case and outer white space and whatever the
-    order of columns.  Absent columns are NULL and others are dropped.  ``batch_file`` is the
+    order of columns; ``column_name`` can fold header names further.  Absent columns are NULL and others are dropped.  ``batch_file`` is the
     path below the folder and ``batch_date`` the YYYYMMDD in the file's name, NULL if there is
     none.  A folder without CSV files gives an empty table.
     """
@@ -75,7 +80,7 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     # Cells can hold line breaks, so one task reads a file from its start: its first row is the header.
     in_file = Window.partitionBy("path").orderBy("place")
     named = rows.select("path", "cells", F.row_number().over(in_file).alias("row"), F.first("cells").over(in_file).alias("header"))
-    names = F.transform("header", lambda name: F.lower(F.regexp_replace(name, r"^\s+|\s+$", "")))
+    names = F.transform("header", column_name)
     data = named.where("row > 1").select("path", "cells", names.alias("names"))
 
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getRawPath().rstrip("/") + "/"

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from candlewick.operators import loads as ld
 from candlewick.operators import vendor as vd
-from candlewick.schemas import INGEST_RUNS, PRICE_LOADS, VENDOR_FILES, VENDOR_ROWS
+from candlewick.schemas import INGEST_RUNS, PRICE_LOADS, RAW_PRICES, VENDOR_FILES, VENDOR_ROWS
 from candlewick.sources.batch_csv import read_batch_csv, type_batch, write_run_batches
 from helpers import D
 
@@ -134,9 +135,12 @@ def test_batch_csv_round_trip_is_exact(spark, scratch):
         [(1, "AAA", dt.date(2025, 3, 7), D("0.00000015"), D("90000.12345678"), None, D("1"), D("1"), D("0"), stamp)],
         "run_id bigint, symbol string, price_date date, open decimal(38,8), high decimal(38,8), low decimal(38,8), "
         "close decimal(38,8), adj_close decimal(38,8), volume decimal(38,8), ingested_at timestamp_ntz")
-    names = write_run_batches(spark, runs, batches, scratch)
+    names = write_run_batches(runs, batches, scratch)
     assert sorted(names) == ["desk-a/bars_20250310.csv", "desk-b/bars_20250310.csv"]
-    names = write_run_batches(spark, runs, batches, scratch)  # a rerun replaces the files
+    names = write_run_batches(runs, batches, scratch)  # a rerun replaces the files
+    assert os.path.isfile(f"{scratch}/desk-a/bars_20250310.csv")
+    with open(f"{scratch}/desk-b/bars_20250310.csv") as empty_batch:
+        assert empty_batch.read() == "SYMBOL,PRICE_DATE,OPEN,HIGH,LOW,CLOSE,ADJ_CLOSE,VOLUME,INGESTED_AT\n"
     back = type_batch(read_batch_csv(spark, scratch, names)).collect()
     assert len(back) == 1
     row = back[0]
@@ -147,9 +151,9 @@ def test_batch_csv_round_trip_is_exact(spark, scratch):
 
 
 def test_batch_csv_is_read_by_header_name(spark, scratch):
-    path = f"{scratch}/d/bars_20250310.csv"
-    spark.createDataFrame([("9", "AAA", "2025-03-07", "x")], "CLOSE string, Symbol string, ` price date ` string, EXTRA string") \
-        .coalesce(1).write.option("header", True).csv(path)
+    os.mkdir(f"{scratch}/d")
+    with open(f"{scratch}/d/bars_20250310.csv", "w") as out:
+        out.write("CLOSE,Symbol, price date ,EXTRA\n9,AAA,2025-03-07,x\n")
     row = type_batch(read_batch_csv(spark, scratch, ["d/bars_20250310.csv"])).collect()[0]
     assert (row.symbol, row.price_date, row.close, row.open) == ("AAA", dt.date(2025, 3, 7), D("9"), None)
 
@@ -159,3 +163,26 @@ def test_a_date_followed_by_a_line_break_is_no_date(spark):
 
     df = spark.createDataFrame([("2025-01-02",), ("2025-01-02\n",)], "t string")
     assert [r[0] is None for r in df.select(parse_iso_date("t")).collect()] == [False, True]
+
+
+def test_attempts_count_what_the_last_one_delivered(spark):
+    runs = runs_df(spark, [run(1, "AAA", attempt=1), run(2, "aaa, BBB,,aaa", attempt=2), run(3, None, desk="desk-b")])
+    bars = [(10, 0, ["2025-03-07", "1", "1", "1", "1", "1", "1"]), (11, 0, ["not-a-date", "1", "1", "1", "1", "1", "1"]),
+            (12, 0, ["2025-03-07", "1", "1", "1", "1", "1", "1"]), (9, 0, ["2025-03-07", "1", "1", "1", "1", "1", "1"])]
+    files, rows = vendor(spark, [(9, 1, "AAA", FLAT, None), (10, 2, "AAA", FLAT, None), (11, 2, "BBB", FLAT, None),
+                                 (12, 2, "AAA", FLAT, None)], bars)
+    got = {r.desk: tuple(r)[2:] for r in vd.run_attempt_audit(runs, files, rows).collect()}
+    assert got == {"desk-a": (2, 2, 3, 3, 1), "desk-b": (1, 3, 0, 0, 0)}
+
+
+def test_load_audit_counts_a_key_as_inserted_once(spark):
+    # Made-up batch files; the second repeats a key of the first, the third has no date in a row.
+    def row(file, day, symbol, price_date="2025-03-07"):
+        return (file, dt.date(2025, 3, day), symbol, price_date, None, None, None, "1", None, None, None)
+
+    loads = spark.createDataFrame([row("a.csv", 10, "OLD"), row("a.csv", 10, "NEW"), row("b.csv", 11, "NEW"),
+                                   row("b.csv", 11, "NEWER"), row("c.csv", 12, "X"), row("c.csv", 12, "Y", None)], PRICE_LOADS)
+    raw = spark.createDataFrame([("OLD", dt.date(2025, 3, 7), *[None] * 7)] * 2, RAW_PRICES)
+    audit = ld.load_audit(raw, loads)
+    assert {r.batch_file: tuple(r)[2:] for r in audit.collect()} == {
+        "a.csv": (2, True, None, 1, 1), "b.csv": (2, True, None, 1, 1), "c.csv": (2, False, "null_key", 0, 0)}

@@ -81,3 +81,10 @@ def test_approximate_reports_stay_within_their_bounds(spark, data_root):
             exact_q = next(v for i, v in enumerate(values) if i + 1 >= need)
             assert abs(got - exact_q) <= max(0.05 * abs(exact_q), 1.0)
     summary.unpersist()
+
+
+def test_unmatched_ids_are_counted_per_table(tables):
+    got = sorted(tuple(r) for r in ses.unmatched_sessions(*tables).collect() if r.sessionId)
+    assert got == [("no_channel", "s4", 1), ("no_stamps", "s3", 1)]
+    assert sorted((r.side, r.rows) for r in ses.unmatched_sessions(*tables).where("sessionId is null").collect()) == [
+        ("null_in_channels", 1), ("null_in_stamps", 1)]

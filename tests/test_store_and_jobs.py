@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from candlewick.operators import history as hist
+from candlewick.operators import loads as ld
 from candlewick.operators import quality as q
 from candlewick.plans import jobs
 from candlewick.schemas import PRICE_HISTORY, RAW_PRICES, SESSION_CHANNELS, SESSION_STAMPS
@@ -119,3 +121,26 @@ def test_a_load_rewrites_only_the_years_it_touches(spark, scratch):
     assert after["2024"] == before["2024"] and after["2025"] != before["2025"]
     assert sorted((r.symbol, r.price_date, r.close) for r in result.collect()) == [
         ("A", old, D("1")), ("A", new, D("3")), ("B", new, D("4"))]
+
+
+def test_a_backfill_resumes_after_the_last_file(spark, data_root, scratch, monkeypatch):
+    tables = f"{data_root}/sf0.001"
+    raw, versions, loads = (read_table(spark, tables, n) for n in ("stored_prices", "price_versions", "price_loads"))
+    whole = jobs.history_from_loads(spark, raw, versions, loads, TableStore(spark, f"{scratch}/whole"))
+    expected = sorted(repr(tuple(r)) for r in whole.collect())
+    one_pass = hist.snapshot_sequence(versions, raw, ld.accepted_load_rows(loads))
+    assert sorted(repr(tuple(r)) for r in one_pass.collect()) == expected
+
+    snapshot, calls = jobs.publish_snapshot, []
+
+    def breaks_off(*args, **kwargs):  # after the second file's raw table was written
+        calls.append(1)
+        if len(calls) == 3:
+            raise RuntimeError("lost")
+        return snapshot(*args, **kwargs)
+
+    monkeypatch.setattr(jobs, "publish_snapshot", breaks_off)
+    with pytest.raises(RuntimeError, match="lost"):
+        jobs.history_from_loads(spark, raw, versions, loads, TableStore(spark, f"{scratch}/split"))
+    resumed = jobs.history_from_loads(spark, raw, versions, loads, TableStore(spark, f"{scratch}/split"))
+    assert sorted(repr(tuple(r)) for r in resumed.collect()) == expected
