@@ -21,7 +21,7 @@ from candlewick.operators import merge
 from candlewick.operators import quality as q
 from candlewick.operators import sessions as ses
 from candlewick.operators import vendor as vd
-from candlewick.schemas import BAR_COLUMNS, CHECK_VERDICT, HISTORY_COLUMNS, KEY, PRICE_HISTORY, RAW_PRICES
+from candlewick.schemas import BAR_COLUMNS, CHECK_VERDICT, HISTORY_COLUMNS, KEY, MEASURES, PRICE_HISTORY, RAW_PRICES
 from candlewick.session import ensure_checkpoint_dir
 from candlewick.sources.batch_csv import write_run_batches
 from candlewick.sources.csv_files import read_csv_folder
@@ -149,6 +149,16 @@ def refresh_analytics(spark: SparkSession, raw: DataFrame, history: DataFrame |
     return spark.createDataFrame(rows, CHECK_VERDICT)
 
 
+def share_staging_view(store: TableStore, database: str = "default") -> str:
+    """Publish the staging view over the stored raw table for other sessions, and return its
+    name.  It holds no rows; ``store.share`` after a load brings it up to date."""
+    store.share(RAW_TABLE, database)
+    name = f"`{database}`.`{STAGING_VIEW}`"
+    columns = ", ".join(["upper(symbol) AS symbol", "price_date", *MEASURES])
+    store.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM `{database}`.`{RAW_TABLE}`")
+    return name
+
+
 def publish_snapshot(raw: DataFrame, store: TableStore, history: DataFrame | None = None) -> DataFrame:
     """Snapshot ``raw`` onto ``history`` -- by default the stored history, created
     empty if absent -- and publish the result.

@@ -34,6 +34,17 @@ def replay_price_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.load_batch_files(spark, loads, store, raw=raw)
 
 
+def live_staging_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share the staging view, load the landed files, and return what another session sees."""
+    raw, loads = _inputs(spark, tables_dir)
+    store = TableStore(spark, fresh_work_dir(spark, "shared"))
+    jobs.publish_raw(store, raw)
+    view = jobs.share_staging_view(store)
+    jobs.load_batch_files(spark, loads, store)
+    store.share(jobs.RAW_TABLE)
+    return spark.newSession().table(view)
+
+
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw, loads = _inputs(spark, tables_dir)
     return ld.load_audit(raw, loads)

@@ -219,6 +219,16 @@ class TableStore:
         if not self.exists(name):
             self.publish(self.spark.createDataFrame([], schema), name, note="created")
 
+    def share(self, name: str, database: str = "default") -> None:
+        """Let other sessions read the current version as ``<database>.<name>``.
+
+        This replaces a catalog view over the version's folders, so views built on it show
+        the new version without being published again.  It reaches as far as the catalog
+        does: all sessions of the application, or everyone who uses the same metastore."""
+        columns = ", ".join(f"`{c}`" for c in self.read(name).columns)
+        parts = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in self.parts(name))
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {parts}")
+
     def publish_view(self, df: DataFrame, name: str) -> None:
         """Publish a query as a replaceable view (no data is written)."""
         df.createOrReplaceTempView(name)

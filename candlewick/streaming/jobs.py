@@ -110,9 +110,10 @@ def stream_session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- batch-file loads
 
 def run_price_load_stream(spark: SparkSession, loads: DataFrame, base: DataFrame, store: TableStore,
-                          checkpoint: str):
+                          checkpoint: str, expected_rows: DataFrame | None = None):
     """Start the batch-file upsert stream over ``loads`` rows; ``base`` is the
-    starting raw table.  Returns the running query."""
+    starting raw table.  A file in ``expected_rows`` (batch_file, expected) changes
+    nothing until that many of its rows have landed.  Returns the running query."""
     landing = f"{checkpoint}/landing"
     if not store.exists(jobs.RAW_TABLE):
         jobs.publish_raw(store, base)
@@ -123,6 +124,9 @@ def run_price_load_stream(spark: SparkSession, loads: DataFrame, base: DataFrame
         touched = batch.select("batch_file").distinct()
         typed_touched = ld.type_load_rows(landed.join(touched, "batch_file", "left_semi"))
         verdicts = ld.file_verdicts(ld.type_load_rows(landed))
+        if expected_rows is not None:
+            complete = F.col("expected").isNull() | (F.col("rows") >= F.col("expected"))
+            verdicts = verdicts.join(expected_rows, "batch_file", "left").where(complete).drop("expected")
         for row in verdicts.join(touched, "batch_file", "left_semi").where(~F.col("accepted")).collect():
             log.warning("[LOAD] rejected %s: %s", row.batch_file, row.reason)
         affected = typed_touched.where(F.col("symbol").isNotNull() & F.col("price_date").isNotNull()) \
@@ -168,16 +172,18 @@ def run_vendor_stream(spark: SparkSession, rows: DataFrame, runs: DataFrame, fil
         verdicts = vd.file_verdicts(layouts, landed)
         cleaned = vd.clean_vendor_rows(layouts, landed, verdicts)
         old = store.read_or("run_batches", cleaned.schema)
-        old_touched = old.join(touched_runs, "run_id", "left_semi")
         batches = old.join(touched_runs, "run_id", "left_anti").unionByName(cleaned)
         store.publish(batches, "run_batches", note=f"batch {batch_id}")
         batches = store.read("run_batches")
-        skipped = (verdicts.where(F.col("status") != "ok").select("run_id", "symbol", "status"))
+        skipped = vd.skipped_symbols(counted.join(touched_runs, "run_id", "left_semi"), verdicts)
         for row in skipped.collect():
-            log.warning("[INGEST] run %s: %s %s", row.run_id, row.symbol, row.status)
+            log.warning("[INGEST] run %s lacks %s so far (%s)", row.run_id, row.symbol, row.reason)
         repeated = merge.repeated_key_batches(batches, "run_id")
         accepted = batches.join(repeated.select("run_id"), "run_id", "left_anti").join(order, "run_id")
-        affected = old_touched.select(*KEY).unionByName(cleaned.select(*KEY)).distinct()
+        # Every key that the runs' landed rows name, whether or not their file counts now: a
+        # replay after a crash must also undo files that were spoiled since they were applied.
+        landed_bars = vd.clean_vendor_rows(layouts, landed, verdicts.withColumn("status", F.lit("ok")))
+        affected = landed_bars.where("price_date is not null").select(*KEY).distinct()
         jobs.rebuild_stored_keys(store, base, accepted.select(*BAR_COLUMNS, "_order"), affected)
 
     return (rows.writeStream.option("checkpointLocation", f"{checkpoint}/vendor")

@@ -3,16 +3,20 @@ restart continues without applying anything twice."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from candlewick.operators import loads as ld
 from candlewick.operators import sessions as ses
 from candlewick.operators import vendor as vd
 from candlewick.operators import merge
-from candlewick.schemas import PRICE_LOADS, SESSION_STAMPS, VENDOR_ROWS
+from candlewick.schemas import INGEST_RUNS, PRICE_LOADS, RAW_PRICES, SESSION_STAMPS, VENDOR_FILES, VENDOR_ROWS
 from candlewick.sources.tables import TableStore, read_table
 from candlewick.streaming import jobs as streams
 
@@ -92,3 +96,48 @@ def test_price_load_stream_restart_applies_nothing_twice(spark, data_root, scrat
         streams.run_price_load_stream(spark, loads, raw, store, f"{scratch}/ck").awaitTermination()
     expected = ld.replay_price_loads(raw, read_table(spark, tables, "price_loads"))
     assert rows_of(TableStore(spark, f"{scratch}/raw").read("raw_prices")) == rows_of(expected)
+
+
+def test_a_listed_file_waits_for_all_its_rows(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    raw, landed = read_table(spark, tables, "stored_prices"), read_table(spark, tables, "price_loads")
+    sizes = landed.groupBy("batch_file").count().orderBy("batch_file").collect()
+    held = sizes[0].batch_file
+    expected_rows = spark.createDataFrame([(r.batch_file, r["count"] + (r.batch_file == held)) for r in sizes],
+                                          "batch_file string, expected long")
+    split_table(f"{tables}/price_loads.parquet", f"{scratch}/loads", 2, shuffle_seed=3)
+    loads = streams.table_stream(spark, f"{scratch}/loads", PRICE_LOADS, max_files_per_trigger=1)
+    store = TableStore(spark, f"{scratch}/raw")
+    streams.run_price_load_stream(spark, loads, raw, store, f"{scratch}/ck", expected_rows).awaitTermination()
+    others = landed.where(F.col("batch_file") != held)
+    assert rows_of(store.read("raw_prices")) == rows_of(ld.replay_price_loads(raw, others))
+
+
+def test_a_crash_does_not_keep_bars_of_a_spoiled_file(spark, scratch, monkeypatch):
+    header = ["Date", "Open", "High", "Low", "Close"]
+    at = dt.datetime(2025, 3, 10, 1)
+    runs = spark.createDataFrame([(1, "d", dt.date(2025, 3, 10), 1, "AAA", 3, at)], INGEST_RUNS)
+    files = spark.createDataFrame([(1, 1, "AAA", at, header, None)], VENDOR_FILES)
+    base, store = spark.createDataFrame([], RAW_PRICES), TableStore(spark, f"{scratch}/raw")
+    rebuild = streams.jobs.rebuild_stored_keys
+
+    def land_and_run(row_no, date):
+        row = spark.createDataFrame([(1, row_no, [date, "1", "1", "1", "1"])], VENDOR_ROWS)
+        row.coalesce(1).write.mode("append").parquet(f"{scratch}/rows")
+        start()
+
+    def start():
+        rows = streams.table_stream(spark, f"{scratch}/rows", VENDOR_ROWS)
+        streams.run_vendor_stream(spark, rows, runs, files, base, store, f"{scratch}/ck").awaitTermination()
+
+    def lost(*args):
+        raise RuntimeError("lost")
+
+    land_and_run(0, "2025-03-07")
+    assert store.read("raw_prices").count() == 1
+    monkeypatch.setattr(streams.jobs, "rebuild_stored_keys", lost)
+    with pytest.raises(StreamingQueryException):
+        land_and_run(1, "not-a-date")
+    monkeypatch.setattr(streams.jobs, "rebuild_stored_keys", rebuild)
+    start()
+    assert store.read("raw_prices").count() == 0
