@@ -26,9 +26,10 @@ from candlewick.llm.common import read_table, stored
 MIN_WORDS = 50
 RUN = MIN_WORDS // 2  # words that a minimiser looks at
 REACH = MIN_WORDS - RUN  # words kept on either side of it
+NEIGHBOURS = 4  # documents compared on either side of a suffix in sorted order
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_ORDER = ["key", "right", "left", "doc_id", "place"]
+_ORDER = ["key", "right", "left", "place", "doc_id"]  # documents alternate where one repeats itself
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -62,7 +63,7 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 def minimisers(hashes: np.ndarray) -> np.ndarray:
     """Places of the runs that are smallest in some window; in a stretch of equal runs
-    only the first and the last."""
+    only the last and every ``REACH``-th."""
     width = REACH + 1
     if len(hashes) < width:
         return np.zeros(0, np.int64)
@@ -70,7 +71,9 @@ def minimisers(hashes: np.ndarray) -> np.ndarray:
     edge = np.zeros(width - 1, np.uint64)
     chosen = _slide(np.concatenate((edge, low, edge)), width, np.maximum) == hashes
     same = hashes[1:] == hashes[:-1]
-    chosen[1:-1] &= ~(same[1:] & same[:-1])
+    row = np.arange(len(hashes))
+    since = row - np.maximum.accumulate(np.where(np.append(False, same), 0, row))  # the stretch's first run
+    chosen[1:-1] &= ~(same[1:] & same[:-1] & (since[1:-1] % REACH > 0))
     return np.flatnonzero(chosen)
 
 
@@ -133,7 +136,7 @@ def _shared_words(table: pa.Table, side: str, one: np.ndarray, other: np.ndarray
 
 
 def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans that sorted suffixes share with the nearest one from another document on each side.
+    """Spans that sorted suffixes share with the nearest ``NEIGHBOURS`` of other documents on each side.
 
     The first and last row of the task are passed on too, marked as ``edge``.
     """
@@ -147,9 +150,12 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         opens = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
         group = np.repeat(np.arange(len(opens)), np.diff(np.append(opens, len(ids))))
         row, key = np.arange(len(ids)), table["key"].to_numpy()
-        before, after = opens[group] - 1, np.append(opens, len(ids))[group + 1]
-        one = np.concatenate((row[before >= 0], row[after < len(ids)]))
-        other = np.concatenate((before[before >= 0], after[after < len(ids)]))
+        pairs = []
+        for step in range(NEIGHBOURS):
+            has_before, has_after = group > step, group + step + 1 < len(opens)
+            pairs.append((row[has_before], opens[group[has_before] - step] - 1))
+            pairs.append((row[has_after], opens[group[has_after] + step + 1]))
+        one, other = (np.concatenate(x) for x in zip(*pairs))
         alike = key[one] == key[other]
         one, other = one[alike], other[alike]
         left, right = (_shared_words(table, side, one, other) for side in ("left", "right"))
@@ -160,7 +166,7 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         if first:
             yield from _found(table, np.zeros(1, np.int64), None, None, None, edge=True)
             first = False
-        held = table.slice(max(0, int(opens[-1]) - 1))
+        held = table.slice(int(opens[max(0, len(opens) - 2 * NEIGHBOURS)]))
     if held is not None:
         yield from _found(held, np.array([len(held) - 1]), None, None, None, edge=True)
 

@@ -149,6 +149,12 @@ def test_shared_passages_are_found_whole(spark):
     assert repeated_passages.shared_passages(docs(spark, [])).count() == 0
 
 
+def test_one_word_over_and_over_is_a_shared_passage_too(spark):
+    rows = [(k, f"{passage(400 + k, 30)} {'again ' * 333}{passage(500 + k, 30)}") for k in range(3)]
+    out = repeated_passages.shared_passages(docs(spark, rows)).collect()
+    assert {(r.doc_id, r.start_word, r.end_word) for r in out} == {(k, 30, 363) for k in range(3)}
+
+
 def test_language_model_tells_made_up_languages_apart(spark):
     letters = {"aa": "abcde", "bb": "vwxyz"}
     draw = random.Random(3)
