@@ -3,12 +3,14 @@
 Of all suffixes of the corpus only those that start at minimisers are kept: in every
 window of neighbouring 25-word runs, the run with the smallest hash.  The choice depends
 on the words alone, so two copies of a passage of 50 words keep the same suffix in both.
-Suffixes whose first 25 words occur once are dropped.  The others are sorted over the
-whole cluster, each is compared with its neighbours from other documents, and matches are
-extended to the left and right, word by word, up to the next minimiser's reach.
-
-The sort is by ranges, so a passage that a third of all documents share is spread over
-many tasks; the rows at the edges of the ranges are compared in a small second step.
+Suffixes whose first 25 words occur in one document only are dropped.  The others are
+sorted over the whole cluster, each is compared with all neighbours that start alike, and
+matches are extended to the left and right, word by word, up to the next minimiser's reach.
+
+Comparing all suffixes of a very common run would take the square of their number.  There,
+every 50-word window around the run is hashed instead, and windows are grouped by their
+hash.  A window that two documents share holds the same minimiser in both, so one of the two
+ways finds it, however common its parts are.
 """
 
 from __future__ import annotations
@@ -26,10 +28,9 @@ from candlewick.llm.common import read_table, stored
 MIN_WORDS = 50
 RUN = MIN_WORDS // 2  # words that a minimiser looks at
 REACH = MIN_WORDS - RUN  # words kept on either side of it
-NEIGHBOURS = 4  # documents compared on either side of a suffix in sorted order
+NEIGHBOURS = 4  # suffixes compared on either side in sorted order; runs with more are common
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_ORDER = ["key", "right", "left", "place", "doc_id"]  # documents alternate where one repeats itself
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -38,16 +39,16 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, found), np.uint32, len(found))
 
 
-def run_hashes(words: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every run of ``RUN`` words."""
+def run_hashes(words: np.ndarray, width: int = RUN) -> np.ndarray:
+    """A 64-bit hash of every run of ``width`` words."""
     n = len(words)
-    if n < RUN:
+    if n < width:
         return np.zeros(0, np.uint64)
     powers = np.multiply.accumulate(np.concatenate((np.ones(1, np.uint64), np.full(n - 1, _BASE))))
-    undo = np.multiply.accumulate(np.concatenate((np.ones(1, np.uint64), np.full(n - RUN, _INVERSE))))
+    undo = np.multiply.accumulate(np.concatenate((np.ones(1, np.uint64), np.full(n - width, _INVERSE))))
     mixed = (words.astype(np.uint64) + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((mixed ^ mixed >> np.uint64(29)) * powers, dtype=np.uint64)))
-    hashes = (sums[RUN:] - sums[:-RUN]) * undo
+    hashes = (sums[width:] - sums[:-width]) * undo
     return (hashes ^ hashes >> np.uint64(31)) * np.uint64(0x94D049BB133111EB)
 
 
@@ -97,24 +98,42 @@ def suffixes(docs: DataFrame) -> DataFrame:
 
 def with_surroundings(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Add the words around each kept suffix: three bytes of hash per word, ``REACH`` words
-    to the right of its run and to the left of it, nearest first."""
-    places = kept.groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("kept"))  # bounded by the text
+    to the right of its run and to the left of it, nearest first.
+
+    Suffixes marked as ``common`` are replaced by all windows of ``MIN_WORDS`` words that
+    contain their run: ``key`` is the window's hash, ``place`` its first word, and the
+    surroundings are null.
+    """
+    places = kept.groupBy("doc_id").agg(F.collect_list(F.struct("key", "place", "common")).alias("kept"))  # bounded by the text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = np.arange(REACH)
         for batch in batches:
             for k in range(batch.num_rows):
                 words, kept = word_hashes(batch["text"][k].as_py()), batch["kept"][k].values
-                place = kept.field("place").to_numpy()
+                key, place = kept.field("key").to_numpy(), kept.field("place").to_numpy()
+                common = kept.field("common").to_numpy(zero_copy_only=False)
+                # Where an id is repeated, the places of its other texts come along.
+                runs = np.append(run_hashes(words).view(np.int64), 0)
+                own = np.flatnonzero((place < len(runs) - 1) & (runs[np.minimum(place, len(runs) - 1)] == key))
+                own = own[np.unique(place[own], return_index=True)[1]]
+                key, place, common = key[own], place[own], common[own]
+                windows = run_hashes(words, MIN_WORDS)
+                starts = np.unique(place[common][:, None] - np.arange(REACH + 1))
+                starts = starts[(starts >= 0) & (starts < len(windows))]
+                key, place = key[~common], place[~common]
                 # A last, empty word stands for everything beyond the text.
                 data = np.append(words, 0).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
                 right, left = place[:, None] + RUN + steps, place[:, None] - 1 - steps
-                columns = {"key": kept.field("key"), "doc_id": batch["doc_id"].take(pa.array(np.full(len(place), k))),
-                           "place": pa.array(place)}
+                count = len(place) + len(starts)
+                columns = {"key": pa.array(np.concatenate((key, windows[starts].view(np.int64)))),
+                           "doc_id": batch["doc_id"].take(pa.array(np.full(count, k))),
+                           "place": pa.array(np.concatenate((place, starts)).astype(np.int32))}
                 for name, at in (("right", right), ("left", left)):
                     inside = (at >= 0) & (at < len(words))
-                    columns[name] = _binary(data[np.where(inside, at, len(words))])
-                    columns[f"{name}_words"] = pa.array(inside.sum(axis=1).astype(np.int32))
+                    columns[name] = pa.concat_arrays([_binary(data[np.where(inside, at, len(words))]), pa.nulls(len(starts), pa.binary())])
+                    columns[f"{name}_words"] = pa.concat_arrays([
+                        pa.array(inside.sum(axis=1).astype(np.int32)), pa.nulls(len(starts), pa.int32())])
                 yield pa.RecordBatch.from_pydict(columns)
 
     return docs.join(places, "doc_id").select("doc_id", "text", "kept").mapInArrow(
@@ -136,52 +155,46 @@ def _shared_words(table: pa.Table, side: str, one: np.ndarray, other: np.ndarray
 
 
 def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans that sorted suffixes share with the nearest ``NEIGHBOURS`` of other documents on each side.
+    """Spans that sorted suffixes share with their neighbours of the same key: ``doc_id, start, end, other_id``.
 
-    The first and last row of the task are passed on too, marked as ``edge``.
+    A key has at most ``NEIGHBOURS + 1`` rows, all in one task, so all its pairs are compared.
     """
-    held, first = None, True
+    held = None
     for batch in batches:
         if not batch.num_rows:
             continue
         table = pa.Table.from_batches([batch])
         table = table if held is None else pa.concat_tables([held, table])
-        ids = table["doc_id"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
-        opens = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
-        group = np.repeat(np.arange(len(opens)), np.diff(np.append(opens, len(ids))))
-        row, key = np.arange(len(ids)), table["key"].to_numpy()
-        pairs = []
-        for step in range(NEIGHBOURS):
-            has_before, has_after = group > step, group + step + 1 < len(opens)
-            pairs.append((row[has_before], opens[group[has_before] - step] - 1))
-            pairs.append((row[has_after], opens[group[has_after] + step + 1]))
-        one, other = (np.concatenate(x) for x in zip(*pairs))
-        alike = key[one] == key[other]
-        one, other = one[alike], other[alike]
-        left, right = (_shared_words(table, side, one, other) for side in ("left", "right"))
-        long_enough = left + RUN + right >= MIN_WORDS
-        one, other, left, right = (x[long_enough] for x in (one, other, left, right))
-        place = table["place"].to_numpy()[one]
-        yield from _found(table, one, other, place - left, place + RUN + right, edge=False)
-        if first:
-            yield from _found(table, np.zeros(1, np.int64), None, None, None, edge=True)
-            first = False
-        held = table.slice(int(opens[max(0, len(opens) - 2 * NEIGHBOURS)]))
+        key = table["key"].to_numpy()
+        last = int(np.searchsorted(key, key[-1]))  # the next batch may go on with this key
+        yield from _shared_spans(table.slice(0, last))
+        held = table.slice(last)
     if held is not None:
-        yield from _found(held, np.array([len(held) - 1]), None, None, None, edge=True)
+        yield from _shared_spans(held)
+
+
+def _shared_spans(table: pa.Table) -> list[pa.RecordBatch]:
+    key, place = table["key"].to_numpy(), table["place"].to_numpy()
+    steps = range(1, NEIGHBOURS + 1)
+    alike = [np.flatnonzero(key[step:] == key[:-step]) for step in steps]
+    one, other = np.concatenate(alike), np.concatenate([rows + step for rows, step in zip(alike, steps)])
+    left, right = (_shared_words(table, side, one, other) for side in ("left", "right"))
+    long_enough = left + RUN + right >= MIN_WORDS
+    one, other, left, right = (x[long_enough] for x in (one, other, left, right))
+    one, other, left, right = np.append(one, other), np.append(other, one), np.tile(left, 2), np.tile(right, 2)
+    return pa.table({
+        "doc_id": table["doc_id"].take(pa.array(one)), "start": pa.array((place[one] - left).astype(np.int32)),
+        "end": pa.array((place[one] + RUN + right).astype(np.int32)),
+        "other_id": table["doc_id"].take(pa.array(other))}).combine_chunks().to_batches()
 
 
-def _found(table: pa.Table, one: np.ndarray, other, start, end, edge: bool) -> list[pa.RecordBatch]:
-    rows = table.take(pa.array(one))
-    nothing = lambda kind: pa.nulls(len(one), kind)
-    id_type = table["doc_id"].type
-    columns = {"edge": pa.array([edge] * len(one), pa.bool_()),
-               "start": nothing(pa.int32()) if edge else pa.array(start.astype(np.int32)),
-               "end": nothing(pa.int32()) if edge else pa.array(end.astype(np.int32)),
-               "other_id": nothing(id_type) if edge else table["doc_id"].take(pa.array(other))}
-    for name in table.column_names:
-        columns[name] = rows[name] if edge or name == "doc_id" else nothing(table[name].type)
-    return pa.table(columns).combine_chunks().to_batches()
+def shared_windows(windows: DataFrame) -> DataFrame:
+    """Spans of the windows that several documents hold: ``doc_id, start, end, other_id``."""
+    holders = stored(windows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+                     .where("first_id != last_id"), "shared-windows")
+    return windows.join(holders, "key").select(
+        "doc_id", F.col("place").alias("start"), (F.col("place") + MIN_WORDS).alias("end"),
+        F.when(F.col("doc_id") == F.col("first_id"), F.col("last_id")).otherwise(F.col("first_id")).alias("other_id"))
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
@@ -195,19 +208,18 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text"))
     kept = stored(suffixes(docs), "suffixes")
-    repeated = stored(kept.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-keys")
+    repeated = stored(
+        kept.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+        .where("first_id != last_id").select("key", (F.col("n") > NEIGHBOURS + 1).alias("common")), "repeated-keys")
     # Stored keys before the join, and rows dealt out by document after it, let Spark split
     # a key that is very common.
-    shared = kept.join(repeated, "key", "left_semi").repartition("doc_id")
+    shared = kept.join(repeated, "key").repartition("doc_id")
     around = stored(with_surroundings(docs, shared), "suffix-surroundings")
-    schema = f"edge boolean, start int, end int, other_id {_id_type(docs)}, " + ", ".join(
-        f"{f.name} {f.dataType.simpleString()}" for f in around.schema.fields)
     tasks = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = around.repartitionByRange(tasks, *_ORDER).sortWithinPartitions(*_ORDER)
-    found = stored(ranged.mapInArrow(compare_neighbours, schema), "suffix-matches")
-    edges = found.where("edge").select(*around.columns).coalesce(1).sortWithinPartitions(*_ORDER)  # two rows per task
-    spans = found.unionByName(edges.mapInArrow(compare_neighbours, schema)).where("not edge").select(
-        "doc_id", "start", "end", "other_id")
+    ranged = around.where("right is not null").repartitionByRange(tasks, "key").sortWithinPartitions("key", "right")
+    compared = ranged.mapInArrow(compare_neighbours, f"doc_id {_id_type(docs)}, start int, end int, other_id {_id_type(docs)}")
+    windows = around.where("right is null").select("key", "doc_id", "place")
+    spans = compared.unionByName(shared_windows(windows)).repartition("doc_id")
 
     order = Window.partitionBy("doc_id").orderBy("start", "end")
     reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))

@@ -155,6 +155,30 @@ def test_one_word_over_and_over_is_a_shared_passage_too(spark):
     assert {(r.doc_id, r.start_word, r.end_word) for r in out} == {(k, 30, 363) for k in range(3)}
 
 
+def test_passages_around_a_very_common_line_are_found(spark):
+    line = passage(600, 45)
+    rows = [(k, f"{passage(1000 + k, 20)} {passage(2000 + k // 2, 8)} {line} {passage(3000 + k, 30)}") for k in range(60)]
+    rows += [(k, f"{passage(1000 + k, 20)} {line} {passage(3000 + k, 30)}") for k in range(60, 80)]
+    out = repeated_passages.shared_passages(docs(spark, rows)).collect()
+    assert {(r.doc_id, r.start_word, r.end_word, r.other_id) for r in out} == {(k, 20, 73, k ^ 1) for k in range(60)}
+
+
+def test_shared_passages_equal_a_search_of_all_windows(spark):
+    draw = random.Random(8)
+    pieces = [made_up_words(700 + k, draw.choice((10, 26, 40, 55))) for k in range(12)]
+    texts = {k: [w for _ in range(8) for w in draw.choice(pieces) + made_up_words(draw.random(), draw.choice((0, 0, 3)))]
+             for k in range(40)}
+    windows = lambda words: [tuple(words[k:k + 50]) for k in range(len(words) - 49)]
+    holders = {}
+    for k, words in texts.items():
+        for window in windows(words):
+            holders.setdefault(window, set()).add(k)
+    expected = {(k, start + n) for k, words in texts.items() for start, window in enumerate(windows(words))
+                if len(holders[window]) > 1 for n in range(50)}
+    out = repeated_passages.shared_passages(docs(spark, [(k, " ".join(words)) for k, words in texts.items()])).collect()
+    assert {(r.doc_id, n) for r in out for n in range(r.start_word, r.end_word)} == expected
+
+
 def test_language_model_tells_made_up_languages_apart(spark):
     letters = {"aa": "abcde", "bb": "vwxyz"}
     draw = random.Random(3)
