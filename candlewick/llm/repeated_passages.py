@@ -178,6 +178,9 @@ def _shared_spans(table: pa.Table) -> list[pa.RecordBatch]:
     steps = range(1, NEIGHBOURS + 1)
     alike = [np.flatnonzero(key[step:] == key[:-step]) for step in steps]
     one, other = np.concatenate(alike), np.concatenate([rows + step for rows, step in zip(alike, steps)])
+    ids = table["doc_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    apart = ids[one] != ids[other]  # what a document repeats itself is not shared
+    one, other = one[apart], other[apart]
     left, right = (_shared_words(table, side, one, other) for side in ("left", "right"))
     long_enough = left + RUN + right >= MIN_WORDS
     one, other, left, right = (x[long_enough] for x in (one, other, left, right))

@@ -163,6 +163,15 @@ def test_passages_around_a_very_common_line_are_found(spark):
     assert {(r.doc_id, r.start_word, r.end_word, r.other_id) for r in out} == {(k, 20, 73, k ^ 1) for k in range(60)}
 
 
+def test_what_a_document_repeats_itself_is_not_shared(spark):
+    rows = []
+    for k in range(4000, 4200, 10):
+        line, own = passage(k, 30), passage(k + 1, 30)
+        rows += [(k, f"{own} {line} {passage(k + 2, 20)} {own} {line} {passage(k + 3, 20)}"),
+                 (k + 1, f"{passage(k + 4, 40)} {line} {passage(k + 5, 40)}")]
+    assert repeated_passages.shared_passages(docs(spark, rows)).count() == 0
+
+
 def test_shared_passages_equal_a_search_of_all_windows(spark):
     draw = random.Random(8)
     pieces = [made_up_words(700 + k, draw.choice((10, 26, 40, 55))) for k in range(12)]
