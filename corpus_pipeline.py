@@ -20,9 +20,15 @@ from candlewick.llm.common import read_table, small_batches, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    model = quality.learn(docs, read_table(spark, tables_dir, "labels"))
-    return quality.score(docs, *model).where(F.col("score") >= quality.KEEP_AT).select(*docs.columns)
+    """Drop documents that the quality classifier rejects.
+
+    All documents stay when there is no classifier, because the labels do not cover good
+    and bad documents among ``docs``.
+    """
+    vectors, network = quality.learn(docs, read_table(spark, tables_dir, "labels"))
+    if network is None:
+        return docs
+    return quality.score(docs, vectors, network).where(F.col("score") >= quality.KEEP_AT).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -280,3 +280,14 @@ def test_pipeline_keeps_columns_and_drops_copies(spark, data_root):
         assert (table := stage(spark, table, tables)).columns == before.columns
     assert 0 < table.count() < before.count()
     assert corpus_pipeline.run(spark, tables).count() == table.count()
+
+
+def test_without_labels_no_document_is_dropped_for_its_quality(spark, scratch):
+    import corpus_pipeline
+
+    one_sided = [(1, 1), (3, 1)]
+    for number, labels in enumerate(([], one_sided)):
+        spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{scratch}/{number}/labels.parquet")
+        table = docs(spark, ODD)
+        kept = corpus_pipeline.keep_good_quality(spark, table, f"{scratch}/{number}")
+        assert kept.columns == table.columns and kept.count() == len(ODD)
