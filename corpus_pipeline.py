@@ -4,8 +4,8 @@ Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame.  ``run``
 stage's result as Parquet into the shared checkpoint folder and hands what it reads back to
 the next, so a failed stage can start again from the one before.
 
-All stages but the last return the columns of ``docs``.  They expect ids that name one
-document each.  Documents without an id pass the two stages that compare documents.
+All stages but the last return the columns of ``docs``.  The two stages that compare
+documents tell rows apart by keys of their own, so ids may repeat or be missing.
 """
 
 from __future__ import annotations
@@ -31,18 +31,29 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return quality.score(docs, vectors, network).where(F.col("score") >= quality.KEEP_AT).select(*docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as ``row``, stored with a ``number`` of its own."""
+    return stored(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("number")),
+                  "numbered-rows")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of every group of equal texts."""
+    """Keep one row of every group of equal texts: one with the largest id."""
     small_batches(spark)
-    copies = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    keyed = rows.select(F.struct("row.doc_id", "number").alias("doc_id"), "row.text")  # null ids come first
+    copies = exact_dedup.exact_duplicates(keyed).where("not kept").select("doc_id.number")
+    return rows.join(copies, "number", "left_anti").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
+    """Keep one row of every group of near duplicates: one with the smallest id."""
     small_batches(spark)
-    copies = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    missing = F.col("row.doc_id").isNull().alias("missing")  # null ids come last
+    keyed = rows.select(F.struct(missing, "row.doc_id", "number").alias("doc_id"), "row.text")
+    copies = simhash.near_duplicates(keyed).where("doc_id.number != component_id.number").select("doc_id.number")
+    return rows.join(copies, "number", "left_anti").select("row.*")
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

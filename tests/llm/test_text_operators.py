@@ -291,3 +291,15 @@ def test_without_labels_no_document_is_dropped_for_its_quality(spark, scratch):
         table = docs(spark, ODD)
         kept = corpus_pipeline.keep_good_quality(spark, table, f"{scratch}/{number}")
         assert kept.columns == table.columns and kept.count() == len(ODD)
+
+
+def test_copies_are_dropped_by_row_where_ids_repeat_or_are_missing(spark):
+    import corpus_pipeline
+
+    a, b, c, d = (passage(900 + k, 200) for k in range(4))
+    rows = [(1, a), (2, a), (2, b), (1, c), (3, c), (3, c), (None, d), (None, d), (None, a)]
+    for stage, expected in ((corpus_pipeline.drop_exact_copies, [(2, a), (2, b), (3, c), (None, d)]),
+                            (corpus_pipeline.drop_near_copies, [(1, a), (2, b), (1, c), (None, d)])):
+        out = stage(spark, docs(spark, rows), "")
+        assert out.columns == ["doc_id", "text", "score", "row"]
+        assert sorted(((r.doc_id, r.text) for r in out.collect()), key=str) == sorted(expected, key=str)
