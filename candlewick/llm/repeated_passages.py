@@ -203,8 +203,11 @@ def shared_windows(windows: DataFrame) -> DataFrame:
 def shared_passages(docs: DataFrame) -> DataFrame:
     """Passages of at least ``MIN_WORDS`` words that occur in another document too.
 
-    Returns ``doc_id, start_word, end_word, n_words, other_id``: one row per stretch of a
-    document that is covered by such passages, and a document that shares a part of it.
+    Returns ``doc_id, start_word, end_word, n_words, other_id, cuts``: one row per stretch of
+    a document that is covered by such passages, and a document that shares a part of it.
+    ``cuts`` lists the spans to remove, ``start_word, end_word, keep_id``: those that a
+    document with a smaller id holds too.  So the first holder keeps a passage, and when all
+    cuts are made, every removed word still stands in a document with a smaller id.
     Words are separated by white space and must match exactly.  Null, empty and short
     texts share nothing.  Rows with a null ``doc_id`` are ignored, and repeats within one
     document do not count.
@@ -225,13 +228,23 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     spans = compared.unionByName(shared_windows(windows)).repartition("doc_id")
 
     order = Window.partitionBy("doc_id").orderBy("start", "end")
-    reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(F.col("start") > F.coalesce(reach, F.lit(-1)), 1).otherwise(0)
-    return (spans.groupBy("doc_id", "start", "end").agg(F.min("other_id").alias("other_id")).withColumn("opens", opens)
-            .withColumn("stretch", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    before, so_far = (order.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    copied = F.col("keep_id").isNotNull()
+    opens = F.col("start") > F.coalesce(F.max("end").over(before), F.lit(-1))
+    cut_opens = copied & ((F.col("start") > F.coalesce(F.max(F.when(copied, F.col("end"))).over(before), F.lit(-1)))
+                          | ~F.col("keep_id").eqNullSafe(F.lag("keep_id").over(order)))
+    return (spans.groupBy("doc_id", "start", "end").agg(F.min("other_id").alias("other_id"))
+            .withColumn("keep_id", F.when(F.col("other_id") < F.col("doc_id"), F.col("other_id")))
+            .withColumn("opens", opens.cast("int")).withColumn("cut_opens", cut_opens.cast("int"))
+            .withColumn("stretch", F.sum("opens").over(so_far)).withColumn("cut", F.sum("cut_opens").over(so_far))
+            .groupBy("doc_id", "stretch", "cut")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("other_id").alias("other_id"),
+                 F.min(F.when(copied, F.col("start"))).alias("start_word"), F.max(F.when(copied, F.col("end"))).alias("end_word"),
+                 F.min("keep_id").alias("keep_id"))
             .groupBy("doc_id", "stretch")
-            .agg(F.min("start").alias("start_word"), F.max("end").alias("end_word"), F.min("other_id").alias("other_id"))
-            .select("doc_id", "start_word", "end_word", (F.col("end_word") - F.col("start_word")).alias("n_words"), "other_id"))
+            .agg(F.min("start").alias("start_word"), F.max("end").alias("end_word"), F.min("other_id").alias("other_id"),
+                 F.sort_array(F.collect_list(F.when(copied, F.struct("start_word", "end_word", "keep_id")))).alias("cuts"))
+            .select("doc_id", "start_word", "end_word", (F.col("end_word") - F.col("start_word")).alias("n_words"), "other_id", "cuts"))
 
 
 def _id_type(df: DataFrame) -> str:

@@ -163,6 +163,17 @@ def test_passages_around_a_very_common_line_are_found(spark):
     assert {(r.doc_id, r.start_word, r.end_word, r.other_id) for r in out} == {(k, 20, 73, k ^ 1) for k in range(60)}
 
 
+def test_one_document_keeps_each_shared_passage(spark):
+    first, second = passage(820, 60), passage(821, 70)
+    rows = [(1, f"{first} {passage(822, 30)}"), (2, f"{first} {second}"), (3, f"{second} {passage(823, 9)} {first}")]
+    rows += [(k, f"{passage(830 + k, 10)} {second}") for k in range(4, 12)]
+    cuts = {k: [] for k, _ in rows}
+    for r in repeated_passages.shared_passages(docs(spark, rows)).collect():
+        cuts[r.doc_id] += [tuple(c) for c in r.cuts]
+    assert {k: sorted(c) for k, c in cuts.items()} == {
+        1: [], 2: [(0, 60, 1)], 3: [(0, 70, 2), (79, 139, 1)]} | {k: [(10, 80, 2)] for k in range(4, 12)}
+
+
 def test_what_a_document_repeats_itself_is_not_shared(spark):
     rows = []
     for k in range(4000, 4200, 10):
