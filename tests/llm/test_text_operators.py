@@ -177,7 +177,7 @@ def test_one_document_keeps_each_shared_passage(spark):
 def test_what_a_document_repeats_itself_is_not_shared(spark):
     rows = []
     for k in range(4000, 4200, 10):
-        line, own = passage(k, 30), passage(k + 1, 30)
+        line, own = passage(k, 45), passage(k + 1, 30)
         rows += [(k, f"{own} {line} {passage(k + 2, 20)} {own} {line} {passage(k + 3, 20)}"),
                  (k + 1, f"{passage(k + 4, 40)} {line} {passage(k + 5, 40)}")]
     assert repeated_passages.shared_passages(docs(spark, rows)).count() == 0
