@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.indicators import momentum_pct, trend_flag
+from candlewick.functions.indicators import means_of_parts, momentum_pct, split_close, trend_flag
 from candlewick.schemas import MART_COLUMNS, MEAN, MEASURES, MOMENTUM, PRICE
 
 SMA_SIZES = (5, 20, 50)
@@ -51,38 +51,28 @@ def _symbol_window():
     return Window.partitionBy("symbol").orderBy(*feature_order())
 
 
-def _mean_of_last(n: int, w) -> Column:
-    """Mean of the non-NULL closes among the row and the ``n - 1`` rows before it,
-    from running sums: (S_i - S_{i-n}) / (C_i - C_{i-n}).  The difference of two
-    exact decimal sums is exact; it is divided at 18 fractional digits and then
-    rounded half up to 12.  A frame holds at most ``n`` closes, so the exact
-    quotient's fraction beyond the 12th digit is a multiple of 1/n and the two
-    roundings agree with a single half-up rounding (as ``avg`` does)."""
-    s_before = F.coalesce(F.lag("_s", n).over(w), F.lit(0).cast(_RUNNING_SUM))
-    c_before = F.coalesce(F.lag("_c", n).over(w), F.lit(0))
-    total = (F.col("_s") - s_before).cast(_FRAME_SUM)
-    count = F.col("_c") - c_before
-    mean = F.round(total / count.cast("decimal(20,0)"), 12)
-    return F.when(count > 0, mean).cast(MEAN)
-
-
-# Running sums are held as decimal(30,8) so that subtracting two of them keeps all
-# 8 fractional digits (two decimal(38,8) operands would lose one); a frame sum of
-# at most 50 closes fits decimal(28,8), which divides to 18 fractional digits.
-_RUNNING_SUM = "decimal(30,8)"
-_FRAME_SUM = "decimal(28,8)"
-
-
 def _feature_columns(sizes=SMA_SIZES, lag=MOMENTUM_LAG):
     """Two steps over one window specification (one exchange and one sort):
-    running sum and count of the closes plus the lagged close, then the frame
-    means from lags of the running values.  Each step is linear in the rows,
-    unlike sliding ``avg`` frames that re-add every frame row for every row."""
+    running sums and count of the closes plus the lagged close, then the frame
+    means from lags of the running values: (S_i - S_{i-n}) / (C_i - C_{i-n}).
+    Each step is linear in the rows, unlike sliding ``avg`` frames that re-add
+    every frame row for every row.  Closes are summed in two parts, so a junk
+    close of any size neither fails the query nor spoils frames without it."""
     w = _symbol_window()
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first = [F.sum("close").over(running).cast(_RUNNING_SUM).alias("_s"), F.count("close").over(running).alias("_c"),
-             F.lag("close", lag).over(w).alias("_p")]
-    second = ([_mean_of_last(n, w).alias(f"sma_{n}") for n in sizes]
+    high, low = split_close(F.col("close"))
+    sums = F.struct(F.coalesce(F.sum(high).over(running), F.lit(0)).alias("high"),
+                    F.coalesce(F.sum(low).over(running), F.lit(0)).alias("low"), F.count("close").over(running).alias("count"))
+    first = [sums.alias("_sums"), F.lag("close", lag).over(w).alias("_p")]
+
+    def in_frame(n: int) -> Column:
+        """The running values without what stood before the last ``n`` rows."""
+        before = F.lag("_sums", n).over(w)
+        left = {part: F.col("_sums")[part] - F.coalesce(before[part], F.lit(0)) for part in ("high", "low", "count")}
+        return F.struct(left["high"].alias("high"), left["low"].cast("decimal(20,8)").alias("low"), left["count"].alias("count"))
+
+    means = means_of_parts([in_frame(n) for n in sizes], MEAN)
+    second = ([mean.alias(f"sma_{n}") for n, mean in zip(sizes, means)]
               + [momentum_pct(F.col("close"), F.col("_p")).cast(MOMENTUM).alias(f"momentum_{lag}d_pct")])
     return first, second
 
@@ -91,7 +81,8 @@ def price_features(raw: DataFrame, keep_order_columns: bool = False) -> DataFram
     """Per staged symbol and row: 5-, 20- and 50-row trailing means of the close
     (NULL closes take a slot but not a share of the mean) and the 5-row momentum
     in percent.  Means are decimal(38,12), momentum decimal(38,13), both rounded
-    half up.  One output row per raw row."""
+    half up.  A mean or momentum that does not fit its type is NULL (means from
+    10^26, which closes below that never reach).  One output row per raw row."""
     first, second = _feature_columns()
     staged = _feature_input(raw).select("*", *first)
     extra = ["_raw_symbol", "_ingested_at"] if keep_order_columns else []

@@ -17,6 +17,9 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
+# Recording the source line of every column expression takes longer than planning them.
+# Spark reads this setting when a session starts only.
+START_CONF = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 
 def build_session(app_name: str = "candlewick", master: str | None = None,
@@ -31,7 +34,7 @@ def build_session(app_name: str = "candlewick", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in JOB_CONF.items():
+    for key, value in (JOB_CONF | START_CONF).items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

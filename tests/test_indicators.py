@@ -170,3 +170,28 @@ def test_momentum_of_very_large_closes(spark):
     with decimal.localcontext(prec=80, rounding=decimal.ROUND_HALF_UP):
         exact = [None if D(p) == 0 else ((D(c) - D(p)) * 100 / D(p)).quantize(D("1e-13")) for c, p in pairs]
     assert got == exact
+
+
+def test_huge_closes_give_exact_results_and_never_fail(spark):
+    draw = random.Random(4)
+    sizes = {"USUAL": 5, "LARGE": 20, "HUGE": 25, "BOTH": 25}
+
+    def close(symbol):
+        value = decimal.Decimal(draw.randrange(10 ** (8 + draw.randrange(sizes[symbol] + 1)))) / 10**8
+        return draw.choice([None, decimal.Decimal(0), value, value, value, -value if symbol == "BOTH" else value])
+
+    rows = [(s, n, None if (c := close(s)) is None else f"{c:f}", None) for s in sizes for n in range(1, 130)]
+    rows += [("EXACT", n, c, None) for n, c in enumerate(["1" + "0" * 20, "1" + "0" * 22, "1" + "0" * 25, "0.00000001", "3"] * 3, 1)]
+    with decimal.localcontext(prec=100):
+        expected = python_features(rows)
+    columns = ["symbol", "price_date", "close", "sma_5", "sma_20", "sma_50", "momentum_5d_pct"]
+    got = [tuple(r[c] for c in columns) for r in ind.price_features(bars(spark, rows)).collect()]
+    assert sorted(got, key=lambda r: r[:2]) == sorted(expected, key=lambda r: r[:2])
+
+
+def test_a_close_beyond_the_means_leaves_later_frames_exact(spark):
+    junk = [("AAA", n, "9" * 29 if n == 2 else "1.5", None) for n in range(1, 61)]
+    features = {r.price_date: r for r in ind.price_features(bars(spark, junk)).collect()}
+    assert features[day(6)].sma_5 is None and features[day(6)].sma_50 is None
+    assert features[day(7)].sma_5 == D("1.5") and features[day(52)].sma_50 == D("1.5")
+    assert features[day(7)].momentum_5d_pct == D("-100")
