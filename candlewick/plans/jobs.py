@@ -8,7 +8,6 @@ tables readable and a restart simply runs again.
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from candlewick.schemas import BAR_COLUMNS, CHECK_VERDICT, HISTORY_COLUMNS, KEY,
 from candlewick.session import ensure_checkpoint_dir
 from candlewick.sources.batch_csv import write_run_batches
 from candlewick.sources.csv_files import read_csv_folder
-from candlewick.sources.tables import TableStore, stage_batch
+from candlewick.sources.tables import WHOLE, TableStore, stage_batch
 
 log = logging.getLogger("candlewick.jobs")
 
@@ -52,50 +51,39 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- raw table by period
 
-PERIOD = "_period"
+def year_of(date: Column) -> Column:
+    """Calendar year of a bar as text (``none`` for a missing date), the part it is stored in.
+    A daily load with a one-year lookback touches at most two years; finer parts only
+    add folders and listing work."""
+    return F.coalesce(F.substring(date.cast("string"), 1, 4), F.lit("none"))
 
 
-def _period() -> Column:
-    """Calendar year of the bar as text (``none`` for a missing date).  A daily load
-    with a one-year lookback touches at most two years, so the stored raw table is
-    kept as one part per year; finer parts only add folders and listing work."""
-    return F.coalesce(F.substring(F.col("price_date").cast("string"), 1, 4), F.lit("none"))
-
-
-def _period_parts(store: TableStore) -> dict[str, str] | None:
-    """Stored raw table parts by period, or None when it is not kept by period."""
-    parts = {}
-    for path in store.parts(RAW_TABLE):
-        leaf = path.rstrip("/").rsplit("/", 1)[-1]
-        if not leaf.startswith(f"{PERIOD}="):
-            return None
-        parts[leaf.split("=", 1)[1]] = path
-    return parts
+def _years(rows: DataFrame) -> list[str]:
+    return [r[0] for r in rows.select(year_of(F.col("price_date"))).distinct().collect()]
 
 
 def publish_raw(store: TableStore, raw: DataFrame) -> DataFrame:
-    """Publish a whole raw table, stored as one part per year of price_date."""
-    store.publish_partitioned(raw.select(*BAR_COLUMNS).withColumn(PERIOD, _period()), RAW_TABLE, PERIOD)
+    """Publish a whole raw table, one part per year of price_date."""
+    store.publish_parts(raw.select(*BAR_COLUMNS), RAW_TABLE, year_of(F.col("price_date")))
     return store.read(RAW_TABLE)
 
 
+def _raw_of_years(store: TableStore, years: list[str]) -> DataFrame:
+    """Stored raw rows of some years.  A table not yet kept by year is written anew first."""
+    if WHOLE in store.parts(RAW_TABLE):
+        publish_raw(store, store.read(RAW_TABLE))
+    return store.read(RAW_TABLE, years)
+
+
 def upsert_stored_raw(store: TableStore, batches: DataFrame) -> DataFrame:
     """Apply ordered batches (``_order``) to the stored raw table.  Only the years
-    that hold a batch key are read, upserted and written again; every other year's
-    part is kept as it is, so a daily load costs its lookback window, not the whole
-    table.  A table not yet kept by year is rewritten once in that layout."""
+    that hold a batch key are read, upserted and written again, so a daily load costs
+    its lookback window, not the whole table."""
     latest = checkpointed(merge.latest_per_key(batches))
-    periods = [r[0] for r in latest.select(_period().alias("p")).distinct().collect()]
-    parts = _period_parts(store)
-    if parts is None:
-        return publish_raw(store, merge.upsert(store.read(RAW_TABLE), latest))
-    spark = batches.sparkSession
-    touched = [parts[p] for p in periods if p in parts]
-    target = (spark.read.schema(RAW_PRICES).parquet(*touched) if touched
-              else spark.createDataFrame([], RAW_PRICES))
-    keep = [path for p, path in parts.items() if p not in periods]
-    updated = merge.upsert(target, latest).withColumn(PERIOD, _period())
-    store.publish_partitioned(updated, RAW_TABLE, PERIOD, keep=keep)
+    years = _years(latest)
+    if years:
+        updated = merge.upsert(_raw_of_years(store, years), latest).select(*BAR_COLUMNS)
+        store.publish_parts(updated, RAW_TABLE, year_of(F.col("price_date")), replace=years)
     return store.read(RAW_TABLE)
 
 
@@ -104,21 +92,12 @@ def rebuild_stored_keys(store: TableStore, base: DataFrame, contributions: DataF
     """Replace the stored raw rows of the ``affected`` keys by ``base``'s rows for
     them upserted with the latest ``contributions`` (ordered by ``_order``).  Only
     the years holding affected keys are read and rewritten."""
-    spark = base.sparkSession
-    periods = [r[0] for r in affected.select(_period().alias("p")).distinct().collect()]
-    parts = _period_parts(store)
-    if parts is None:
-        current, keep = store.read(RAW_TABLE), []
-        periods = None
-    else:
-        touched = [parts[p] for p in periods if p in parts]
-        current = (spark.read.schema(RAW_PRICES).parquet(*touched) if touched
-                   else spark.createDataFrame([], RAW_PRICES))
-        keep = [path for p, path in parts.items() if p not in periods]
-    rebuilt = merge.apply_batches(base.join(affected, KEY, "left_semi"),
-                                  contributions.join(affected, KEY, "left_semi"))
-    result = current.join(affected, KEY, "left_anti").select(*BAR_COLUMNS).unionByName(rebuilt)
-    store.publish_partitioned(result.withColumn(PERIOD, _period()), RAW_TABLE, PERIOD, keep=keep)
+    years = _years(affected)
+    if years:
+        rebuilt = merge.apply_batches(base.join(affected, KEY, "left_semi"),
+                                      contributions.join(affected, KEY, "left_semi"))
+        others = _raw_of_years(store, years).join(affected, KEY, "left_anti").select(*BAR_COLUMNS)
+        store.publish_parts(others.unionByName(rebuilt), RAW_TABLE, year_of(F.col("price_date")), replace=years)
     return store.read(RAW_TABLE)
 
 
@@ -130,7 +109,7 @@ def refresh_analytics(spark: SparkSession, raw: DataFrame, history: DataFrame |
     run the six not-NULL tests on what was published, and replace the history
     with a snapshot of ``raw`` only if every test passed.  A failed test leaves
     the history as it was (the mart stays replaced).  Returns the test rows."""
-    store.publish_view(ind.staged_prices(raw), STAGING_VIEW)
+    ind.staged_prices(raw).createOrReplaceTempView(STAGING_VIEW)
     store.publish(ind.price_features(raw), FEATURES_TABLE)
     features = store.read(FEATURES_TABLE)
     store.publish(ind.with_trend_flag(features), MART_TABLE)
@@ -149,65 +128,55 @@ def refresh_analytics(spark: SparkSession, raw: DataFrame, history: DataFrame |
     return spark.createDataFrame(rows, CHECK_VERDICT)
 
 
-def share_staging_view(store: TableStore, database: str = "default") -> str:
+def share_staging_view(store: TableStore) -> str:
     """Publish the staging view over the stored raw table for other sessions, and return its
-    name.  It holds no rows; ``store.share`` after a load brings it up to date."""
-    store.share(RAW_TABLE, database)
-    name = f"`{database}`.`{STAGING_VIEW}`"
+    name.  It holds no rows and shows every later load by itself."""
+    name = store.qualified(STAGING_VIEW)
     columns = ", ".join(["upper(symbol) AS symbol", "price_date", *MEASURES])
-    store.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM `{database}`.`{RAW_TABLE}`")
+    store.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {store.qualified(RAW_TABLE)}")
     return name
 
 
+def _history_part() -> Column:
+    """Open versions are stored by the year of their bar, closed ones by the month of closing."""
+    closed = F.concat(F.lit("closed-"), F.substring(F.col("valid_to").cast("string"), 1, 7))
+    return F.coalesce(closed, F.concat(F.lit("open-"), year_of(F.col("price_date"))))
+
+
 def publish_snapshot(raw: DataFrame, store: TableStore, history: DataFrame | None = None) -> DataFrame:
     """Snapshot ``raw`` onto ``history`` -- by default the stored history, created
     empty if absent -- and publish the result.
 
-    The stored history is kept as part folders: closed versions, which never
-    change again, and one part holding the open versions.  A snapshot reads only
-    the open part, writes the versions it closes as one new closed part and
-    rewrites the open part; one commit makes both visible.  Its cost follows the
-    number of keys and the day's changes, not the length of the history."""
-    spark = raw.sparkSession
-    keep: list[str] = []
-    settled = None
-    if history is None and store.exists(HISTORY_TABLE):
-        parts = store.parts(HISTORY_TABLE)
-        labelled = {p: os.path.basename(p.rstrip("/")).split("-")[0] for p in parts}
-        if all(label in ("open", "closed") for label in labelled.values()):
-            keep = [p for p, label in labelled.items() if label == "closed"]
-            open_paths = [p for p, label in labelled.items() if label == "open"]
-            current_open = (spark.read.schema(PRICE_HISTORY).parquet(*open_paths) if open_paths
-                            else spark.createDataFrame([], PRICE_HISTORY))
-        else:
-            history = store.read(HISTORY_TABLE)
-    elif history is None:
-        history = spark.createDataFrame([], PRICE_HISTORY)
-    if history is not None:
-        settled = history.where(F.col("valid_to").isNotNull()).select(*HISTORY_COLUMNS)
-        current_open = history.where(F.col("valid_to").isNull()).select(*HISTORY_COLUMNS)
-    changes = checkpointed(hist.snapshot_changes(current_open, raw))
+    A stored history is read and written in parts: the open versions of the years that
+    ``raw`` changes, and the versions closed in the month that it closes more in.  So a
+    snapshot's cost follows the day's changes, not the length of the history."""
+    stored = history is None and store.exists(HISTORY_TABLE)
+    if stored:
+        current = store.read(HISTORY_TABLE, [f"open-{year}" for year in _years(raw)])
+    else:
+        history = raw.sparkSession.createDataFrame([], PRICE_HISTORY) if history is None else history
+        current = history.where("valid_to IS NULL")
+    current = current.select(*HISTORY_COLUMNS)
+    changes = checkpointed(hist.snapshot_changes(current, raw))
     closings = (changes.where(F.col("change_type") == "update")
                 .select(*KEY, F.col("_t").alias("_close_at")).distinct())
-    newly_closed = current_open.join(closings, KEY).select(
+    replace = None
+    if stored:
+        years = _years(changes)
+        if not years:
+            return store.read(HISTORY_TABLE)
+        months = [r[0] for r in closings.select(F.substring(F.col("_close_at").cast("string"), 1, 7)).distinct().collect()]
+        replace = [f"open-{year}" for year in years] + [f"closed-{month}" for month in months]
+        current = current.where(year_of(F.col("price_date")).isin(years))
+        settled = store.read(HISTORY_TABLE, [part for part in replace if part.startswith("closed-")])
+    else:
+        settled = history.where("valid_to IS NOT NULL")
+    newly_closed = current.join(closings, KEY).select(
         *[F.col("_close_at").alias(c) if c == "valid_to" else F.col(c) for c in HISTORY_COLUMNS])
-    still_open = current_open.join(closings, KEY, "left_anti").select(*HISTORY_COLUMNS)
-    closed_part = newly_closed if settled is None else settled.unionByName(newly_closed)
-    store.publish_parts(HISTORY_TABLE, keep=keep, new=[
-        ("closed", closed_part), ("open", still_open.unionByName(hist.new_versions(changes)))])
-    return store.read(HISTORY_TABLE)
-
-
-def compact_history(store: TableStore) -> DataFrame:
-    """Merge the stored history's closed parts (one is added per snapshot) into a
-    single part; the open part is kept as it is.  Readers see the same rows before
-    and after, and one commit swaps the parts."""
-    parts = store.parts(HISTORY_TABLE)
-    closed = [p for p in parts if os.path.basename(p.rstrip("/")).startswith("closed-")]
-    others = [p for p in parts if p not in closed]
-    if len(closed) > 1:
-        merged = store.spark.read.schema(PRICE_HISTORY).parquet(*closed).select(*HISTORY_COLUMNS)
-        store.publish_parts(HISTORY_TABLE, keep=others, new=[("closed", merged)], note="compacted")
+    still_open = current.join(closings, KEY, "left_anti").select(*HISTORY_COLUMNS)
+    result = (settled.select(*HISTORY_COLUMNS).unionByName(newly_closed).unionByName(still_open)
+              .unionByName(hist.new_versions(changes)))
+    store.publish_parts(result, HISTORY_TABLE, _history_part(), replace=replace)
     return store.read(HISTORY_TABLE)
 
 

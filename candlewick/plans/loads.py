@@ -41,7 +41,6 @@ def live_staging_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.publish_raw(store, raw)
     view = jobs.share_staging_view(store)
     jobs.load_batch_files(spark, loads, store)
-    store.share(jobs.RAW_TABLE)
     return spark.newSession().table(view)
 
 

@@ -1,38 +1,29 @@
 """Reading input tables and publishing output tables.
 
-Parquet has no transactions, and overwriting a path that a plan still reads
-deletes its input.  ``TableStore`` therefore writes every new state of a table to
-a fresh version folder and only then appends a one-row commit record; readers
-take the newest committed version.  A failed write leaves no commit record, so
-the previous state stays readable, and nothing is ever overwritten in place.
-
-A commit may also list several immutable part folders that together form the
-table (``publish_parts``): a new state can keep earlier parts and add new ones,
-so a table whose old rows never change is not rewritten in full.
+Outputs are tables of Spark's catalog.  Parquet has no transactions, and overwriting a table
+that a plan still reads deletes its input.  ``TableStore`` therefore writes every new state
+with ``saveAsTable`` under a name of its own and then lets a view of the table's name show it.
+Other sessions read the view, see the old state until the switch, and a failed write leaves
+the view as it was.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import json
 import os
+import re
 import uuid
+import zlib
+from collections.abc import Collection
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.schemas import TABLES
 
-_COMMIT = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("committed_at", T.StringType()),
-    T.StructField("note", T.StringType()),
-    T.StructField("schema", T.StringType()),
-    T.StructField("parts", T.StringType()),
-])
+PART = "_part"
+WHOLE, EMPTY = "", "-"  # names of the only part of a table without parts, or without rows
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,194 +35,82 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
-    text = str(err)
-    return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
-
-
 class TableStore:
-    """Named, versioned Parquet tables below one root folder (a schema).
+    """The tables of one database, each read by name through a view.
+
+    A large table can be kept in parts, such as years, so that a load writes only the parts
+    it changes.  The view then joins the latest write of every part, and remembers in a
+    property which write that is.  One job at a time is assumed to write a table.
 
-    One process is assumed to write a table at a time (as a scheduled job does).
-    The store remembers the commits it has read or written, so only the first
-    access to a table lists its commit records; each record carries the table's
-    schema, so reading a version needs no schema inference pass.
+    Names last as long as the catalog does: with a shared metastore for every application,
+    else for all sessions of this one.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root.rstrip("/"))
-        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self.root = files.makeQualified(path).toString()  # names the file system that data goes to
-        self._heads: dict[str, dict | None] = {}
-
-    def _local_dir(self) -> str | None:
-        """The store's folder when it is on the local file system, else None."""
-        return self.root[len("file:"):] if self.root.startswith("file:") else None
-
-    def _commits(self, name: str) -> DataFrame | None:
-        local = self._local_dir()
-        if local is not None:
-            folder = os.path.join(local, name, "_commits")
-            if not os.path.isdir(folder):
-                return None
-            records = []
-            for entry in sorted(os.listdir(folder)):
-                path = os.path.join(folder, entry)
-                if entry.endswith(".json") and os.path.isfile(path):
-                    with open(path) as handle:
-                        records.append(json.load(handle))
-            if not records:
-                return None
-            return self.spark.createDataFrame([tuple(r.get(f) for f in _COMMIT.fieldNames()) for r in records], _COMMIT)
-        try:
-            return (self.spark.read.schema(_COMMIT).option("recursiveFileLookup", "true")
-                    .json(f"{self.root}/{name}/_commits"))
-        except AnalysisException as err:
-            if _is_missing_path(err):
-                return None
-            raise
-
-    def head(self, name: str) -> dict | None:
-        """The newest commit record of a table, or None when it has none."""
-        if name not in self._heads:
-            commits = self._commits(name)
-            rows = [] if commits is None else commits.orderBy(F.desc("seq")).limit(1).collect()
-            self._heads[name] = rows[0].asDict() if rows else None
-        return self._heads[name]
+        folder = os.path.basename(root.rstrip("/"))
+        self.database = database or re.sub(r"\W", "_", f"{folder}_{zlib.crc32(root.encode()):x}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{root}'")
 
-    def exists(self, name: str) -> bool:
-        return self.head(name) is not None
-
-    def parts(self, name: str) -> list[str]:
-        """Folders that make up the current version of a table."""
-        head = self.head(name)
-        if head is None:
-            return []
-        return json.loads(head["parts"]) if head.get("parts") else [head["path"]]
-
-    def _load(self, head: dict) -> DataFrame:
-        schema = T.StructType.fromJson(json.loads(head["schema"])) if head.get("schema") else None
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        paths = json.loads(head["parts"]) if head.get("parts") else [head["path"]]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return reader.parquet(*paths)
-
-    def read(self, name: str) -> DataFrame:
-        head = self.head(name)
-        if head is None:
-            raise LookupError(f"table {name!r} has no committed version under {self.root}")
-        return self._load(head)
+    def qualified(self, name: str) -> str:
+        return f"`{self.database}`.`{name}`"
 
-    def read_or(self, name: str, schema: T.StructType) -> DataFrame:
-        head = self.head(name)
-        if head is None:
-            return self.spark.createDataFrame([], schema)
-        return self._load(head)
-
-    def publish(self, df: DataFrame, name: str, note: str | None = None,
-                partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the next version of ``name`` and commit it.  Returns the
-        version's path.  Readers see the old version until the commit lands."""
-        head = self.head(name)
-        seq = 0 if head is None else head["seq"] + 1
-        path = f"{self.root}/{name}/v{seq:08d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        schema = df.schema
-        if partition_by:
-            data = [f for f in schema.fields if f.name not in partition_by]
-            parts = [schema[c] for c in partition_by]
-            schema = T.StructType(data + parts)
-        self._commit(name, seq, [path], schema, note)
-        return path
-
-    def publish_parts(self, name: str, keep: list[str], new: list[tuple[str, DataFrame]],
-                      note: str | None = None) -> list[str]:
-        """Commit a new version made of the existing part folders ``keep`` plus one
-        new folder per ``(label, DataFrame)`` in ``new``; all new folders are written
-        before the single commit record that makes them visible together.  All
-        parts must share one schema.  Returns the new version's part folders."""
-        head = self.head(name)
-        seq = 0 if head is None else head["seq"] + 1
-        written = []
-        for label, df in new:
-            path = f"{self.root}/{name}/{label}-{seq:08d}-{uuid.uuid4().hex[:8]}"
-            df.write.mode("errorifexists").parquet(path)
-            written.append(path)
-        schema = new[0][1].schema if new else self._load(head).schema
-        self._commit(name, seq, list(keep) + written, schema, note)
-        return list(keep) + written
-
-    def publish_partitioned(self, df: DataFrame, name: str, partition_col: str,
-                            keep: list[str] | None = None, note: str | None = None) -> list[str]:
-        """Write ``df`` partitioned by ``partition_col`` into a new folder and commit a
-        version made of ``keep`` plus one part per partition folder written (found
-        from the written files, so ``df`` is computed once).  The partition column
-        is not stored in the data files, so it must be derivable from the others."""
-        head = self.head(name)
-        seq = 0 if head is None else head["seq"] + 1
-        path = f"{self.root}/{name}/p{seq:08d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
-        marker = f"/{partition_col}="
-        schema = T.StructType([f for f in df.schema.fields if f.name != partition_col])
-        folders = set()
-        for file in self.spark.read.schema(schema).parquet(path).inputFiles():
-            if marker in file:
-                start = file.index(marker) + 1
-                folders.add(file[start:file.index("/", start)])
-        written = [f"{path}/{folder}" for folder in sorted(folders)]
-        parts = list(keep or []) + written
-        self._commit(name, seq, parts, schema, note)
-        return parts
-
-    def _commit(self, name: str, seq: int, paths: list[str], schema: T.StructType, note: str | None) -> None:
-        stamp = _dt.datetime.now(_dt.timezone.utc).isoformat()
-        record = (seq, paths[0] if paths else "", stamp, note, schema.json(), json.dumps(paths))
-        self._write_commit(name, seq, record)
-        self._heads[name] = dict(zip(_COMMIT.fieldNames(), record))
-        self._load(self._heads[name]).createOrReplaceTempView(name)
-
-    def _write_commit(self, name: str, seq: int, record: tuple) -> None:
-        """Append the one-row commit record.  On a local file system it is written
-        as one small file (to a temporary name, then renamed, so readers never see
-        half a record); elsewhere Spark writes it as a one-row JSON folder."""
-        local = self._local_dir()
-        if local is not None:
-            folder = os.path.join(local, name, "_commits")
-            os.makedirs(folder, exist_ok=True)
-            target = os.path.join(folder, f"{seq:08d}.json")
-            if os.path.exists(target):
-                raise FileExistsError(target)
-            partial = os.path.join(folder, f".{seq:08d}.json.partial")
-            with open(partial, "w") as handle:
-                json.dump(dict(zip(_COMMIT.fieldNames(), record)), handle)
-            os.rename(partial, target)
-            return
-        self.spark.createDataFrame([record], _COMMIT).coalesce(1).write.mode("errorifexists") \
-            .json(f"{self.root}/{name}/_commits/{seq:08d}")
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(name))
 
-    def ensure(self, name: str, schema: T.StructType) -> None:
-        """Create the table, empty and with ``schema``, if it has no version yet."""
+    def parts(self, name: str) -> dict[str, str]:
+        """The written table that holds each part of ``name``; ``WHOLE`` for one without parts."""
         if not self.exists(name):
-            self.publish(self.spark.createDataFrame([], schema), name, note="created")
+            return {}
+        return json.loads(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)} ('parts')").first()["value"])
 
-    def share(self, name: str, database: str = "default") -> None:
-        """Let other sessions read the current version as ``<database>.<name>``.
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows of a table, or of some of its parts only."""
+        if parts is None:
+            return self.spark.table(self.qualified(name))
+        held = {part: table for part, table in self.parts(name).items() if part in parts}
+        return self.spark.sql(self._query(held, self.read(name).columns)) if held else self.read(name).limit(0)
 
-        This replaces a catalog view over the version's folders, so views built on it show
-        the new version without being published again.  It reaches as far as the catalog
-        does: all sessions of the application, or everyone who uses the same metastore."""
-        columns = ", ".join(f"`{c}`" for c in self.read(name).columns)
-        parts = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in self.parts(name))
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {parts}")
+    def read_or(self, name: str, schema: T.StructType) -> DataFrame:
+        return self.read(name) if self.exists(name) else self.spark.createDataFrame([], schema)
+
+    def publish(self, df: DataFrame, name: str) -> None:
+        """Replace ``name`` by ``df``."""
+        self._show(name, {WHOLE: self._write(df, name)}, df.columns)
+
+    def publish_parts(self, df: DataFrame, name: str, part: Column, replace: Collection[str] | None = None) -> None:
+        """Replace the parts ``replace`` of ``name``, by default all, by the rows of ``df``.
+
+        ``part`` names the part of each row.  The files of all other parts stay as they are.
+        """
+        table = self._write(df.withColumn(PART, part), name, PART)
+        written = {row[0]: table for row in self.spark.table(self.qualified(table)).select(PART).distinct().collect()}
+        parts = {} if replace is None else self.parts(name)
+        if WHOLE in parts:
+            raise ValueError(f"{name} is not kept in parts")
+        kept = {p: t for p, t in parts.items() if p not in [*replace, EMPTY]} if parts else {}
+        self._show(name, kept | written or {EMPTY: table}, df.columns)
+
+    def _write(self, df: DataFrame, name: str, *partition_by: str) -> str:
+        table = f"{name}_{uuid.uuid4().hex[:12]}"
+        df.write.partitionBy(*partition_by).format("parquet").saveAsTable(self.qualified(table))
+        return table
+
+    def _query(self, parts: dict[str, str], columns: list[str]) -> str:
+        names, queries = ", ".join(f"`{c}`" for c in columns), []
+        for table in dict.fromkeys(parts.values()):
+            held = ", ".join(f"'{part}'" for part, at in parts.items() if at == table)
+            queries.append(f"SELECT {names} FROM {self.qualified(table)}" + (f" WHERE {PART} IN ({held})" if WHOLE not in parts else ""))
+        return " UNION ALL ".join(queries)
+
+    def _show(self, name: str, parts: dict[str, str], columns: list[str]) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ('parts' = '{json.dumps(parts)}') "
+                       f"AS {self._query(parts, columns)}")
 
-    def publish_view(self, df: DataFrame, name: str) -> None:
-        """Publish a query as a replaceable view (no data is written)."""
-        df.createOrReplaceTempView(name)
+    def ensure(self, name: str, schema: T.StructType) -> None:
+        """Create the table, empty and with ``schema``, if it does not exist yet."""
+        if not self.exists(name):
+            self.publish(self.spark.createDataFrame([], schema), name)
 
 
 def stage_batch(df: DataFrame, target: T.StructType, view_name: str) -> DataFrame:

@@ -90,7 +90,7 @@ def run_session_stream(spark: SparkSession, stamps: DataFrame, channels: DataFra
         updated = changed.join(winners, "sessionId").select(*ses.SUMMARY_COLUMNS)
         current = store.read(table)
         kept = current.join(changed.select("sessionId"), "sessionId", "left_anti").select(*ses.SUMMARY_COLUMNS)
-        store.publish(kept.unionByName(updated), table, note=f"batch {batch_id}")
+        store.publish(kept.unionByName(updated), table)
 
     return (per_session.writeStream.outputMode("update")
             .option("checkpointLocation", f"{checkpoint}/sessions")
@@ -173,7 +173,7 @@ def run_vendor_stream(spark: SparkSession, rows: DataFrame, runs: DataFrame, fil
         cleaned = vd.clean_vendor_rows(layouts, landed, verdicts)
         old = store.read_or("run_batches", cleaned.schema)
         batches = old.join(touched_runs, "run_id", "left_anti").unionByName(cleaned)
-        store.publish(batches, "run_batches", note=f"batch {batch_id}")
+        store.publish(batches, "run_batches")
         batches = store.read("run_batches")
         skipped = vd.skipped_symbols(counted.join(touched_runs, "run_id", "left_semi"), verdicts)
         for row in skipped.collect():

@@ -80,29 +80,41 @@ def test_ingest_rerun_gives_the_same_table(spark, data_root, scratch):
     assert first == second
 
 
-def test_snapshots_keep_closed_versions_in_parts(spark, scratch):
-    t = [dt.datetime(2025, 1, 2, h) for h in range(4)]
+def test_a_snapshot_writes_only_the_years_and_months_it_changes(spark, scratch):
     store = TableStore(spark, scratch)
+    old, new = dt.date(2024, 5, 1), dt.date(2025, 1, 1)
+    t = [dt.datetime(2025, 1, 2), dt.datetime(2025, 1, 3), dt.datetime(2025, 2, 1), dt.datetime(2025, 2, 2)]
 
     def raw(close, stamp):
-        return spark.createDataFrame([("A", dt.date(2025, 1, 1), None, None, None, D(close), None, None, stamp),
-                                      ("B", dt.date(2025, 1, 1), None, None, None, D("9"), None, None, t[0])],
-                                     RAW_PRICES)
-
-    for i, close in enumerate(["1", "2", "3"]):
-        jobs.publish_snapshot(raw(close, t[i + 1]), store)
-    parts = store.parts(jobs.HISTORY_TABLE)
-    assert sum("/open-" in p for p in parts) == 1 and sum("/closed-" in p for p in parts) == 3
-    got = sorted((r.symbol, r.close, r.valid_from, r.valid_to) for r in store.read(jobs.HISTORY_TABLE).collect())
-    assert got == [("A", D("1"), t[1], t[2]), ("A", D("2"), t[2], t[3]), ("A", D("3"), t[3], None),
-                   ("B", D("9"), t[0], None)]
-    before = sorted(tuple(r) for r in store.read(jobs.HISTORY_TABLE).collect())
-    compacted = jobs.compact_history(store)
-    assert sorted(tuple(r) for r in compacted.collect()) == before
-    assert sum("/closed-" in p for p in store.parts(jobs.HISTORY_TABLE)) == 1
-    again = jobs.publish_snapshot(raw("3", t[3]), store)
-    assert sorted((r.symbol, r.close, r.valid_to) for r in again.collect()) == [
-        ("A", D("1"), t[2]), ("A", D("2"), t[3]), ("A", D("3"), None), ("B", D("9"), None)]
+        return spark.createDataFrame([("A", new, None, None, None, D(close), None, None, stamp),
+                                      ("B", old, None, None, None, D("9"), None, None, t[0])], RAW_PRICES)
+
+    seen = []
+    for close, stamp in zip("1234", t):
+        jobs.publish_snapshot(raw(close, stamp), store)
+        seen.append(store.parts(jobs.HISTORY_TABLE))
+    assert set(seen[-1]) == {"open-2024", "open-2025", "closed-2025-01", "closed-2025-02"}
+    assert len({parts["open-2024"] for parts in seen}) == 1  # nothing changed in that year
+    assert len({parts["open-2025"] for parts in seen}) == 4
+    assert seen[-1]["closed-2025-01"] == seen[1]["closed-2025-01"]
+    expected = [("A", D("1"), t[0], t[1]), ("A", D("2"), t[1], t[2]), ("A", D("3"), t[2], t[3]), ("A", D("4"), t[3], None),
+                ("B", D("9"), t[0], None)]
+    again = jobs.publish_snapshot(raw("4", t[3]), store)
+    assert sorted((r.symbol, r.close, r.valid_from, r.valid_to) for r in again.collect()) == expected
+    assert store.parts(jobs.HISTORY_TABLE) == seen[-1]
+
+
+def test_other_sessions_read_each_new_state_by_name(spark, scratch):
+    store = TableStore(spark, scratch, database="warehouse_of_the_test")
+    store.publish_parts(spark.range(4), "numbers", (F.col("id") % 2).cast("string"))
+    elsewhere = spark.newSession()
+    assert elsewhere.table("warehouse_of_the_test.numbers").count() == 4
+    store.publish_parts(spark.range(10, 13), "numbers", F.lit("1"), replace=["1"])
+    assert sorted(r.id for r in elsewhere.table("warehouse_of_the_test.numbers").collect()) == [0, 2, 10, 11, 12]
+    assert sorted(r.id for r in store.read("numbers", ["0", "5"]).collect()) == [0, 2]
+    assert store.read("numbers", ["5"]).count() == 0
+    store.publish_parts(spark.range(0), "numbers", F.lit("1"), replace=["0", "1"])
+    assert elsewhere.table("warehouse_of_the_test.numbers").count() == 0
 
 
 def test_a_load_rewrites_only_the_years_it_touches(spark, scratch):
@@ -112,12 +124,12 @@ def test_a_load_rewrites_only_the_years_it_touches(spark, scratch):
     raw = spark.createDataFrame([("A", old, None, None, None, D("1"), None, None, stamp),
                                  ("A", new, None, None, None, D("2"), None, None, stamp)], RAW_PRICES)
     jobs.publish_raw(store, raw)
-    before = {p.rsplit("=", 1)[1]: p for p in store.parts(jobs.RAW_TABLE)}
+    before = store.parts(jobs.RAW_TABLE)
     batch = spark.createDataFrame([("A", new, None, None, None, D("3"), None, None, stamp),
                                    ("B", new, None, None, None, D("4"), None, None, stamp)], RAW_PRICES) \
         .withColumn("_order", F.lit(0))
     result = jobs.upsert_stored_raw(store, batch)
-    after = {p.rsplit("=", 1)[1]: p for p in store.parts(jobs.RAW_TABLE)}
+    after = store.parts(jobs.RAW_TABLE)
     assert after["2024"] == before["2024"] and after["2025"] != before["2025"]
     assert sorted((r.symbol, r.price_date, r.close) for r in result.collect()) == [
         ("A", old, D("1")), ("A", new, D("3")), ("B", new, D("4"))]
