@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark import TaskContext
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -37,6 +37,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 BLOCK_BYTES = 8 << 20
 SEND_BYTES = 2 << 20
+KNOWN_WORDS = 1_000_000  # words that a task remembers the ids of; beyond that it starts anew
 # A space that another white-space character follows: there, matches can reach across it.
 _RUN = re.compile(r" (?!\S)")
 
@@ -82,6 +83,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     token ids as little-endian unsigned 32-bit integers (``numpy.frombuffer(ids, "<u4")``).
     A null or empty text has no tokens.  Every input row gives one output row, repeated
     and null ids included; an empty table gives an empty result.
+
+    ``docs`` is read twice and must give the same rows in the same order, as stored tables do.
+    Otherwise words are missing where the texts arrive, which raises a ``KeyError``.
     """
     spark = docs.sparkSession
     held = spark.sparkContext.broadcast(ranks)  # fixed by the tokenizer: some 50,000 short entries
@@ -89,9 +93,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     shares = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
-        task = TaskContext.get().partitionId()
-        for table, number in text_batches(batches, BLOCK_BYTES):
-            yield (task << 32) + number, table
+        # Words and texts are sent by different tasks, which must name a block alike: by what it holds.
+        for table, _ in text_batches(batches, BLOCK_BYTES):
+            digest = xxhash.xxh64()
+            for text in table["text"]:
+                digest.update(text.as_buffer())
+                digest.update(b"\0")
+            yield digest.intdigest() - (1 << 63), table
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = splitter(pattern)
@@ -122,6 +130,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
             out = []
             for data in batch["data"].to_pylist():
                 words = unpack(data)["word"].to_pylist()
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
                 for word in words:
                     if word not in known:
                         known[word] = to_ids(word)
@@ -141,7 +151,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     id_arrow = to_arrow_type(id_type)
 
     def reassemble(parts: pa.Table) -> pa.Table:
-        split, to_ids = splitter(pattern), _word_encoder(held.value, pattern)
+        split = splitter(pattern)
         ids_of: dict[str, bytes] = {}
         kinds, packed = parts["kind"].to_pylist(), parts["data"]
         for kind, data in zip(kinds, packed):
@@ -150,8 +160,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
                 ids_of.update(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
 
         def joined(text: str) -> bytes:
-            # A block that was cut differently when a lost task ran again lacks words.
-            return b"".join([ids_of[w] if w in ids_of else ids_of.setdefault(w, to_ids(w)) for w in split(text)])
+            return b"".join([ids_of[word] for word in split(text)])
 
         of_piece, doc_ids, out = _PieceIds(joined), [], []
         for kind, data in zip(kinds, packed):
@@ -168,7 +177,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
         return pa.table({"doc_id": ids, "n_tokens": pa.array([len(x) // 4 for x in out], pa.int64()),
                          "ids": pa.array(out, pa.binary())})
 
-    words = (texts.mapInArrow(distinct_words, "share int, block long, data binary").repartition(shares, "share")
+    words = (texts.mapInArrow(distinct_words, "share int, block long, data binary").repartitionById(shares, F.col("share"))
              .mapInArrow(encode_words, "block long, kind int, data binary"))
     sent = texts.mapInArrow(send_texts, "block long, kind int, data binary")
     return words.unionByName(sent).groupBy("block").applyInArrow(

@@ -175,23 +175,23 @@ def learn(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> tup
                           np.array([r.weight for r in rows]))
 
 
-def score(docs: DataFrame, vectors: np.ndarray, network: Network | None) -> DataFrame:
-    """``docs`` with a column ``score``: the probability that a document is of good quality.
+def score(docs: DataFrame, vectors: np.ndarray, network: Network | None, column: str = "score") -> DataFrame:
+    """``docs`` with a column ``column``: the probability that a document is of good quality.
 
     An earlier column of that name is replaced.  Null, empty and blank texts are scored like
     any other, as texts without words.  Without a network every score is 0.5.
     """
     held = docs.sparkSession.sparkContext.broadcast((vectors, network))
-    docs = docs.drop("score")
+    docs = docs.drop(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, net = held.value
         for table, _ in text_batches(batches, BATCH_BYTES):
             rows = pooled(table["text"].to_pylist(), words)
             scores = net.probability(rows) if net else np.full(len(rows), 0.5)
-            yield from table.append_column("score", pa.array(scores)).to_batches()
+            yield from table.append_column(column, pa.array(scores)).to_batches()
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(column, T.DoubleType())]))
 
 
 def quality_report(spark: SparkSession, tables_dir: str, keep_at: float = KEEP_AT) -> DataFrame:

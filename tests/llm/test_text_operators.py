@@ -47,6 +47,23 @@ def test_encoding_equals_the_tiktoken_library_and_decodes_back(spark):
     assert byte_bpe.encode(docs(spark, []), ranks).count() == 0
 
 
+def test_texts_are_encoded_with_the_words_that_other_tasks_sent(spark, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(byte_bpe, "KNOWN_WORDS", 50)
+    ranks = byte_bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rows = [(k, passage(k % 50, 40) + "\n\n  end ") for k in range(200)]
+    table = docs(spark, rows).repartition(7, "doc_id")
+    got = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in byte_bpe.encode(table, ranks).collect()}
+    assert got == {i: library.encode_ordinary(t) for i, t in rows}
+
+
+def test_the_quality_score_can_take_another_name(spark):
+    table, no_labels = docs(spark, [(1, "a text")]), spark.createDataFrame([], "doc_id long, quality int")
+    scored = quality.score(table, *quality.learn(table, no_labels), "verdict").first()
+    assert (scored.score, scored.verdict) == (7, 0.5)
+
+
 def test_exact_duplicates_fold_only_ascii_case_and_keep_the_largest_id(spark):
     rows = ODD + [(20 + k, f"text {k % 7}") for k in range(40)]
     fold = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
