@@ -28,7 +28,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     vectors, network = quality.learn(docs, read_table(spark, tables_dir, "labels"))
     if network is None:
         return docs
-    return quality.score(docs, vectors, network).where(F.col("score") >= quality.KEEP_AT).select(*docs.columns)
+    own = max(docs.columns, key=len) + "_quality"  # longer than any name that the table uses
+    return quality.score(docs, vectors, network, own).where(F.col(own) >= quality.KEEP_AT).select(*docs.columns)
 
 
 def numbered(docs: DataFrame) -> DataFrame:
