@@ -89,6 +89,15 @@ def price_features(raw: DataFrame, keep_order_columns: bool = False) -> DataFram
     return staged.select("symbol", "price_date", "close", *second, *extra)
 
 
+def last_rows(raw: DataFrame, count: int = max(SMA_SIZES) - 1) -> DataFrame:
+    """Each staged symbol's last ``count`` raw rows in feature order: all that the longest
+    frame of the next row can reach."""
+    latest_first = [F.col("price_date").desc(), F.col("symbol").desc(), F.col("close").cast(PRICE).desc_nulls_last(),
+                    F.col("ingested_at").desc_nulls_last()]
+    rank = F.row_number().over(Window.partitionBy(F.upper("symbol")).orderBy(*latest_first))
+    return raw.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
+
+
 def with_trend_flag(features: DataFrame) -> DataFrame:
     return features.withColumn("bull_signal_cross", trend_flag(F.col("sma_5"), F.col("sma_20")))
 

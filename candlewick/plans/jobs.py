@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,7 @@ from candlewick.operators import merge
 from candlewick.operators import quality as q
 from candlewick.operators import sessions as ses
 from candlewick.operators import vendor as vd
-from candlewick.schemas import BAR_COLUMNS, CHECK_VERDICT, HISTORY_COLUMNS, KEY, MEASURES, PRICE_HISTORY, RAW_PRICES
+from candlewick.schemas import BAR_COLUMNS, CHECK_VERDICT, HISTORY_COLUMNS, KEY, MART_COLUMNS, MEASURES, PRICE_HISTORY, RAW_PRICES
 from candlewick.session import ensure_checkpoint_dir
 from candlewick.sources.batch_csv import write_run_batches
 from candlewick.sources.csv_files import read_csv_folder
@@ -33,6 +33,7 @@ RAW_TABLE = "raw_prices"
 HISTORY_TABLE = "price_history"
 FEATURES_TABLE = "price_features"
 MART_TABLE = "price_mart"
+CARRY_TABLE = "price_mart_carry"
 STAGING_VIEW = "staged_prices"
 SUMMARY_TABLE = "session_summary"
 CONFLICTS_TABLE = "session_channel_conflicts"
@@ -112,7 +113,7 @@ def refresh_analytics(spark: SparkSession, raw: DataFrame, history: DataFrame |
     ind.staged_prices(raw).createOrReplaceTempView(STAGING_VIEW)
     store.publish(ind.price_features(raw), FEATURES_TABLE)
     features = store.read(FEATURES_TABLE)
-    store.publish(ind.with_trend_flag(features), MART_TABLE)
+    publish_mart(ind.with_trend_flag(features), raw, store)
     checks = q.null_checks({
         "staged_prices": spark.table(STAGING_VIEW),
         "price_features": features,
@@ -180,29 +181,42 @@ def publish_snapshot(raw: DataFrame, store: TableStore, history: DataFrame | Non
     return store.read(HISTORY_TABLE)
 
 
-def incremental_mart_refresh(prior_mart: DataFrame, prior_raw: DataFrame, new_rows: DataFrame,
-                             store: TableStore, context_rows: int = 50) -> DataFrame:
-    """Bring a mart built on ``prior_raw`` up to date with ``new_rows`` (all dated on
-    or after the cutoff, i.e. after every prior row).
-
-    Only symbols that receive new rows are recomputed, and for them only the last
-    ``context_rows - 1`` prior rows are re-read as window context -- the longest
-    frame reaches that far back and the momentum lag is shorter -- so the refresh
-    reads the recent tail, not the full history.  Rows before the new data keep
-    their values; the result equals a full rebuild row for row.  Assumes the new
-    rows sort after every prior row of their symbol.
-    """
-    touched = new_rows.select(F.upper("symbol").alias("_sym")).distinct()
-    ranked = prior_raw.withColumn("_sym", F.upper("symbol")).join(touched, "_sym", "left_semi")
-    order_desc = [F.col("price_date").desc(), F.col("symbol").desc(),
-                  F.col("close").desc_nulls_last(), F.col("ingested_at").desc_nulls_last()]
-    tail = (ranked.withColumn("_rn", F.row_number().over(Window.partitionBy("_sym").orderBy(*order_desc)))
-            .where(F.col("_rn") < context_rows).drop("_rn", "_sym"))
-    recomputed = ind.price_mart_unsorted(tail.select(*BAR_COLUMNS).unionByName(new_rows.select(*BAR_COLUMNS)))
-    context_keys = new_rows.select(F.upper("symbol").alias("symbol"), "price_date").distinct()
-    fresh = recomputed.join(context_keys, ["symbol", "price_date"], "left_semi")
-    refreshed = prior_mart.unionByName(fresh)
-    store.publish(refreshed, MART_TABLE)
+def publish_mart(mart: DataFrame, raw: DataFrame, store: TableStore) -> None:
+    """Publish a whole mart by year, and beside it the rows of ``raw`` that later refreshes go on from."""
+    store.publish_parts(mart, MART_TABLE, year_of(F.col("price_date")))
+    store.publish(ind.last_rows(raw.select(*BAR_COLUMNS)), CARRY_TABLE)
+
+
+def incremental_mart_refresh(new_rows: DataFrame, store: TableStore, raw: DataFrame | None = None) -> DataFrame:
+    """Bring the stored mart up to date with ``new_rows`` of the raw table.
+
+    For a symbol whose new rows follow its old ones, the few rows carried over from the last
+    refresh are all the context that its windows need.  A symbol with a restated bar, or one
+    on the last stored day, is computed again from ``raw``, which must hold the new rows
+    already (by default the stored raw table), and replaced from that bar on.  Only years with
+    such rows are written.  The result equals a full rebuild row for row."""
+    carried = store.read(CARRY_TABLE)
+    symbol = F.upper("symbol").alias("_symbol")
+    last = carried.groupBy(symbol).agg(F.max("price_date").alias("_last"))
+    starts = checkpointed(new_rows.groupBy(symbol).agg(F.min("price_date").alias("_from")).join(last, "_symbol", "left")
+                          .select("_symbol", "_from", F.coalesce(F.col("_from") <= F.col("_last"), F.lit(False)).alias("_restated")))
+
+    def of(rows: DataFrame, symbols: DataFrame, how: str = "left_semi") -> DataFrame:
+        return rows.select(*BAR_COLUMNS, symbol).join(symbols, "_symbol", how).select(*BAR_COLUMNS)
+
+    followed = starts.where("not _restated")
+    context = of(carried, followed).unionByName(of(new_rows, followed))
+    if not starts.where("_restated").isEmpty():
+        context = context.unionByName(of(store.read(RAW_TABLE) if raw is None else raw, starts.where("_restated")))
+    context = checkpointed(context)
+    fresh = checkpointed(ind.price_mart_unsorted(context).join(starts, F.col("symbol") == F.col("_symbol"))
+                         .where("price_date >= _from").select(*MART_COLUMNS))
+    years = _years(fresh)
+    if years:
+        kept = (store.read(MART_TABLE, years).join(starts, F.col("symbol") == F.col("_symbol"), "left")
+                .where("_from IS NULL OR price_date < _from").select(*MART_COLUMNS))
+        store.publish_parts(kept.unionByName(fresh), MART_TABLE, year_of(F.col("price_date")), replace=years)
+        store.publish(of(carried, starts, "left_anti").unionByName(ind.last_rows(context)), CARRY_TABLE)
     return store.read(MART_TABLE).orderBy("price_date", "symbol")
 
 

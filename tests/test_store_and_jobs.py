@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators import history as hist
+from candlewick.operators import indicators as ind
 from candlewick.operators import loads as ld
 from candlewick.operators import quality as q
 from candlewick.plans import jobs
@@ -156,3 +158,34 @@ def test_a_backfill_resumes_after_the_last_file(spark, data_root, scratch, monke
         jobs.history_from_loads(spark, raw, versions, loads, TableStore(spark, f"{scratch}/split"))
     resumed = jobs.history_from_loads(spark, raw, versions, loads, TableStore(spark, f"{scratch}/split"))
     assert sorted(repr(tuple(r)) for r in resumed.collect()) == expected
+
+
+def test_a_mart_refresh_equals_a_rebuild_and_leaves_other_years(spark, scratch):
+    store = TableStore(spark, scratch)
+    draw = random.Random(2)
+
+    def bars(symbol, days, start=dt.date(2023, 12, 1)):
+        return [(symbol, start + dt.timedelta(n), None, None, None, D(str(draw.randrange(1, 99))), None, None, None) for n in days]
+
+    def rows_of(df):
+        return sorted(repr(tuple(r)) for r in df.collect())
+
+    rows = bars("AAA", range(0, 500)) + bars("aaa", range(480, 500)) + bars("BBB", range(0, 450))
+    prior = spark.createDataFrame(rows, RAW_PRICES)
+    jobs.publish_mart(ind.price_mart_unsorted(prior), prior, store)
+    first = store.parts(jobs.MART_TABLE)
+
+    new = bars("AAA", range(500, 503)) + bars("CCC", range(500, 502))
+    rows += new
+    refreshed = jobs.incremental_mart_refresh(spark.createDataFrame(new, RAW_PRICES), store)
+    assert rows_of(refreshed) == rows_of(ind.price_mart_unsorted(spark.createDataFrame(rows, RAW_PRICES)))
+    second = store.parts(jobs.MART_TABLE)
+    assert {year for year in first if first[year] != second[year]} == {"2025"}
+
+    restated = bars("BBB", [400]) + bars("AAA", [503])  # day 400 lies in 2025
+    rows = [r for r in rows if r[:2] != restated[0][:2]] + restated
+    raw = spark.createDataFrame(rows, RAW_PRICES)
+    refreshed = jobs.incremental_mart_refresh(spark.createDataFrame(restated, RAW_PRICES), store, raw=raw)
+    assert rows_of(refreshed) == rows_of(ind.price_mart_unsorted(raw))
+    assert rows_of(store.read(jobs.CARRY_TABLE)) == rows_of(ind.last_rows(raw))
+    assert store.parts(jobs.MART_TABLE)["2023"] == first["2023"]
