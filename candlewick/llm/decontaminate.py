@@ -118,7 +118,7 @@ def merge_spans(spans: np.ndarray) -> np.ndarray:
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
-                  portion_chars: int = PORTION_CHARS) -> DataFrame:
+                  portion_chars: int = PORTION_CHARS, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Where benchmark passages occur in ``docs``, one row per document.
 
     Columns: ``row, text, n_words, spans, items``.  ``row`` holds all other columns of
@@ -126,7 +126,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     the whole item, if it is shorter); ``items`` lists the ids of the items found, as text.
 
     Null and empty texts have no words and no spans, and items without words match
-    nothing.  Items with a null id are ignored.  Repeated documents are judged one by one,
+    nothing.  A task indexes ``shard_bytes`` of text at a time; smaller shards take less
+    memory and more lookups.  Items with a null id are ignored.  Repeated documents are judged one by one,
     repeated items count once.
     """
     spark = docs.sparkSession
@@ -139,13 +140,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     for portion in range(portions):
         mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(portions)) == portion)
         held = spark.sparkContext.broadcast(Phrases([tuple(r) for r in mine.collect()], window))  # about portion_chars
-        found = found.mapInArrow(_search_task(held), found.schema)
+        found = found.mapInArrow(_search_task(held, shard_bytes), found.schema)
     return found
 
 
-def _search_task(held):
+def _search_task(held, shard_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in text_batches(batches, SHARD_BYTES):
+        for table, _ in text_batches(batches, shard_bytes):
             texts = [words(t) for t in table["text"].to_pylist()]
             spans, items = [], []
             before = zip(table["spans"].to_pylist(), table["items"].to_pylist())
