@@ -59,7 +59,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut benchmark passages out of the texts; documents made of nothing else go."""
-    found = decontaminate.find_passages(docs, read_table(spark, tables_dir, "benchmark"))
+    # Small shards: idle Python workers of earlier stages still hold memory.
+    found = decontaminate.find_passages(docs, read_table(spark, tables_dir, "benchmark"), shard_bytes=2 << 20)
     covered = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s[1] - s[0])
     clean = decontaminate.cut_passages(found.where((covered == 0) | (covered < F.col("n_words"))))
     if "n_chars" in docs.columns:
