@@ -9,8 +9,8 @@ gives the same tables.
 * ``run_session_stream``: event stamps stream in (any order, late ones
   included).  A streaming de-duplication on (sessionId, ts) feeds a streaming
   aggregate per session in update mode; each micro-batch merges the sessions it
-  changed, joined to the static channel winners, into the summary table.  No
-  watermark is set, because no event may be dropped for lateness.
+  changed, joined to the static channel winners, into the summary table, and writes
+  only the months in which those sessions started.  No watermark is set, because no event may be dropped for lateness.
 * ``run_price_load_stream``: landed batch-file rows stream in.  Rows are logged to
   a landing table; files touched by the micro-batch are re-judged over all their
   landed rows; the keys of those files are rebuilt from the starting table and
@@ -36,6 +36,7 @@ from candlewick.operators import merge
 from candlewick.operators import sessions as ses
 from candlewick.operators import vendor as vd
 from candlewick.plans import jobs
+from candlewick.plans.session_updates import replace_sessions
 from candlewick.schemas import (
     BAR_COLUMNS,
     KEY,
@@ -87,10 +88,8 @@ def run_session_stream(spark: SparkSession, stamps: DataFrame, channels: DataFra
                                              F.count(F.lit(1)).alias("event_count")))
 
     def merge_batch(changed: DataFrame, batch_id: int) -> None:
-        updated = changed.join(winners, "sessionId").select(*ses.SUMMARY_COLUMNS)
-        current = store.read(table)
-        kept = current.join(changed.select("sessionId"), "sessionId", "left_anti").select(*ses.SUMMARY_COLUMNS)
-        store.publish(kept.unionByName(updated), table)
+        changed = jobs.checkpointed(changed)  # read more than once below, while the state must advance once
+        replace_sessions(store, table, changed.select("sessionId"), changed.join(winners, "sessionId"))
 
     return (per_session.writeStream.outputMode("update")
             .option("checkpointLocation", f"{checkpoint}/sessions")
