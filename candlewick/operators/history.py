@@ -279,3 +279,29 @@ def snapshot_sequence(history: DataFrame, raw: DataFrame, batches: DataFrame,
         *BAR_COLUMNS, F.col("_t").alias("updated_at"), F.col("_t").alias("valid_from"),
         F.col("_next").alias("valid_to"), scd_id("symbol", "price_date", "_t").alias("scd_id"))
     return closed.unionByName(reopened).unionByName(first_versions).unionByName(later_versions)
+
+
+def merge_restamped_versions(history: DataFrame) -> DataFrame:
+    """The history with consecutive versions joined where no price or volume changed.
+
+    A daily re-fetch gives every bar a new version, mostly with the old values.  A version
+    goes on from the one before it if it starts when that one ends and all measures are
+    equal.  Each unbroken chain becomes its last version, valid from the start of its first.
+    Versions that were never valid (no start, or an end not after it) pass unchanged, and exact
+    copies count once.  One exchange by key serves the de-duplication and all windows."""
+    versions = history.select(*HISTORY_COLUMNS).repartition(*KEY).distinct()
+    never_valid = F.col("valid_from").isNull() | F.coalesce(F.col("valid_to") <= F.col("valid_from"), F.lit(False))
+    order = [F.col("valid_from"), F.col("valid_to").asc_nulls_last(), "scd_id", "updated_at", "ingested_at", *MEASURES]
+    by_key = Window.partitionBy(*KEY, "_never").orderBy(*order)
+    same = [F.col(c).eqNullSafe(F.lag(c).over(by_key)) for c in MEASURES]
+    goes_on = F.col("valid_from") == F.lag("valid_to").over(by_key)
+    for equal in same:
+        goes_on = goes_on & equal
+    linked = (versions.withColumn("_never", never_valid)
+              .withColumn("_goes_on", ~F.col("_never") & F.coalesce(goes_on, F.lit(False))))
+    chain_start = F.last(F.when(~F.col("_goes_on"), F.col("valid_from")), ignorenulls=True).over(
+        by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ends = ~F.coalesce(F.lead("_goes_on").over(by_key), F.lit(False))
+    return (linked.withColumn("_start", chain_start).withColumn("_ends", ends).where("_ends")
+            .withColumn("valid_from", F.when(~F.col("_never"), F.col("_start")).otherwise(F.col("valid_from")))
+            .select(*HISTORY_COLUMNS))

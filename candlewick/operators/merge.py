@@ -70,3 +70,12 @@ def key_effects(target: DataFrame, batches: DataFrame, batch_col: str, order_col
     return tagged.groupBy(batch_col).agg(
         F.count_if(inserted).alias("inserted"),
         F.count_if(~inserted).alias("updated"))
+
+
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that turn ``old`` into ``new``, as ``change`` (removed or added) and the columns
+    of ``new``.  NULL equals NULL, and a row comes as often as its numbers of copies differ."""
+    sides = [df.select(*new.columns, F.lit(n).alias("_n")) for df, n in ((old, -1), (new, 1))]
+    surplus = sides[0].unionByName(sides[1]).groupBy(*new.columns).agg(F.sum("_n").alias("_n")).where("_n != 0")
+    copies = F.explode(F.array_repeat(F.when(F.col("_n") > 0, "added").otherwise("removed"), F.abs("_n").cast("int")))
+    return surplus.select(copies.alias("change"), *new.columns)

@@ -192,3 +192,26 @@ def user_retention_cohorts(summary: DataFrame) -> DataFrame:
     return active.withColumn("cohort_users", everyone).select(
         "cohort_week", "weeks_later", "cohort_users", "active_users",
         (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
+def rolling_active_users(channels: DataFrame, stamps: DataFrame) -> DataFrame:
+    """Per day with activity, the users active on it and within the 7 and 30 days that end with it.
+
+    An active day makes its user count from that day until the window has passed or the user's
+    next active day takes over.  So each active day of a user adds one change up and one down,
+    and running sums over the days, which the calendar keeps few, give exact counts."""
+    days = (stamps.where("sessionId is not null and ts is not null")
+            .select("sessionId", F.col("ts").cast("date").alias("day")).distinct())
+    active = (days.join(channel_winner(channels), "sessionId").where("userId is not null")
+              .select("userId", "day").distinct())
+    following = F.lead("day").over(Window.partitionBy("userId").orderBy("day"))
+    changes = [F.struct(F.col("day"), *[F.lit(1).alias(f"in_{n}") for n in (1, 7, 30)])]
+    for width in (1, 7, 30):
+        until = F.least(F.date_add("day", width), F.col("following"))  # least passes over a missing next day
+        changes.append(F.struct(until.alias("day"), *[F.lit(-1 if n == width else 0).alias(f"in_{n}") for n in (1, 7, 30)]))
+    per_day = (active.withColumn("following", following).select("day", F.explode(F.array(*changes)).alias("change"))
+               .groupBy("change.day").agg(*[F.sum(f"change.in_{n}").alias(f"in_{n}") for n in (1, 7, 30)],
+                                          F.max(F.col("change.day") == F.col("day")).alias("has_activity")))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (per_day.select("day", "has_activity", *[F.sum(f"in_{n}").over(so_far).alias(f"active_{n}d") for n in (1, 7, 30)])
+            .where("has_activity").drop("has_activity"))

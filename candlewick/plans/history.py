@@ -65,3 +65,9 @@ def history_from_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     loads = read_table(spark, tables_dir, "price_loads")
     store = TableStore(spark, fresh_work_dir(spark, "backfill"))
     return jobs.history_from_loads(spark, raw, versions, loads, store)
+
+
+def merge_restamped_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the stored history by one without versions that changed no value."""
+    store = TableStore(spark, fresh_work_dir(spark, "merged-history"))
+    return jobs.publish_history(hist.merge_restamped_versions(read_table(spark, tables_dir, "price_versions")), store)

@@ -8,6 +8,7 @@ tables readable and a restart simply runs again.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ CONFLICTS_TABLE = "session_channel_conflicts"
 LOAD_REPORT_TABLE = "load_report"
 VENDOR_REPORT_TABLE = "vendor_file_report"
 LEDGER_TABLE = "applied_batch_files"
+UNDONE_TABLE = "undone_batch_files"
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -144,6 +146,12 @@ def _history_part() -> Column:
     return F.coalesce(closed, F.concat(F.lit("open-"), year_of(F.col("price_date"))))
 
 
+def publish_history(history: DataFrame, store: TableStore) -> DataFrame:
+    """Replace the whole stored history."""
+    store.publish_parts(history.select(*HISTORY_COLUMNS), HISTORY_TABLE, _history_part())
+    return store.read(HISTORY_TABLE)
+
+
 def publish_snapshot(raw: DataFrame, store: TableStore, history: DataFrame | None = None) -> DataFrame:
     """Snapshot ``raw`` onto ``history`` -- by default the stored history, created
     empty if absent -- and publish the result.
@@ -220,6 +228,23 @@ def incremental_mart_refresh(new_rows: DataFrame, store: TableStore, raw: DataFr
     return store.read(MART_TABLE).orderBy("price_date", "symbol")
 
 
+def load_and_refresh_mart(spark: SparkSession, loads: DataFrame, store: TableStore) -> DataFrame:
+    """Load landed files into the stored raw table, bring the stored mart up to date, and return
+    the mart's changed rows for downstream copies (see ``merge.row_changes``).
+
+    Only the years that the refresh wrote are compared.  All accepted files in ``loads`` count
+    as new for the mart, so a run that broke off after the load makes up for it."""
+    before = store.parts(MART_TABLE)
+    load_batch_files(spark, loads, store)
+    keys = checkpointed(ld.accepted_load_rows(loads).select(*KEY).distinct())
+    new_rows = store.read(RAW_TABLE, _years(keys)).join(keys, KEY, "left_semi")
+    incremental_mart_refresh(new_rows, store)
+    after = store.parts(MART_TABLE)
+    old, new = ({part: table for part, table in side.items() if other.get(part) != table}
+                for side, other in ((before, after), (after, before)))
+    return merge.row_changes(store.read_written(MART_TABLE, old), store.read_written(MART_TABLE, new))
+
+
 # ---------------------------------------------------------------- sessions
 
 def session_job(channels: DataFrame, stamps: DataFrame, store: TableStore) -> DataFrame:
@@ -279,6 +304,24 @@ def _apply_to_raw(store: TableStore, batches: DataFrame, raw: DataFrame | None)
     upsert_stored_raw(store, batches)
 
 
+def undo_batch_file(loads: DataFrame, store: TableStore, base: DataFrame, batch_file: str) -> DataFrame:
+    """Take one loaded batch file out of the raw table again, and return the table.
+
+    Bars that the file wrote get the values that ``base``, the table before any load, and the
+    other loaded files give them.  ``loads`` holds the rows of all loaded files.  Only years with
+    bars of the file are written.  The file stays in the ledger, so a restarted load skips it,
+    and is noted as undone, so that undoing another file does not bring it back.  A file that is
+    not loaded changes nothing."""
+    undone = store.read_or(UNDONE_TABLE, _ledger_schema())
+    counting = checkpointed(store.read(LEDGER_TABLE).join(undone, ["batch_file", "content"], "left_anti"))
+    this = F.col("batch_file") == batch_file
+    if not counting.where(this).isEmpty():
+        rows = ld.accepted_load_rows(loads).join(counting.select("batch_file"), "batch_file", "left_semi")
+        rebuild_stored_keys(store, base, rows.where(~this), checkpointed(rows.where(this).select(*KEY).distinct()))
+        store.publish(undone.unionByName(counting.where(this)), UNDONE_TABLE)
+    return store.read(RAW_TABLE)
+
+
 def load_csv_folder(spark: SparkSession, folder: str, store: TableStore, raw: DataFrame | None = None) -> DataFrame:
     """Load whatever batch CSV files have landed below ``folder`` into the raw table.
     Files loaded before are skipped unless their content was replaced."""
@@ -369,3 +412,25 @@ def nightly_price_run(spark: SparkSession, runs: DataFrame, files: DataFrame, ro
     updated = ingest_prices(spark, runs, files, rows, store, csv_root, raw=raw)
     refresh_analytics(spark, updated, None if store.exists(HISTORY_TABLE) else history, store)
     return store.read(MART_TABLE).orderBy("price_date", "symbol")
+
+
+def warehouse_night(spark: SparkSession, loads: DataFrame, channels: DataFrame, stamps: DataFrame, store: TableStore,
+                    raw: DataFrame | None = None, history: DataFrame | None = None) -> None:
+    """One night over both workloads: load the landed files, share the staging view, rebuild and
+    test the models, snapshot the raw table if every test passes, and rebuild the session summary.
+
+    Other sessions read each table by name, in its new state as soon as it is written.  ``raw``
+    and ``history`` are where an empty store starts from."""
+    updated = load_batch_files(spark, loads, store, raw=raw)
+    share_staging_view(store)
+    refresh_analytics(spark, updated, None if store.exists(HISTORY_TABLE) else history, store)
+    session_job(channels, stamps, store)
+
+
+def table_inventory(spark: SparkSession, database: str) -> DataFrame:
+    """Rows and latest date of every published table, read by name only."""
+    latest = {table: F.max("price_date") for table in (RAW_TABLE, STAGING_VIEW, FEATURES_TABLE, MART_TABLE, HISTORY_TABLE)}
+    latest[SUMMARY_TABLE] = F.max("session_end").cast("date")
+    figures = [spark.table(f"`{database}`.`{table}`").agg(F.count(F.lit(1)).alias("rows"), date.alias("latest_date"))
+               .select(F.lit(table).alias("table_name"), "rows", "latest_date") for table, date in latest.items()]
+    return reduce(DataFrame.unionByName, figures)

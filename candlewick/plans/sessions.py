@@ -79,3 +79,8 @@ def approx_session_duration_quantiles(spark: SparkSession, tables_dir: str) -> D
 
 def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ses.user_retention_cohorts(_summary(spark, tables_dir))
+
+
+def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active users of every day."""
+    return ses.rolling_active_users(*_raw(spark, tables_dir))

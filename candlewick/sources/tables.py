@@ -68,8 +68,11 @@ class TableStore:
         """The current rows of a table, or of some of its parts only."""
         if parts is None:
             return self.spark.table(self.qualified(name))
-        held = {part: table for part, table in self.parts(name).items() if part in parts}
-        return self.spark.sql(self._query(held, self.read(name).columns)) if held else self.read(name).limit(0)
+        return self.read_written(name, {part: table for part, table in self.parts(name).items() if part in parts})
+
+    def read_written(self, name: str, parts: dict[str, str]) -> DataFrame:
+        """The rows of some parts as ``parts`` listed them, now or before later writes."""
+        return self.spark.sql(self._query(parts, self.read(name).columns)) if parts else self.read(name).limit(0)
 
     def read_or(self, name: str, schema: T.StructType) -> DataFrame:
         return self.read(name) if self.exists(name) else self.spark.createDataFrame([], schema)
