@@ -183,3 +183,19 @@ def test_version_ids_and_texts_do_not_depend_on_the_session_time_zone(spark):
         assert df.select(ntz_text("t")).collect()[0][0] == "2026-03-08 02:30:00.120000"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_versions_without_new_values_are_joined(spark):
+    def version(start, end, close, name):
+        return ("A", day(1), None, None, None, D(close), None, None, start, start, start, end, name)
+
+    history = spark.createDataFrame([
+        version(T0, T1, "1", "a"), version(T0, T1, "1", "a"), version(T1, T2, "1", "b"),  # a copy, then a re-stamp
+        version(T2, T3, "2", "c"), version(T3, None, "1", "d"),
+        version(T1, T1, "1", "empty"), version(None, T1, "1", "unknown"),
+    ], PRICE_HISTORY)
+    merged = hist.merge_restamped_versions(history)
+    got = {(r.scd_id, r.valid_from, r.valid_to, r.updated_at) for r in merged.collect()}
+    assert got == {("b", T0, T2, T1), ("c", T2, T3, T2), ("d", T3, None, T3), ("empty", T1, T1, T1), ("unknown", None, T1, None)}
+    assert merged.count() == 5
+    assert sorted(hist.merge_restamped_versions(merged).collect(), key=str) == sorted(merged.collect(), key=str)

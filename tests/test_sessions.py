@@ -88,3 +88,15 @@ def test_unmatched_ids_are_counted_per_table(tables):
     assert got == [("no_channel", "s4", 1), ("no_stamps", "s3", 1)]
     assert sorted((r.side, r.rows) for r in ses.unmatched_sessions(*tables).where("sessionId is null").collect()) == [
         ("null_in_channels", 1), ("null_in_stamps", 1)]
+
+
+def test_rolling_active_users_match_a_plain_count(spark):
+    days = {1: [0, 3, 3, 40], 2: [6, 7, 36], 3: [29], None: [50]}
+    channels = spark.createDataFrame([(user, f"s{user}", "web") for user in days], SESSION_CHANNELS)
+    stamps = spark.createDataFrame([(f"s{user}", at(5) + dt.timedelta(days=n)) for user, seen in days.items() for n in seen]
+                                   + [("s1", None)], SESSION_STAMPS)
+    del days[None]
+    expected = {tuple([at(5).date() + dt.timedelta(days=n)] + [sum(any(n - width < m <= n for m in seen) for seen in days.values())
+                                                             for width in (1, 7, 30)])
+                for n in {m for seen in days.values() for m in seen}}
+    assert {tuple(row) for row in ses.rolling_active_users(channels, stamps).collect()} == expected
