@@ -20,7 +20,8 @@ gives the same tables.
   that turns out to be rejected once all its rows are in is undone.
 * ``run_vendor_stream``: vendor rows stream in; the counted runs owning the
   touched files are re-cleaned from their landed rows, and the keys those runs
-  cover are rebuilt the same way.
+  cover are rebuilt the same way.  Given the row counts of the files, a run waits
+  until it is complete.
 """
 
 from __future__ import annotations
@@ -151,9 +152,11 @@ def stream_price_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- vendor rows
 
 def run_vendor_stream(spark: SparkSession, rows: DataFrame, runs: DataFrame, files: DataFrame, base: DataFrame,
-                      store: TableStore, checkpoint: str):
+                      store: TableStore, checkpoint: str, expected_rows: DataFrame | None = None):
     """Start the vendor-row ingest stream; ``runs`` and ``files`` are static,
-    ``base`` is the starting raw table.  Returns the running query."""
+    ``base`` is the starting raw table.  With ``expected_rows`` (file_id, expected), a run
+    changes nothing until that many rows of each of its files have landed.  Returns the
+    running query."""
     landing = f"{checkpoint}/landing"
     if not store.exists(jobs.RAW_TABLE):
         jobs.publish_raw(store, base)
@@ -166,6 +169,11 @@ def run_vendor_stream(spark: SparkSession, rows: DataFrame, runs: DataFrame, fil
         landed = _landed(spark, landing, VENDOR_ROWS).drop("batch_id")
         touched_runs = (counted_files.join(batch.select("file_id").distinct(), "file_id", "left_semi")
                         .select("run_id").distinct())
+        if expected_rows is not None:
+            arrived = landed.groupBy("file_id").agg(F.count(F.lit(1)).alias("arrived"))
+            waiting = (counted_files.join(touched_runs, "run_id", "left_semi").join(expected_rows, "file_id")
+                       .join(arrived, "file_id", "left").where("coalesce(arrived, 0) < expected").select("run_id"))
+            touched_runs = jobs.checkpointed(touched_runs.join(waiting, "run_id", "left_anti"))
         run_files = counted_files.join(touched_runs, "run_id", "left_semi")
         layouts = vd.file_layouts(run_files)
         verdicts = vd.file_verdicts(layouts, landed)
@@ -194,9 +202,10 @@ def stream_vendor_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_work_dir(spark, "vendor-stream")
     store = TableStore(spark, f"{work}/raw")
     rows = table_stream(spark, f"{tables_dir.rstrip('/')}/vendor_rows[.]parquet", VENDOR_ROWS)
+    expected = read_table(spark, tables_dir, "vendor_rows").groupBy("file_id").agg(F.count(F.lit(1)).alias("expected"))
     query = run_vendor_stream(spark, rows, read_table(spark, tables_dir, "ingest_runs"),
                               read_table(spark, tables_dir, "vendor_files"),
-                              read_table(spark, tables_dir, "stored_prices"), store, work)
+                              read_table(spark, tables_dir, "stored_prices"), store, work, expected)
     query.awaitTermination()
     return store.read("raw_prices")
 

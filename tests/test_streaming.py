@@ -82,6 +82,24 @@ def test_vendor_stream_in_any_order(spark, data_root, scratch):
     assert rows_of(store.read("raw_prices")) == rows_of(expected)
 
 
+def test_a_vendor_run_waits_for_all_rows_of_its_files(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    runs, files, raw, landed = (read_table(spark, tables, n) for n in ("ingest_runs", "vendor_files", "stored_prices", "vendor_rows"))
+    batches = vd.run_batches(runs, files, landed)
+    rejected = merge.repeated_key_batches(batches, "run_id").select("run_id")
+    accepted = batches.join(rejected, "run_id", "left_anti")
+    held = accepted.orderBy(F.desc("_order")).first().run_id  # the last run, which no other overwrites
+    incomplete = files.where(F.col("run_id") == held).select("file_id").first().file_id
+    expected_rows = landed.groupBy("file_id").agg((F.count(F.lit(1)) + (F.col("file_id") == incomplete).cast("int")).alias("expected"))
+    split_table(f"{tables}/vendor_rows.parquet", f"{scratch}/rows", 1)
+    store = TableStore(spark, f"{scratch}/raw")
+    streams.run_vendor_stream(spark, streams.table_stream(spark, f"{scratch}/rows", VENDOR_ROWS), runs, files, raw, store,
+                              f"{scratch}/ck", expected_rows).awaitTermination()
+    got = rows_of(store.read("raw_prices"))
+    assert got == rows_of(merge.apply_batches(raw, accepted.where(F.col("run_id") != held)))
+    assert got != rows_of(merge.apply_batches(raw, accepted))
+
+
 def test_price_load_stream_restart_applies_nothing_twice(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
     raw = read_table(spark, tables, "stored_prices")
