@@ -62,15 +62,32 @@ def snapshot_changes(history: DataFrame, raw: DataFrame) -> DataFrame:
     """Change rows of a snapshot: every counted row of a key that gets a new version,
     with ``change_type`` ('insert' or 'update'), the stamp ``_t`` and ``closed``
     (open versions the change closes)."""
-    counted = counted_rows(raw)
-    joined = counted.join(open_state(history), KEY, "left")
+    return change_rows(counted_rows(raw).join(open_state(history), KEY, "left"))
+
+
+def change_rows(counted: DataFrame) -> DataFrame:
+    """Those of the counted rows, each beside its key's ``open_state``, that get a new version."""
     change = (F.when(F.col("_n_open").isNull(), F.lit("insert"))
               .when(F.col("_u").isNotNull() & (F.col("ingested_at") > F.col("_u")), F.lit("update")))
-    return (joined.withColumn("change_type", change).where(F.col("change_type").isNotNull())
+    return (counted.withColumn("change_type", change).where(F.col("change_type").isNotNull())
             .select("change_type", *BAR_COLUMNS, F.col("ingested_at").alias("_t"),
                     F.coalesce(F.col("_n_open"), F.lit(0)).cast("long").alias("closed")))
 
 
+def with_open_state(history: DataFrame, batches: DataFrame, order_col: str) -> DataFrame:
+    """Batch rows, each beside the ``open_state`` that a snapshot of its batch finds if the
+    batches are applied onto ``history`` one by one.  ``batches`` needs one row per key and batch.
+
+    An earlier batch has left one open version of the key if its stamp was later than those of
+    the versions it found; open versions without any stamp stay."""
+    earlier = Window.partitionBy(*KEY).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    found = (batches.join(open_state(history), KEY, "left")
+             .withColumn("_earlier", F.max("ingested_at").over(earlier)))
+    replaced = F.col("_earlier").isNotNull() & (F.col("_n_open").isNull() | (F.col("_earlier") > F.col("_u")))
+    return found.select(order_col, *BAR_COLUMNS, F.when(replaced, F.lit(1)).otherwise(F.col("_n_open")).alias("_n_open"),
+                        F.when(replaced, F.col("_earlier")).otherwise(F.col("_u")).alias("_u"))
+
+
 def new_versions(changes: DataFrame) -> DataFrame:
     """History rows opened by change rows (or any rows with a stamp ``_t``)."""
     return changes.select(

@@ -73,15 +73,22 @@ def publish_raw(store: TableStore, raw: DataFrame) -> DataFrame:
 
 def _raw_of_years(store: TableStore, years: list[str]) -> DataFrame:
     """Stored raw rows of some years.  A table not yet kept by year is written anew first."""
+    settle_raw(store)
     if WHOLE in store.parts(RAW_TABLE):
         publish_raw(store, store.read(RAW_TABLE))
     return store.read(RAW_TABLE, years)
 
 
-def upsert_stored_raw(store: TableStore, batches: DataFrame) -> DataFrame:
+def upsert_stored_raw(store: TableStore, batches: DataFrame, changes: str | None = None, step: int = 0) -> DataFrame:
     """Apply ordered batches (``_order``) to the stored raw table.  Only the years
     that hold a batch key are read, upserted and written again, so a daily load costs
-    its lookback window, not the whole table."""
+    its lookback window, not the whole table.
+
+    With a table of ``changes`` (see ``TableStore.keep_changes``), ``batches`` is the one
+    batch of a ``step``, and only its rows are written and returned."""
+    if changes is not None:
+        store.add_change(batches.select(*BAR_COLUMNS), changes, step)
+        return batches
     latest = checkpointed(merge.latest_per_key(batches))
     years = _years(latest)
     if years:
@@ -90,6 +97,23 @@ def upsert_stored_raw(store: TableStore, batches: DataFrame) -> DataFrame:
     return store.read(RAW_TABLE)
 
 
+# The raw table as shown while a backfill keeps the rows of its files beside it.
+_RAW_WITH_CHANGES = """
+, latest AS (SELECT symbol, price_date, max_by(struct({values}), _part) AS new FROM changes GROUP BY symbol, price_date)
+SELECT symbol, price_date, {updated} FROM stored LEFT JOIN latest USING (symbol, price_date)
+UNION ALL SELECT symbol, price_date, new.* FROM latest LEFT ANTI JOIN stored USING (symbol, price_date)
+""".format(values=", ".join(merge.VALUE_COLUMNS),
+           updated=", ".join(f"if(new IS NULL, stored.{c}, new.{c}) AS {c}" for c in merge.VALUE_COLUMNS))
+
+
+def settle_raw(store: TableStore) -> None:
+    """Write raw rows that a backfill has kept beside the table into the years they belong to."""
+    changes = store.changes(RAW_TABLE)
+    if changes is not None:
+        year, years = year_of(F.col("price_date")), _years(changes)
+        store.publish_parts(store.read(RAW_TABLE).where(year.isin(years)), RAW_TABLE, year, replace=years)
+
+
 def rebuild_stored_keys(store: TableStore, base: DataFrame, contributions: DataFrame,
                         affected: DataFrame) -> DataFrame:
     """Replace the stored raw rows of the ``affected`` keys by ``base``'s rows for
@@ -152,26 +176,58 @@ def publish_history(history: DataFrame, store: TableStore) -> DataFrame:
     return store.read(HISTORY_TABLE)
 
 
-def publish_snapshot(raw: DataFrame, store: TableStore, history: DataFrame | None = None) -> DataFrame:
+# The history as shown while a backfill keeps its new versions beside it: a version ends where the next one starts.
+_HISTORY_WITH_CHANGES = """
+, following AS (SELECT symbol, price_date, min(valid_from) AS next FROM changes GROUP BY symbol, price_date)
+SELECT {columns} FROM stored WHERE valid_to IS NOT NULL
+UNION ALL SELECT {closed} FROM stored LEFT JOIN following USING (symbol, price_date) WHERE valid_to IS NULL
+UNION ALL SELECT {added} FROM changes
+""".format(columns=", ".join(HISTORY_COLUMNS),
+           closed=", ".join("next AS valid_to" if c == "valid_to" else c for c in HISTORY_COLUMNS),
+           added=", ".join("lead(valid_from) OVER (PARTITION BY symbol, price_date ORDER BY valid_from) AS valid_to"
+                           if c == "valid_to" else c for c in HISTORY_COLUMNS))
+
+
+def settle_history(store: TableStore) -> None:
+    """Write versions that a backfill has kept beside the history into the parts they belong to or close versions in."""
+    added = store.changes(HISTORY_TABLE)
+    if added is not None:
+        months = added.select(F.substring(F.col("valid_from").cast("string"), 1, 7)).distinct().collect()
+        parts = [f"open-{year}" for year in _years(added)] + [f"closed-{month[0]}" for month in months]
+        store.publish_parts(store.read(HISTORY_TABLE).where(_history_part().isin(parts)), HISTORY_TABLE, _history_part(),
+                            replace=parts)
+
+
+def publish_snapshot(raw: DataFrame, store: TableStore, history: DataFrame | None = None,
+                     changes: str | None = None, step: int = 0) -> DataFrame:
     """Snapshot ``raw`` onto ``history`` -- by default the stored history, created
     empty if absent -- and publish the result.
 
     A stored history is read and written in parts: the open versions of the years that
     ``raw`` changes, and the versions closed in the month that it closes more in.  So a
-    snapshot's cost follows the day's changes, not the length of the history."""
+    snapshot's cost follows the day's changes, not the length of the history.
+
+    With a table of ``changes`` (see ``TableStore.keep_changes``), ``raw`` is one batch of
+    ``hist.with_open_state``, and only the versions that it adds in this ``step`` are written
+    and returned."""
+    if changes is not None:
+        added = hist.new_versions(hist.change_rows(raw.where(F.col("ingested_at").isNotNull())))
+        store.add_change(added, changes, step)
+        return added
     stored = history is None and store.exists(HISTORY_TABLE)
     if stored:
+        settle_history(store)
         current = store.read(HISTORY_TABLE, [f"open-{year}" for year in _years(raw)])
     else:
         history = raw.sparkSession.createDataFrame([], PRICE_HISTORY) if history is None else history
         current = history.where("valid_to IS NULL")
     current = current.select(*HISTORY_COLUMNS)
-    changes = checkpointed(hist.snapshot_changes(current, raw))
-    closings = (changes.where(F.col("change_type") == "update")
+    found = checkpointed(hist.snapshot_changes(current, raw))
+    closings = (found.where(F.col("change_type") == "update")
                 .select(*KEY, F.col("_t").alias("_close_at")).distinct())
     replace = None
     if stored:
-        years = _years(changes)
+        years = _years(found)
         if not years:
             return store.read(HISTORY_TABLE)
         months = [r[0] for r in closings.select(F.substring(F.col("_close_at").cast("string"), 1, 7)).distinct().collect()]
@@ -180,11 +236,8 @@ def publish_snapshot(raw: DataFrame, store: TableStore, history: DataFrame | Non
         settled = store.read(HISTORY_TABLE, [part for part in replace if part.startswith("closed-")])
     else:
         settled = history.where("valid_to IS NOT NULL")
-    newly_closed = current.join(closings, KEY).select(
-        *[F.col("_close_at").alias(c) if c == "valid_to" else F.col(c) for c in HISTORY_COLUMNS])
-    still_open = current.join(closings, KEY, "left_anti").select(*HISTORY_COLUMNS)
-    result = (settled.select(*HISTORY_COLUMNS).unionByName(newly_closed).unionByName(still_open)
-              .unionByName(hist.new_versions(changes)))
+    before = settled.select(*HISTORY_COLUMNS).unionByName(current)
+    result = hist.close_open_versions(before, closings).unionByName(hist.new_versions(found))
     store.publish_parts(result, HISTORY_TABLE, _history_part(), replace=replace)
     return store.read(HISTORY_TABLE)
 
@@ -340,33 +393,55 @@ def _ledger_schema() -> T.StructType:
                          T.StructField("content", T.StringType())])
 
 
+# The ledger as shown during a backfill; a replaced file takes the place of its earlier content.
+_LEDGER_WITH_CHANGES = """
+SELECT batch_file, batch_date, content FROM stored LEFT ANTI JOIN changes USING (batch_file)
+UNION ALL SELECT batch_file, batch_date, content FROM changes
+"""
+
+
 def history_from_loads(spark: SparkSession, raw: DataFrame, history: DataFrame, loads: DataFrame,
                        store: TableStore) -> DataFrame:
     """Backfill the history a daily schedule would have built: snapshot ``raw``,
     then for each accepted file in order upsert it and snapshot again.
 
     The raw table, the history and the ledger are written after every file, and a
-    restart goes on after the last file in the ledger.  A file costs the years and the
-    open versions that it touches: after an upsert all raw rows of a key carry the
-    file's values, so the file's own rows are all that the snapshot has to see.
-    ``hist.snapshot_sequence`` gives the same history in one pass, without the tables
-    in between.  Returns the history."""
+    restart goes on after the last file in the ledger.  A file costs its own rows: they
+    and their new versions are kept beside the two tables, which show them at once, and
+    are written into the years they belong to after the last file.  After an upsert all
+    raw rows of a key carry the file's values, so the file's own rows are all that the
+    snapshot has to see.  ``hist.snapshot_sequence`` gives the same history in one pass,
+    without the tables in between.  Returns the history."""
     store.publish(ld.accepted_load_rows(loads), "accepted_load_rows")
     accepted = store.read("accepted_load_rows")
     ledger = store.read_or(LEDGER_TABLE, _ledger_schema())
     pending = _contents(accepted).join(ledger, ["batch_file", "content"], "left_anti")
     if not store.exists(RAW_TABLE):
         publish_raw(store, raw)
+    settle_raw(store)
     # Also catches up with a file that was applied right before a run broke off.
     publish_snapshot(store.read(RAW_TABLE), store, history=None if store.exists(HISTORY_TABLE) else history)
-    for file in pending.orderBy(*ld.LOAD_ORDER).collect():  # one row per file
-        rows = accepted.where(F.col("batch_file") == file.batch_file)
-        upsert_stored_raw(store, rows)
-        publish_snapshot(rows, store)
-        done = spark.createDataFrame([file], pending.schema).select(*ledger.columns)
-        earlier = store.read_or(LEDGER_TABLE, _ledger_schema()).where(F.col("batch_file") != file.batch_file)
-        store.publish(earlier.unionByName(done), LEDGER_TABLE)
+    files = pending.orderBy(*ld.LOAD_ORDER).select(*ledger.columns).collect()  # one row per file
+    if not files:
+        return store.read(HISTORY_TABLE)
+    steps = spark.createDataFrame([(step, *file) for step, file in enumerate(files)],
+                                  T.StructType([T.StructField("_step", T.IntegerType()), *_ledger_schema()]))
+    rows = hist.with_open_state(store.read(HISTORY_TABLE), accepted.join(steps, ld.LOAD_ORDER), "_step")
+    store.publish(rows.hint("rebalance", "_step"), "pending_load_rows", "_step")
+    rows = store.read("pending_load_rows")
+    raw_changes = store.keep_changes(RAW_TABLE, RAW_PRICES, _RAW_WITH_CHANGES)
+    new_versions = store.keep_changes(HISTORY_TABLE, PRICE_HISTORY, _HISTORY_WITH_CHANGES)
+    store.publish(ledger, LEDGER_TABLE)
+    applied = store.keep_changes(LEDGER_TABLE, _ledger_schema(), _LEDGER_WITH_CHANGES)
+    for step, file in enumerate(files):
+        of_file = rows.where(F.col("_step") == step)
+        upsert_stored_raw(store, of_file, changes=raw_changes, step=step)
+        publish_snapshot(of_file, store, changes=new_versions, step=step)
+        store.add_change(spark.range(0, 1, 1, 1).select(*[F.lit(file[c]).alias(c) for c in ledger.columns]), applied, step)
         log.info("[BACKFILL] applied %s", file.batch_file)
+    settle_raw(store)
+    settle_history(store)
+    store.publish(ledger.join(steps, "batch_file", "left_anti").unionByName(steps.drop("_step")), LEDGER_TABLE)
     return store.read(HISTORY_TABLE)
 
 

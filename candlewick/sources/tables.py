@@ -42,6 +42,10 @@ class TableStore:
     it changes.  The view then joins the latest write of every part, and remembers in a
     property which write that is.  One job at a time is assumed to write a table.
 
+    A job of many small steps can keep their changes beside a table (``keep_changes``), so that
+    a step writes its own rows only.  The view shows them merged in, and the next
+    ``publish_parts`` of what it shows ends that.
+
     Names last as long as the catalog does: with a shared metastore for every application,
     else for all sessions of this one.
     """
@@ -60,9 +64,12 @@ class TableStore:
 
     def parts(self, name: str) -> dict[str, str]:
         """The written table that holds each part of ``name``; ``WHOLE`` for one without parts."""
+        return json.loads(self._properties(name).get("parts", "{}"))
+
+    def _properties(self, name: str) -> dict[str, str]:
         if not self.exists(name):
             return {}
-        return json.loads(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)} ('parts')").first()["value"])
+        return {row["key"]: row["value"] for row in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()}
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows of a table, or of some of its parts only."""
@@ -77,9 +84,9 @@ class TableStore:
     def read_or(self, name: str, schema: T.StructType) -> DataFrame:
         return self.read(name) if self.exists(name) else self.spark.createDataFrame([], schema)
 
-    def publish(self, df: DataFrame, name: str) -> None:
-        """Replace ``name`` by ``df``."""
-        self._show(name, {WHOLE: self._write(df, name)}, df.columns)
+    def publish(self, df: DataFrame, name: str, *partition_by: str) -> None:
+        """Replace ``name`` by ``df``, with a folder for each value of the columns ``partition_by``."""
+        self._show(name, {WHOLE: self._write(df, name, *partition_by)}, df.columns)
 
     def publish_parts(self, df: DataFrame, name: str, part: Column, replace: Collection[str] | None = None) -> None:
         """Replace the parts ``replace`` of ``name``, by default all, by the rows of ``df``.
@@ -94,6 +101,25 @@ class TableStore:
         kept = {p: t for p, t in parts.items() if p not in [*replace, EMPTY]} if parts else {}
         self._show(name, kept | written or {EMPTY: table}, df.columns)
 
+    def keep_changes(self, name: str, schema: T.StructType, merged: str) -> str:
+        """Create an empty table for changes of ``name``, merge it into what ``name`` shows, and
+        return its own name.  ``merged`` goes on from ``WITH stored AS (...), changes AS (...)``, the
+        rows written so far and the changes, whose column ``_part`` numbers the steps."""
+        numbered = self.spark.createDataFrame([], schema).withColumn(PART, F.lit(0))
+        changes, columns, parts = self._write(numbered, f"{name}_changes", PART), self.read(name).columns, self.parts(name)
+        query = (f"WITH stored AS ({self._query(parts, columns)}), changes AS (SELECT * FROM {self.qualified(changes)}){merged}")
+        self._show(name, parts, columns, query, changes)
+        return changes
+
+    def add_change(self, df: DataFrame, changes: str, step: int) -> None:
+        """Add the rows of one step to a table of changes.  They appear all at once."""
+        df.withColumn(PART, F.lit(step)).write.insertInto(self.qualified(changes))
+
+    def changes(self, name: str) -> DataFrame | None:
+        """The changes kept beside ``name``, if any are."""
+        table = self._properties(name).get("changes")
+        return self.read(table) if table else None
+
     def _write(self, df: DataFrame, name: str, *partition_by: str) -> str:
         table = f"{name}_{uuid.uuid4().hex[:12]}"
         df.write.partitionBy(*partition_by).format("parquet").saveAsTable(self.qualified(table))
@@ -106,9 +132,10 @@ class TableStore:
             queries.append(f"SELECT {names} FROM {self.qualified(table)}" + (f" WHERE {PART} IN ({held})" if WHOLE not in parts else ""))
         return " UNION ALL ".join(queries)
 
-    def _show(self, name: str, parts: dict[str, str], columns: list[str]) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ('parts' = '{json.dumps(parts)}') "
-                       f"AS {self._query(parts, columns)}")
+    def _show(self, name: str, parts: dict[str, str], columns: list[str], query: str = "", changes: str = "") -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} "
+                       f"TBLPROPERTIES ('parts' = '{json.dumps(parts)}', 'changes' = '{changes}') "
+                       f"AS {query or self._query(parts, columns)}")
 
     def ensure(self, name: str, schema: T.StructType) -> None:
         """Create the table, empty and with ``schema``, if it does not exist yet."""

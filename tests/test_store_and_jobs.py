@@ -13,7 +13,7 @@ from candlewick.operators import indicators as ind
 from candlewick.operators import loads as ld
 from candlewick.operators import quality as q
 from candlewick.plans import jobs
-from candlewick.schemas import PRICE_HISTORY, RAW_PRICES, SESSION_CHANNELS, SESSION_STAMPS
+from candlewick.schemas import PRICE_HISTORY, PRICE_LOADS, RAW_PRICES, SESSION_CHANNELS, SESSION_STAMPS
 from candlewick.sources.tables import TableStore, read_table
 from helpers import D
 
@@ -160,6 +160,44 @@ def test_a_backfill_resumes_after_the_last_file(spark, data_root, scratch, monke
     assert sorted(repr(tuple(r)) for r in resumed.collect()) == expected
 
 
+def test_a_backfilled_file_writes_its_own_rows_only_and_shows_at_once(spark, scratch, monkeypatch):
+    day, stamps = dt.date(2025, 1, 1), [dt.datetime(2025, 12, 1) + dt.timedelta(n) for n in range(9)]
+    days = [day + dt.timedelta(n) for n in range(200)]
+    raw = spark.createDataFrame([("A", d, None, None, None, D("1"), None, None, stamps[1]) for d in [*days, days[0]]], RAW_PRICES)
+    opened = [("A", d, None, None, None, D("1"), None, None, u, u, u, None, "x") for d, u in zip(days, (stamps[0], None, stamps[8]))]
+    history = spark.createDataFrame(opened, PRICE_HISTORY)
+    # Per file, the places of its bars and its stamp: restated bars, open versions without a stamp, an old stamp, new bars.
+    files = [([0, 1, 2], 2), ([0, 3, 250], 4), ([0, 250], 3), ([0, 1, 2, 250, 251], 5), ([4], 6), ([5], 7)]
+    loads = spark.createDataFrame(
+        [(f"desk's/{n}.csv", day + dt.timedelta(n), "A", str(day + dt.timedelta(bar)), *[None] * 3, str(n + 2), *[None] * 2,
+          str(stamps[stamp])) for n, (bars, stamp) in enumerate(files) for bar in bars], PRICE_LOADS)
+    store, snapshot, shown = TableStore(spark, scratch), jobs.publish_snapshot, []
+
+    def rows_of(df):
+        return sorted(repr(tuple(r)) for r in df.collect())
+
+    def observed(*args, **kwargs):
+        result = snapshot(*args, **kwargs)
+        shown.append((rows_of(store.read(jobs.RAW_TABLE)), rows_of(store.read(jobs.HISTORY_TABLE))))
+        return result
+
+    monkeypatch.setattr(jobs, "publish_snapshot", observed)
+    final = rows_of(jobs.history_from_loads(spark, raw, history, loads, store))
+    history = hist.price_history_snapshot(history, raw)
+    expected = [(rows_of(raw), rows_of(history))]
+    for n in range(len(files)):
+        raw = ld.replay_price_loads(raw, loads.where(F.col("batch_file") == f"desk's/{n}.csv")).localCheckpoint()
+        history = hist.price_history_snapshot(history, raw).localCheckpoint()
+        expected.append((rows_of(raw), rows_of(history)))
+    assert shown == expected
+    assert (rows_of(store.read(jobs.RAW_TABLE)), final) == expected[-1]
+    assert store.read(jobs.LEDGER_TABLE).count() == len(files)
+    for table, rows in ((jobs.RAW_TABLE, len(expected[-1][0])), (jobs.HISTORY_TABLE, len(final))):
+        written = [t.tableName for t in spark.sql(f"SHOW TABLES IN `{store.database}`").collect()
+                   if not t.isTemporary and t.tableName.startswith(f"{table}_")]
+        assert sum(store.read(t).count() for t in written) < 3 * rows  # at the start, per file, and at the end
+
+
 def test_a_mart_refresh_equals_a_rebuild_and_leaves_other_years(spark, scratch):
     store = TableStore(spark, scratch)
     draw = random.Random(2)
